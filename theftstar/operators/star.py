@@ -90,6 +90,7 @@ def check_foreign_keys(facts: DataFrame, manufacturers: DataFrame, locations: Da
         keyed = facts.where(F.col(key_name).isNotNull()).select(
             "title", "occurred_at", F.lit(key_name).alias("key_name"),
             F.col(key_name).cast("long").alias("_k"))
-        missing = lookup_join(keyed, members, "_k", "left_anti").withColumnRenamed("_k", "key_value")
+        missing = lookup_join(keyed, members, "_k", "left_anti").select(
+            "title", "occurred_at", "key_name", F.col("_k").alias("key_value"))
         found = missing if found is None else found.unionByName(missing)
     return found

@@ -49,4 +49,4 @@ def catalog_width_check(catalog: DataFrame) -> DataFrame:
     ])
     return (catalog.select("catalog_id", F.explode(checks).alias("c"))
             .where(F.col("c.value_length") > F.col("c.width"))
-            .select("catalog_id", "c.field_name", F.col("c.value_length").cast("int")))
+            .select("catalog_id", "c.field_name", F.col("c.value_length").cast("int").alias("value_length")))
