@@ -22,7 +22,7 @@ from theftstar.functions.times import (
     window_start)
 from theftstar.operators import star
 from theftstar.operators.joins import lookup_join
-from theftstar.operators.keys import assign_ids, next_free_id
+from theftstar.operators.keys import ID_BUCKETS, assign_ids, next_free_id
 from theftstar.operators.validate import REPORT_KEY, ROW_KEY, accepted_rows, rejected_rows
 from theftstar.plans.intake import Intake, window_filter
 from theftstar.sources.inputs import Inputs
@@ -114,14 +114,14 @@ def ingest(spark: SparkSession, inputs: Inputs, wh: Warehouse,
     base = wh.next_id("source_bikes")
     stamp = (F.lit(time_added).cast("timestamp_ntz") if time_added is not None
              else F.localtimestamp())
-    numbered = wh.materialize(assign_ids(accepted, REPORT_KEY, base)
-                              .withColumn("time_added", stamp), "source-rows")
-    top = numbered.agg(F.max("id").alias("m")).first()["m"]
-    if top is not None:
-        wh.reserve_ids("source_bikes", int(top) + 1)
+    numbered = assign_ids(accepted, REPORT_KEY, base).withColumn("time_added", stamp)
+    count = batch.where(F.col("reason").isNull()).count()
+    if count:
+        wh.reserve_ids("source_bikes", base + ID_BUCKETS * count)
     wh.append("source_bikes", numbered)
     wh.append("quarantine", rejected_rows(batch))
-    return numbered
+    return wh.read("source_bikes").join(batch.where(F.col("reason").isNull()).select(*ROW_KEY),
+                                        ROW_KEY, "left_semi")
 
 
 def ingest_window(spark: SparkSession, inputs: Inputs, wh: Warehouse, window: LoadWindow,

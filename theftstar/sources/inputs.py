@@ -9,9 +9,27 @@ from pyspark.sql import DataFrame, SparkSession
 from theftstar.schemas import INPUT_SCHEMAS
 
 
+# Raw tables whose rows are parsed from JSON text, which is CPU-heavy.
+PARSED_TABLES = {"incident_feed", "bike_details"}
+
+
+def spread(frame: DataFrame) -> DataFrame:
+    """Spread a table over every core when its scan yields fewer partitions.
+
+    A small file is read as one or two splits, which would leave JSON parsing
+    to one or two tasks; large inputs already have more splits than cores
+    and pass through unchanged.
+    """
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    if frame.rdd.getNumPartitions() < cores:
+        return frame.repartition(cores)
+    return frame
+
+
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One raw table, ``<folder>/<name>.parquet``, read with its declared schema."""
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    frame = spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return spread(frame) if name in PARSED_TABLES else frame
 
 
 @dataclass
