@@ -212,3 +212,19 @@ def extend_calendar(spark: SparkSession, folder: str) -> DataFrame:
                                         F.max(utc_date(F.col("occurred_at"))).alias("hi")).first()
     wh = Warehouse(spark, work_folder(spark, "calendar"))
     return jobs.extend_calendar_to(spark, wh, span["lo"], span["hi"])
+
+
+def predict_manufacturer_from_title(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted manufacturers for reports rejected as 'unknown_manufacturer'.
+
+    The title-prefix model is learned from every accepted report; each
+    rejected report gets the manufacturer of its longest known prefix, with
+    the support and confidence behind it (null when no prefix is known).
+    """
+    from theftstar.operators import predict
+    wh = shared.ingested_feed(spark, folder)
+    rejects = (wh.read("quarantine").where(F.col("reason") == "unknown_manufacturer")
+               .select(*ROW_KEY).join(_intake(spark, folder).parsed.select(*ROW_KEY, "title"),
+                                      ROW_KEY).where(F.col("title").isNotNull()))
+    model = predict.learn_title_model(wh.read("source_bikes"))
+    return predict.predict_manufacturer(rejects, model, ROW_KEY)

@@ -25,7 +25,9 @@ from theftstar.sources.feed import parse_incident_feed
 from theftstar.sources.inputs import Inputs
 from theftstar.sources.warehouse import Warehouse
 
-ARRIVAL_ORDER = [F.col("landed_file"), F.col("position")]
+def arrival_order() -> list:
+    """Claim order of new dimension members in a stream: arrival order."""
+    return [F.col("landed_file"), F.col("position")]
 
 
 def read_landed_feed(spark: SparkSession, landing: str, files_per_batch: int = 64) -> DataFrame:
@@ -53,7 +55,7 @@ def load_batch(spark: SparkSession, batch: DataFrame, static: Inputs, wh: Wareho
     added = wh.materialize(jobs.ingest(spark, inputs, wh, time_added=time_added), "stream-added")
     low = added.agg(F.min("occurred_at").alias("t")).first()["t"]
     if low is not None:
-        jobs.load_star(spark, wh, int(low), None, claim_order=ARRIVAL_ORDER, reports=added)
+        jobs.load_star(spark, wh, int(low), None, claim_order=arrival_order(), reports=added)
     return added
 
 
