@@ -4,23 +4,26 @@ import pytest
 
 from compare import assert_same_rows, duckdb_frame
 from theftstar import sqlcheck
-from theftstar.plans.intake import Intake, accepted_report_columns
-from theftstar.sources.inputs import Inputs
+from theftstar.plans import feed_reports, star_reports, warehouse_jobs
 
+NAMES = [n for n in sqlcheck.STATEMENTS if n not in sqlcheck.BUILDING_BLOCKS]
 
-def results(intake):
-    return {
-        "parse_incident_feed": intake.parsed,
-        "resolve_bike_details": intake.details,
-        "manufacturer_aliases": intake.aliases,
-        "quarantine_reports": intake.rejected.select("landed_file", "position", "id", "reason"),
-        "accepted_reports": accepted_report_columns(intake.accepted),
-    }
+
+def query(name):
+    for module in (feed_reports, star_reports, warehouse_jobs):
+        if hasattr(module, name):
+            return getattr(module, name)
+    raise KeyError(name)
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_queries_match_statements(spark, data_dir, scale):
     folder = f"{data_dir}/{scale}"
-    for name, frame in results(Intake(Inputs.from_folder(spark, folder))).items():
+    failures = []
+    for name in NAMES:
         expected = duckdb_frame(folder, sqlcheck.statement(name))
-        assert_same_rows(frame, expected, list(expected.columns))
+        try:
+            assert_same_rows(query(name)(spark, folder), expected, list(expected.columns))
+        except AssertionError as error:
+            failures.append(f"{name}: {error}")
+    assert not failures, failures

@@ -31,6 +31,69 @@ STATEMENTS = {
 }
 
 
+_FEED = {"parsed_feed": "parse_incident_feed"}
+_ACCEPTED = {"accepted": "accepted_reports"}
+_FACTS = {"facts": "loaded_facts"}
+
+STATEMENTS.update({
+    "parse_run_times": ("sources/parse_run_times.sql", {}),
+    "high_watermark": ("sources/high_watermark.sql", {}),
+    "run_log_anomalies": ("sources/run_log_anomalies.sql", {"runs": "parse_run_times"}),
+    "ledger_coverage_gaps": ("sources/ledger_coverage_gaps.sql", {}),
+    "catalog_width_check": ("sources/catalog_width_check.sql", {}),
+    "filter_window": ("operators/filter_window.sql", _FEED),
+    "filter_since": ("operators/filter_since.sql", _FEED),
+    "filter_thefts": ("operators/filter_thefts.sql", _FEED),
+    "filter_proximity": ("operators/filter_proximity.sql", _ACCEPTED),
+    "parse_address": ("operators/parse_address.sql", _FEED),
+    "title_tokens": ("operators/title_tokens.sql", _FEED),
+    "join_colors": ("operators/join_colors.sql", {"details": "resolve_bike_details"}),
+    "manufacturer_exists": ("operators/manufacturer_exists.sql", {
+        "details": "resolve_bike_details", "aliases": "manufacturer_aliases"}),
+    "manufacturer_from_title": ("operators/manufacturer_from_title.sql", {
+        **_FEED, "aliases": "manufacturer_aliases"}),
+    "detail_fetch_conflicts": ("operators/detail_fetch_conflicts.sql", {}),
+    "resend_edits": ("operators/resend_edits.sql", _FEED),
+    "late_arrivals_by_window": ("operators/late_arrivals_by_window.sql", _FEED),
+    "late_report_catchup": ("operators/late_report_catchup.sql", _ACCEPTED),
+    "window_reconciliation": ("operators/window_reconciliation.sql", {
+        **_FEED, "quarantine": "quarantine_reports", **_ACCEPTED}),
+    "duplicate_report_clusters": ("operators/duplicate_report_clusters.sql", {
+        "classified": "classified_candidates"}),
+    "unknown_manufacturer_names": ("operators/unknown_manufacturer_names.sql", {
+        "quarantine": "quarantine_reports", **_FEED, "details": "resolve_bike_details"}),
+    "geocode_postal": ("operators/geocode_postal.sql", _ACCEPTED),
+    "unmatched_postal_prefixes": ("operators/unmatched_postal_prefixes.sql", _ACCEPTED),
+    "location_attribute_conflicts": ("operators/location_attribute_conflicts.sql", _ACCEPTED),
+    "date_key": ("operators/date_key.sql", _ACCEPTED),
+    "loaded_facts": ("operators/loaded_facts.sql", _ACCEPTED),
+    "backfill_all_windows": ("operators/backfill_all_windows.sql", _FACTS),
+    "thefts_by_manufacturer_location_month": (
+        "operators/thefts_by_manufacturer_location_month.sql", _FACTS),
+    "thefts_by_weekday": ("operators/thefts_by_weekday.sql", _FACTS),
+    "top_manufacturers_per_year": ("operators/top_manufacturers_per_year.sql", _FACTS),
+    "postal_hotspots": ("operators/postal_hotspots.sql", _FACTS),
+    "theft_rollup_year_month": ("operators/theft_rollup_year_month.sql", _FACTS),
+    "manufacturer_share_by_year": ("operators/manufacturer_share_by_year.sql", _FACTS),
+    "color_frequency": ("operators/color_frequency.sql", {
+        **_FACTS, **_FEED, "details": "resolve_bike_details"}),
+    "model_age_at_theft": ("operators/model_age_at_theft.sql", _FACTS),
+    "reporting_delay_stats": ("operators/reporting_delay_stats.sql", _FACTS),
+    "rolling_30_day_thefts": ("operators/rolling_30_day_thefts.sql", _FACTS),
+    "theft_rank_within_city": ("operators/theft_rank_within_city.sql", _FACTS),
+    "first_theft_per_location": ("operators/first_theft_per_location.sql", _FACTS),
+    "year_over_year_change": ("operators/year_over_year_change.sql", _FACTS),
+    "theft_bursts": ("operators/theft_bursts.sql", _FACTS),
+    "thefts_by_local_hour": ("operators/thefts_by_local_hour.sql", _FACTS),
+    "theft_grid_density": ("operators/theft_grid_density.sql", _FACTS),
+    "thefts_by_week_in_month": ("operators/thefts_by_week_in_month.sql", _FACTS),
+    "approx_top_models": ("operators/approx_top_models.sql", _FACTS),
+})
+
+# Statements that only build others up, not the result of a query.
+BUILDING_BLOCKS = {"classified_candidates", "loaded_facts"}
+
+
 def register(name: str, path: str, uses: dict[str, str] | None = None) -> None:
     """Add a statement file (relative to the package) and what it builds on."""
     STATEMENTS[name] = (path, uses or {})
