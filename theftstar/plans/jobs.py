@@ -25,6 +25,8 @@ from theftstar.operators.joins import lookup_join
 from theftstar.operators.keys import ID_BUCKETS, assign_ids, next_free_id
 from theftstar.operators.validate import REPORT_KEY, ROW_KEY, accepted_rows, rejected_rows
 from theftstar.plans.intake import Intake, window_filter
+from theftstar.sources.details import resolve_bike_details
+from theftstar.sources.feed import parse_incident_feed
 from theftstar.sources.inputs import Inputs
 from theftstar.sources.runs import watermark_value
 from theftstar.sources.warehouse import Warehouse
@@ -80,34 +82,67 @@ def _month_filter(months: list[str] | None, keep_null: bool = False) -> Column |
 
 # --------------------------------------------------------------------- ingest
 
+def refresh_parsed_feed(spark: SparkSession, feed: DataFrame, wh: Warehouse) -> None:
+    """Parse the records landed since the last refresh into the parsed-feed table.
+
+    Files land in name order, so the last parsed file name is a cursor: only
+    rows of later files are read, with a filter Parquet can push down, and
+    each record is parsed once in its life. Rows already in the table (from
+    a refresh stopped before it moved the cursor) are skipped.
+    """
+    wh.ensure("parsed_feed", "feed_cursor")
+    cursor = wh.read("feed_cursor").agg(F.max("landed_file").alias("c")).first()["c"]
+    fresh = feed if cursor is None else feed.where(F.col("landed_file") > F.lit(cursor))
+    last = fresh.agg(F.max("landed_file").alias("m")).first()["m"]
+    if last is None:
+        return
+    parsed = parse_incident_feed(fresh).withColumn("event_month", event_month(F.col("occurred_at")))
+    seen = wh.read("parsed_feed").select(*ROW_KEY)
+    if cursor is not None:
+        seen = seen.where(F.col("landed_file") > F.lit(cursor))
+    wh.append("parsed_feed", parsed.join(seen, ROW_KEY, "left_anti"))
+    wh.append("feed_cursor", spark.createDataFrame([(last,)], wh.schema("feed_cursor")))
+
+
 def ingest(spark: SparkSession, inputs: Inputs, wh: Warehouse,
            row_filter: Column | Callable[[DataFrame], DataFrame] | None = None,
            months: list[str] | None = None, time_added: dt.datetime | None = None,
            kind: str = "theft") -> DataFrame:
     """Append the accepted reports among the feed rows to the source table.
 
-    ``row_filter`` selects the feed rows (a condition or a function of the
-    parsed rows; all rows when None); ``months``, when
-    given, are the only event months those rows can fall in, so stored keys
-    are read from those partitions only. Rejects go to the quarantine with
-    their reason. Rows stored or quarantined before are skipped, and stored
-    report keys count as earlier arrivals. Returns the appended rows.
+    The feed is first brought into the parsed-feed table. ``row_filter``
+    selects the rows to ingest (a condition or a function of the parsed
+    rows; all rows when None); ``months``, when given, are the only event
+    months those rows can fall in, so parsed rows and stored keys are read
+    from those partitions (and rows without an event time) only, and only
+    the detail responses of their URLs are resolved. Rejects go to the
+    quarantine with their reason. Rows stored or quarantined before are
+    skipped, and stored report keys count as earlier arrivals. Returns the
+    appended rows.
     """
     wh.ensure("source_bikes", "quarantine")
+    refresh_parsed_feed(spark, inputs.incident_feed, wh)
+    parsed = wh.read("parsed_feed")
     stored = wh.read("source_bikes")
     quarantined = wh.read("quarantine")
     if months is not None:
+        parsed = parsed.where(_month_filter(months, keep_null=True))
         stored = stored.where(_month_filter(months))
         quarantined = quarantined.where(_month_filter(months, keep_null=True))
     done = stored.select(*ROW_KEY).unionByName(quarantined.select(*ROW_KEY))
 
     intake = Intake(inputs, kind=kind, stored_keys=stored.select(*REPORT_KEY))
+    intake.parsed = parsed.drop("event_month")
     candidates = intake.candidates
     if isinstance(row_filter, Column):
         candidates = candidates.where(row_filter)
     elif row_filter is not None:
         candidates = row_filter(candidates)
     intake.candidates = candidates.join(done, ROW_KEY, "left_anti")
+    if months is not None:
+        urls = intake.candidates.select("api_url").where(F.col("api_url").isNotNull()).distinct()
+        intake.details = resolve_bike_details(
+            inputs.bike_details.join(urls, "api_url", "left_semi"))
     batch = wh.materialize(intake.settled, "ingest")
 
     accepted = accepted_rows(batch, inputs.postal_codes)

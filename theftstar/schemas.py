@@ -74,6 +74,13 @@ PARSED_FEED = _struct(
 
 # ----------------------------------------------------------- warehouse tables
 
+# source.parsed_feed: every landed record parsed once, partitioned by the
+# month of its event (null when it has no event time).
+PARSED_FEED_TABLE = StructType(PARSED_FEED.fields + [StructField("event_month", StringType(), True)])
+
+# source.feed_cursor: the last landed file parsed into source.parsed_feed.
+FEED_CURSOR = StructType([StructField("landed_file", StringType(), True)])
+
 REPORT_COLUMNS = [
     "landed_file", "position", "title", "manufacturer_name", "manufacturer_company_url",
     "manufacturer_frame_maker", "manufacturer_description", "manufacturer_short_name",

@@ -18,6 +18,8 @@ from theftstar import schemas
 
 # name -> (layer, folder, schema, partition column or None)
 TABLES = {
+    "parsed_feed": ("source", "parsed_feed", schemas.PARSED_FEED_TABLE, "event_month"),
+    "feed_cursor": ("source", "feed_cursor", schemas.FEED_CURSOR, None),
     "source_bikes": ("source", "bikes", schemas.SOURCE_BIKES, "event_month"),
     "quarantine": ("source", "quarantine", schemas.QUARANTINE, "event_month"),
     "transactions": ("source", "transactions", schemas.TRANSACTIONS, None),
