@@ -64,7 +64,7 @@ def window_start(t, anchor: int = WINDOW_ANCHOR, width: int = WINDOW_SECONDS) ->
 
 def landed_window(landed_file) -> Column:
     """The window epoch named by a landed file path (``window=<epoch>``)."""
-    return F.regexp_extract(_col(landed_file), r"window=(\d+)", 1).cast("long")
+    return F.regexp_extract(_col(landed_file), r"window=(\d+)", 1).try_cast("long")
 
 
 def utc_wall_clock(t) -> Column:

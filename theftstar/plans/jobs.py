@@ -143,6 +143,9 @@ def ingest(spark: SparkSession, inputs: Inputs, wh: Warehouse,
         urls = intake.candidates.select("api_url").where(F.col("api_url").isNotNull()).distinct()
         intake.details = resolve_bike_details(
             inputs.bike_details.join(urls, "api_url", "left_semi"))
+    # Classified rows feed both the dedupe winners and the rows themselves;
+    # writing them once keeps the parse and the detail join from running twice.
+    intake.classified = wh.materialize(intake.classified, "classified")
     batch = wh.materialize(intake.settled, "ingest")
 
     accepted = accepted_rows(batch, inputs.postal_codes)
