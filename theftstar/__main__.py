@@ -39,6 +39,7 @@ def main() -> None:
     else:
         published = jobs.replay_runs(spark, inputs, wh, parse_run_times(inputs.load_runs))
     print(f"published {published.count()} facts into {args.warehouse}")
+    wh.release()
 
 
 if __name__ == "__main__":

@@ -37,6 +37,7 @@ def ingested_feed(spark: SparkSession, folder: str) -> Warehouse:
     if key not in _BUILT:
         wh = Warehouse(spark, work_folder(spark, "ingested"))
         jobs.ingest(spark, inputs(spark, folder), wh, time_added=BUILD_TIME)
+        wh.release()
         _BUILT[key] = wh
     return _BUILT[key]
 
@@ -47,5 +48,6 @@ def loaded_star(spark: SparkSession, folder: str) -> Warehouse:
     if key not in _BUILT:
         wh = Warehouse(spark, work_folder(spark, "star"))
         jobs.backfill(spark, inputs(spark, folder), wh, time_added=BUILD_TIME)
+        wh.release()
         _BUILT[key] = wh
     return _BUILT[key]

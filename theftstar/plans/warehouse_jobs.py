@@ -31,6 +31,7 @@ def ingest_window(spark: SparkSession, folder: str, run_time: str = jobs.DEFAULT
     wh = _fresh(spark, "ingest-window")
     window = jobs.window_of_run(spark, run_time, days_back, time_delta)
     jobs.ingest_window(spark, shared.inputs(spark, folder), wh, window, shared.BUILD_TIME)
+    wh.release()
     return accepted_report_columns(wh.read("source_bikes"))
 
 
@@ -52,6 +53,7 @@ def load_warehouse(spark: SparkSession, folder: str,
     window = jobs.window_of_run(spark, run_time)
     threshold = jobs.watermark_value(wh.read("transactions"))
     jobs.load_star(spark, wh, threshold, window)
+    wh.release()
     return jobs.current_facts(wh)
 
 
@@ -66,6 +68,7 @@ def rerun_after_stop(spark: SparkSession, folder: str, stop_after: str = "facts"
             jobs.load_star(spark, wh, threshold, window, stop_after=stop)
         except jobs.StopRequested:
             pass
+    wh.release()
     return jobs.current_facts(wh)
 
 
@@ -77,6 +80,7 @@ def run_scheduled_load(spark: SparkSession, folder: str, run_time: str = jobs.DE
     jobs.seed_ledger(wh, inputs.load_ledger)
     window = jobs.window_of_run(spark, run_time, days_back, time_delta)
     jobs.run_scheduled_load(spark, inputs, wh, window, shared.BUILD_TIME)
+    wh.release()
     return jobs.current_facts(wh)
 
 
@@ -85,6 +89,7 @@ def replay_scheduled_runs(spark: SparkSession, folder: str) -> DataFrame:
     wh = _fresh(spark, "replay")
     inputs = shared.inputs(spark, folder)
     jobs.replay_runs(spark, inputs, wh, parse_run_times(inputs.load_runs), shared.BUILD_TIME)
+    wh.release()
     return jobs.current_facts(wh)
 
 

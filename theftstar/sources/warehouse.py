@@ -38,6 +38,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._work: list[str] = []
 
     def path(self, name: str) -> str:
         layer, folder, _, _ = TABLES[name]
@@ -114,4 +115,17 @@ class Warehouse:
         """
         path = f"{self.root}/_work/{label}-{uuid.uuid4().hex[:12]}"
         frame.write.mode("error").parquet(path)
+        self._work.append(path)
         return self.spark.read.schema(frame.schema).parquet(path)
+
+    def release(self) -> None:
+        """Delete the work tables this handle wrote in this run.
+
+        Call it once nothing still reads them: DataFrames returned by a job
+        may be backed by its work tables, the warehouse tables never are.
+        """
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        while self._work:
+            path = jvm.org.apache.hadoop.fs.Path(self._work.pop())
+            path.getFileSystem(conf).delete(path, True)
