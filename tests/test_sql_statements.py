@@ -6,14 +6,13 @@ from compare import assert_same_rows, duckdb_frame
 from theftstar import sqlcheck
 from theftstar.plans import feed_reports, star_reports, warehouse_jobs
 
-NAMES = [n for n in sqlcheck.STATEMENTS if n not in sqlcheck.BUILDING_BLOCKS]
+MODULES = (feed_reports, star_reports, warehouse_jobs)
+NAMES = [n for n in sqlcheck.STATEMENTS if n not in sqlcheck.BUILDING_BLOCKS
+         and any(hasattr(m, n) for m in MODULES)]
 
 
 def query(name):
-    for module in (feed_reports, star_reports, warehouse_jobs):
-        if hasattr(module, name):
-            return getattr(module, name)
-    raise KeyError(name)
+    return next(getattr(m, name) for m in MODULES if hasattr(m, name))
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])

@@ -88,6 +88,24 @@ STATEMENTS.update({
     "theft_grid_density": ("operators/theft_grid_density.sql", _FACTS),
     "thefts_by_week_in_month": ("operators/thefts_by_week_in_month.sql", _FACTS),
     "approx_top_models": ("operators/approx_top_models.sql", _FACTS),
+    "ingest_window": ("plans/ingest_window.sql", _ACCEPTED),
+    "run_scheduled_load": ("plans/run_scheduled_load.sql", _ACCEPTED),
+    "load_warehouse": ("plans/load_warehouse.sql", _ACCEPTED),
+    "rerun_after_stop": ("plans/load_warehouse.sql", _ACCEPTED),
+    "replay_scheduled_runs": ("plans/replay_scheduled_runs.sql", {
+        **_ACCEPTED, "runs": "parse_run_times"}),
+    "check_foreign_keys": ("plans/check_foreign_keys.sql", _ACCEPTED),
+    "monthly_partitioned_export": ("plans/monthly_partitioned_export.sql", _FACTS),
+    "window_load_history": ("plans/window_load_history.sql", _FACTS),
+    "star_export_wide": ("plans/star_export_wide.sql", _FACTS),
+    "extend_calendar": ("plans/extend_calendar.sql", _ACCEPTED),
+    "stream_load": ("streaming/stream_load.sql", _ACCEPTED),
+    "stream_quarantine": ("operators/quarantine_reports.sql", {
+        "classified": "classified_candidates"}),
+    "stream_window_counts": ("streaming/stream_window_counts.sql", _ACCEPTED),
+    "stream_dedupe_records": ("streaming/stream_dedupe_records.sql", _FEED),
+    "stream_postal_sessions": ("streaming/stream_postal_sessions.sql", _ACCEPTED),
+    "detail_upsert_stream": ("streaming/detail_upsert_stream.sql", {}),
 })
 
 # Statements that only build others up, not the result of a query.
