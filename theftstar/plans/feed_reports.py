@@ -21,7 +21,11 @@ from theftstar.sources.feed import parse_incident_feed as parse_feed
 
 
 def _intake(spark: SparkSession, folder: str) -> Intake:
-    return Intake(shared.inputs(spark, folder))
+    """The folder's intake, reading records from the parsed-feed table
+    instead of parsing the raw JSON again."""
+    intake = Intake(shared.inputs(spark, folder))
+    intake.parsed = shared.parsed_feed(spark, folder)
+    return intake
 
 
 def _accepted(spark: SparkSession, folder: str) -> DataFrame:

@@ -42,6 +42,11 @@ def ingested_feed(spark: SparkSession, folder: str) -> Warehouse:
     return _BUILT[key]
 
 
+def parsed_feed(spark: SparkSession, folder: str):
+    """Every landed record of the folder, parsed once by the whole-feed ingest."""
+    return ingested_feed(spark, folder).read("parsed_feed").drop("event_month")
+
+
 def loaded_star(spark: SparkSession, folder: str) -> Warehouse:
     """A warehouse loaded with every scheduled window since 2018-01-01."""
     key = _key(spark, folder, "star")
