@@ -57,15 +57,22 @@ def title_prefixes(tokens, max_length) -> Column:
 
     Each element is a struct of ``n`` (tokens used) and ``text``. Only
     prefixes whose normalised text is at most ``max_length`` characters are
-    kept; normalised length never shrinks as a prefix grows, so longer
-    prefixes cannot match a shorter alias.
+    kept. Normalising removes only white space at the ends, so a prefix's
+    normalised text is at least as long as its count of other characters;
+    prefixes are therefore built only up to the last one whose running
+    count of such characters is within ``max_length``, which keeps long
+    titles linear instead of quadratic.
     """
     tokens = _col(tokens)
+    solid = F.transform(tokens, lambda t: F.length(F.regexp_replace(t, r"(?U)\s", "")))
+    running = F.transform(solid, lambda _, i: F.aggregate(F.slice(solid, 1, i + 1), F.lit(0),
+                                                          lambda acc, x: acc + x))
+    usable = F.size(F.filter(running, lambda c: c <= max_length))
     prefixes = F.transform(
-        F.sequence(F.lit(1), F.greatest(F.size(tokens), F.lit(1))),
+        F.sequence(F.lit(1), F.greatest(usable, F.lit(1))),
         lambda n: F.struct(n.alias("n"),
                            normalise_name(F.array_join(F.slice(tokens, 1, n), " ")).alias("text")))
-    return F.filter(prefixes, lambda p: (F.length(p["text"]) <= max_length) & (F.size(tokens) > 0))
+    return F.filter(prefixes, lambda p: (F.length(p["text"]) <= max_length) & (usable > 0))
 
 
 def parse_address(address) -> Column:
