@@ -232,3 +232,13 @@ def predict_manufacturer_from_title(spark: SparkSession, folder: str) -> DataFra
                                       ROW_KEY).where(F.col("title").isNotNull()))
     model = predict.learn_title_model(wh.read("source_bikes"))
     return predict.predict_manufacturer(rejects, model, ROW_KEY)
+
+
+def title_model_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the title model predicts manufacturers of reports it has not seen.
+
+    One row: held-out accepted reports (a fifth, chosen by a hash of the
+    report key), how many got a prediction, and how many were right.
+    """
+    from theftstar.operators import predict
+    return predict.holdout_accuracy(_accepted(spark, folder))

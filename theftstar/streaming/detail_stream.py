@@ -41,6 +41,7 @@ def upsert_details(spark: SparkSession, batch: DataFrame, root: str) -> None:
     merged = wh.materialize(merged.withColumn("bucket", _bucket(F.col("api_url"))), "detail-merge")
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket").parquet(target))
+    wh.release()
 
 
 def detail_upsert_stream(spark: SparkSession, landing: str, root: str, checkpoint: str,

@@ -131,7 +131,9 @@ def stream_dedupe_records(spark: SparkSession, landing: str, root: str, checkpoi
             first = first.join(seen, "id", "left_anti")
         except AnalysisException:
             pass
-        Warehouse(spark, root).materialize(first, "passed").write.mode("append").parquet(target)
+        work = Warehouse(spark, root)
+        work.materialize(first, "passed").write.mode("append").parquet(target)
+        work.release()
 
     _run(read_landed_feed(spark, landing, files_per_batch), handle, checkpoint)
     return spark.read.schema(schema).parquet(target)
