@@ -95,3 +95,37 @@ def test_manufacturer_from_title_shortest_prefix_wins(spark):
     assert got["All City Nature"] == "All City"
     assert got["Acme Roadster"] is None
     assert got["Rocky Mountain Fusion"] == "Rocky"
+
+
+def test_title_guess_matches_brute_force(spark):
+    # Made-up catalogue names and titles with padding, tabs, long tails,
+    # full-width digits and a letter whose lower case is longer.
+    catalog = [(1, ("Big Wheel Co", None, None, None, "BWC", "big-wheel")),
+               (2, ("İnce", None, None, None, None, None)),
+               (3, ("Norco", None, None, None, None, None)),
+               (4, ("Norco Bicycles International Limited Partnership", None, None, None,
+                    None, None))]
+    titles = ["  Norco x", "\tNorco", "2019 Big Wheel Co Racer", "２０１９ Norco",
+              "İnce Road", "bwc " + "tail " * 60,
+              "Norco Bicycles International Limited Partnership " + "long " * 40,
+              "Unknown " * 30, "", " ", "2017"]
+    from theftstar import schemas
+    from theftstar.sources.catalog import manufacturer_aliases
+    cat = spark.createDataFrame([(cid, m, LANDED) for cid, m in catalog], schemas.MANUFACTURER_CATALOG)
+    aliases = manufacturer_aliases(cat)
+    alias_map = {r["alias"]: (r["catalog_id"], r["name"]) for r in aliases.collect()}
+    parsed = spark.createDataFrame([(t,) for t in titles], "title string")
+    got = {r["title"]: (r["catalog_id"], r["manufacturer_name"], r["prefix_tokens"])
+           for r in audits.manufacturer_from_title(parsed, aliases).collect()}
+
+    def brute(title):
+        tokens = title.split(" ")
+        if tokens and tokens[0] and all("0" <= c <= "9" for c in tokens[0]):
+            tokens = tokens[1:]
+        for n in range(1, len(tokens) + 1):
+            key = " ".join(tokens[:n]).strip().lower()
+            if key in alias_map:
+                return (*alias_map[key], n)
+        return (None, None, None)
+
+    assert got == {t: brute(t) for t in titles}
