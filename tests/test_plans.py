@@ -53,3 +53,19 @@ def test_star_plans_are_native_and_pushed(spark):
     plan = plan_of(sliced)
     assert "PushedFilters" in plan and "GreaterThanOrEqual(occurred_at,1515196800)" in plan
     assert "PartitionFilters" in plan and "event_month" in plan.split("PartitionFilters")[1][:200]
+
+
+def test_release_removes_only_own_work_tables(spark):
+    import os
+    root = work_folder(spark, "release")
+    wh = Warehouse(spark, root)
+    wh.append("transactions", spark.createDataFrame([(1, 2, 1, True)], wh.schema("transactions")))
+    kept = wh.materialize(spark.range(3), "kept")
+    assert kept.count() == 3
+    other = Warehouse(spark, root)
+    theirs = other.materialize(spark.range(2), "theirs")
+    wh.release()
+    local = root[len("file:"):] if root.startswith("file:") else root
+    left = os.listdir(os.path.join(local, "_work"))
+    assert [name for name in left if name.startswith("kept")] == []
+    assert theirs.count() == 2 and wh.read("transactions").count() == 1
