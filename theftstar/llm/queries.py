@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from theftstar.llm import decontaminate, secrets, warc
+from theftstar.llm import decontaminate, secrets, topk, warc
+from theftstar.llm.neardup import fingerprint_groups
+from theftstar.llm.simhash import fingerprint
 from theftstar.session import work_folder
 
 
@@ -43,3 +45,18 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     path = work_folder(spark, "warc")
     warc.write_archives(read(spark, folder, "pages"), path)
     return warc.read_archives(spark, path)
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The fingerprint of each document and the group of near duplicates it belongs to."""
+    path = work_folder(spark, "fingerprints")
+    read(spark, folder, "documents").select("doc_id", fingerprint(3)("text").alias("fp")).write.parquet(path)
+    prints = spark.read.parquet(path)
+    return (prints.join(fingerprint_groups(spark, prints, 3), "fp", "left")
+            .select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best inner products of every fiftieth vector with all other vectors."""
+    vectors = read(spark, folder, "embeddings")
+    return topk.top_products(vectors, vectors.filter("vec_id % 50 = 0"), 5)
