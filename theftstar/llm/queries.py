@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from theftstar.llm import decontaminate, secrets, topk, warc
+from theftstar.llm import decontaminate, lmscore, secrets, topk, toxicity, warc
 from theftstar.llm.neardup import fingerprint_groups
 from theftstar.llm.simhash import fingerprint
 from theftstar.session import work_folder
@@ -60,3 +60,20 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five best inner products of every fiftieth vector with all other vectors."""
     vectors = read(spark, folder, "embeddings")
     return topk.top_products(vectors, vectors.filter("vec_id % 50 = 0"), 5)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability of a toxic label for each document; a third of the labels is held out."""
+    docs, labels = read(spark, folder, "documents").select("doc_id", "text"), read(spark, folder, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = toxicity.fit(spark, docs, labels.filter(~held_out))
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), "score",
+                                    (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How much closer each document is to good ones than to the whole corpus, in loss per token."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    good = read(spark, folder, "labels").filter("quality = 1 and toxic = 0").select("doc_id")
+    score = lmscore.cross_entropy_difference(spark, docs, docs.join(good, "doc_id", "left_semi"))
+    return docs.select("doc_id", score("text").alias("s")).select("doc_id", "s.n_tokens", "s.score")

@@ -72,19 +72,20 @@ class SpanHasher:
 
 
 def word_spans(data: np.ndarray, offsets: np.ndarray,
-               is_word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts, ends and row numbers of all maximal runs of word bytes; none crosses a row."""
-    inside = np.zeros(len(data) + 1, bool)
-    inside[:-1] = is_word[data]
-    begins = inside.copy()
-    begins[1:] &= ~inside[:-1]
-    cuts = offsets[1:-1]
-    begins[cuts] = inside[cuts]
-    starts = np.flatnonzero(begins)
-    stops = np.zeros(len(data) + 1, bool)
-    stops[1:] = inside[:-1] & ~inside[1:]
-    stops[cuts] |= inside[cuts - 1] & (cuts > 0)
-    return starts, np.flatnonzero(stops), np.searchsorted(offsets, starts, "right") - 1
+               classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts, ends and row numbers of all maximal runs of bytes of one class; none crosses a row.
+
+    ``classes`` gives the class of each byte; bytes of class zero (or False) belong to no run.
+    """
+    own = np.zeros(len(data) + 2, classes.dtype)
+    own[1:-1] = classes[data]
+    cut = own[1:] != own[:-1]
+    cut[offsets[:-1]] = cut[offsets[1:]] = True
+    edges = np.flatnonzero(cut)
+    inside = own[edges + 1] > 0
+    starts = edges[inside]
+    ends = edges[1:][inside[:-1]]
+    return starts, ends, np.searchsorted(offsets, starts, "right") - 1
 
 
 def ngram_hashes(words: np.ndarray, n: int) -> np.ndarray:
