@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from theftstar.llm import decontaminate, lmscore, secrets, topk, toxicity, warc
+from theftstar.llm import decontaminate, lmscore, mixing, secrets, topk, toxicity, warc
 from theftstar.llm.neardup import fingerprint_groups
 from theftstar.llm.simhash import fingerprint
 from theftstar.session import work_folder
@@ -77,3 +77,21 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     good = read(spark, folder, "labels").filter("quality = 1 and toxic = 0").select("doc_id").hint("merge")
     score = lmscore.cross_entropy_difference(spark, docs, docs.join(good, "doc_id", "left_semi"))
     return docs.select("doc_id", score("text").alias("s")).select("doc_id", "s.n_tokens", "s.score")
+
+
+def domains_of_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The language of labelled documents of good quality; the others form the domain ``low``."""
+    domain = F.when(F.col("quality") == 0, "low").when(F.col("quality") == 1, F.col("lang"))
+    return docs.select("doc_id", "lang").join(labels.select("doc_id", "quality"), "doc_id").select("doc_id", domain.alias("domain"))
+
+
+#: Shares of the tokens that each domain should have in a training mix.
+MIX = {"en": 0.5, "de": 0.17, "fr": 0.17, "es": 0.15, "low": 0.01}
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """Domain posteriors of each document and the rate at which to draw it for the target mix."""
+    docs = read(spark, folder, "documents").select("doc_id", "text", "lang")
+    mixture = mixing.fit(spark, docs, domains_of_labels(docs, read(spark, folder, "labels")), MIX)
+    domains = F.array(*map(F.lit, mixture.classifier.domains))
+    return mixture.apply(docs).select("doc_id", "mixture.tokens", F.map_from_arrays(domains, "mixture.p").alias("domains"), "mixture.rate")
