@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from theftstar.llm import decontaminate, lmscore, mixing, secrets, topk, toxicity, warc
+from theftstar.llm import decontaminate, lmscore, mixing, repeats, secrets, topk, toxicity, warc
 from theftstar.llm.neardup import fingerprint_groups
 from theftstar.llm.simhash import fingerprint
 from theftstar.session import work_folder
@@ -95,3 +95,8 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     mixture = mixing.fit(spark, docs, domains_of_labels(docs, read(spark, folder, "labels")), MIX)
     domains = F.array(*map(F.lit, mixture.classifier.domains))
     return mixture.apply(docs).select("doc_id", "mixture.tokens", F.map_from_arrays(domains, "mixture.p").alias("domains"), "mixture.rate")
+
+
+def exact_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Size and digest of each document without the 100-byte strings that stand earlier in the corpus."""
+    return repeats.without_repeats(spark, read(spark, folder, "documents"))
