@@ -24,7 +24,7 @@ from theftstar.llm.textbytes import SpanHasher, text_runs
 from theftstar.session import work_folder
 
 SPAN = 100
-GRAM = 36
+GRAM = 60
 REACH = SPAN - GRAM + 1
 
 #: A segment has at most this many windows; longer ones are cut.
@@ -57,6 +57,15 @@ def windows_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return grams, least, inside[:count]
 
 
+def anchor_places(grams: np.ndarray, anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct anchors, and all places where one stands, as (number of the anchor << 40) + start, sorted."""
+    anchors = np.unique(anchors)
+    low = np.flatnonzero(grams <= anchors[-1]) if len(anchors) else np.zeros(0, np.int64)
+    at = np.minimum(np.searchsorted(anchors, grams[low]), max(len(anchors) - 1, 0))
+    same = anchors[at] == grams[low]
+    return anchors, np.sort((at[same] << 40) + low[same])
+
+
 def _rows(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     ids, tags, base = batch.column(0).to_numpy(), batch.column(1).to_numpy(), 0
     for data, offsets in text_runs(batch.column(2)):
@@ -70,13 +79,13 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for data, offsets, _, _ in _rows(batch):
             grams, least, inside = windows_of(data, offsets)
-            at = np.flatnonzero(np.isin(grams, np.unique(least[inside])))
-            own, counts = np.unique(grams[at], return_counts=True)
+            own, places = anchor_places(grams, least[inside])
+            counts = np.bincount(places >> 40, minlength=len(own))
             yield pa.record_batch([pa.array(own.view(np.int64)), pa.array(counts.astype(np.int64))], ["anchor", "n"])
 
 
 def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of windows with one anchor: its place, a hash of its bytes, and whether its anchor stands twice in the run of texts."""
+    """Runs of windows with one anchor: its place, a hash of its bytes, and whether its anchor stands in it twice."""
     for batch in batches:
         for data, offsets, ids, tags in _rows(batch):
             grams, least, inside = windows_of(data, offsets)
@@ -91,26 +100,34 @@ def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             count = np.minimum(np.repeat(size, parts) - step * LONGEST, LONGEST)
             row = np.searchsorted(offsets, start, "right") - 1
             key = least[start]
-            places, seen = np.unique(grams[np.isin(grams, key)], return_counts=True)
-            twice = seen[np.searchsorted(places, key)] > 1
+            own, places = anchor_places(grams, key)
+            low = (np.searchsorted(own, key) << 40) + start
+            twice = np.searchsorted(places, low + count + REACH - 1) - np.searchsorted(places, low) > 1
             content = SpanHasher(data).spans(start, start + count + SPAN - 1) + count.astype(np.uint64)
             yield pa.record_batch([pa.array(x) for x in (
                 key.view(np.int64), content.view(np.int64), ids[row], tags[row],
-                (start - offsets[row]).astype(np.int32), count.astype(np.int32), twice)],
-                ["anchor", "content", "id", "tag", "start", "windows", "twice"])
+                ((start - offsets[row]) << 12) + 2 * count + twice)], ["anchor", "content", "id", "tag", "place"])
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Windows of the listed segments: repeated ones (removed), and the first of each kind in its block with its hash."""
+    """Windows of the listed segments: the first of each kind in its block with its hash, and runs of all others.
+
+    Both have a length; that of a first window is zero, as it may yet be the first of all.
+    """
     def compared(pieces: list[tuple[tuple[int, int, int], bytes]]) -> pa.RecordBatch:
-        rows = []
+        rows, later = [], []
         for window, places in equal_windows([text for _, text in pieces], SPAN):
             at = sorted({(*pieces[n][0][:2], pieces[n][0][2] + i) for n, i in places})
             digest = xxhash.xxh3_128_digest(window)
-            rows.append((int.from_bytes(digest[:8], "big", signed=True), int.from_bytes(digest[8:], "big", signed=True), *at[0], False))
-            rows += [(0, 0, *x, True) for x in at[1:]]
-        kinds = [pa.int64()] * 4 + [pa.int32(), pa.bool_()]
-        return pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["high", "low", "id", "tag", "start", "removed"])
+            rows.append((int.from_bytes(digest[:8], "big", signed=True), int.from_bytes(digest[8:], "big", signed=True), *at[0], 0))
+            later += at[1:]
+        for at in sorted(later):
+            if rows[-1][5] and at[:2] == rows[-1][2:4] and at[2] == rows[-1][4] + rows[-1][5] - SPAN + 1:
+                rows[-1] = (*rows[-1][:5], rows[-1][5] + 1)
+            else:
+                rows.append((0, 0, *at, SPAN))
+        kinds = [pa.int64()] * 4 + [pa.int32()] * 2
+        return pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["high", "low", "id", "tag", "start", "length"])
 
     held, size = [], 0
     for batch in batches:
@@ -151,8 +168,11 @@ def repeated_spans(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """Repeated byte ranges (id, tag, start, length) of documents (id, tag, text), which may overlap."""
     path = work_folder(spark, "repeats")
     anchors = docs.mapInArrow(_anchors, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n")).filter("n > 1")
-    segments = docs.mapInArrow(_segments, "anchor long, content long, id long, tag long, start int, windows int, twice boolean")
-    segments.join(anchors.select("anchor"), "anchor", "left_semi").write.parquet(f"{path}/segments")
+    segments = docs.mapInArrow(_segments, "anchor long, content long, id long, tag long, place long")
+    segments = segments.join(anchors.select("anchor"), "anchor", "left_semi")
+    segments.select("anchor", "content", *_ROW, F.shiftright("place", 12).cast("int").alias("start"),
+                    (F.shiftright("place", 1) % 2048).cast("int").alias("windows"),
+                    (F.col("place") % 2 == 1).alias("twice")).write.parquet(f"{path}/segments")
     segments = spark.read.parquet(f"{path}/segments")
     kinds = segments.groupBy("anchor", "content").agg(F.min(F.struct("id", "tag", "start", "windows", "twice")).alias("first"), F.count("*").alias("n"))
     kinds.write.parquet(f"{path}/kinds")
@@ -163,14 +183,14 @@ def repeated_spans(spark: SparkSession, docs: DataFrame) -> DataFrame:
     unclear = (kinds.join(several, "anchor", "left").filter("several or first.twice").select("first.*")
                .groupBy(*_ROW).agg(F.collect_list(F.struct("start", "windows")).alias("segments")))
     (docs.join(unclear, _ROW).select("id", "tag", "text", "segments")
-     .mapInArrow(_compare, "high long, low long, id long, tag long, start int, removed boolean").write.parquet(f"{path}/windows"))
+     .mapInArrow(_compare, "high long, low long, id long, tag long, start int, length int").write.parquet(f"{path}/windows"))
     windows = spark.read.parquet(f"{path}/windows")
     place = F.struct("id", "tag", "start")
-    firsts = windows.filter("not removed").groupBy("high", "low").agg(F.min(place).alias("first"), F.count("*").alias("n")).filter("n > 1")
-    later = windows.filter("not removed").join(firsts.select("high", "low", "first"), ["high", "low"]).filter(place > F.col("first"))
-    single = later.select(*_ROW, "start").union(windows.filter("removed").select(*_ROW, "start"))
+    firsts = windows.filter("length = 0").groupBy("high", "low").agg(F.min(place).alias("first"), F.count("*").alias("n")).filter("n > 1")
+    later = windows.filter("length = 0").join(firsts.select("high", "low", "first"), ["high", "low"]).filter(place > F.col("first"))
     return (copies.select(*_ROW, "start", (F.col("windows") + SPAN - 1).alias("length"))
-            .union(single.select(*_ROW, "start", F.lit(SPAN).alias("length"))))
+            .union(later.select(*_ROW, "start", F.lit(SPAN).alias("length")))
+            .union(windows.filter("length > 0").select(*_ROW, "start", "length")))
 
 
 def without_repeats(spark: SparkSession, documents: DataFrame) -> DataFrame:
