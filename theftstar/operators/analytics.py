@@ -240,10 +240,15 @@ def approx_delay_quantiles(reports: DataFrame, accuracy: int = 10_000) -> DataFr
         F.col("_q")[1].cast("long").alias("p90_delay"))
 
 
-def approx_top_models(facts: DataFrame, top: int = 20) -> DataFrame:
-    """The most stolen frame models; counts are exact, so within any stated error."""
-    counts = facts.where(F.col("model").isNotNull()).groupBy("model").agg(
-        F.count(F.lit(1)).alias("est_thefts"))
+def approx_top_models(facts: DataFrame, top: int = 20, least: float = 0.005) -> DataFrame:
+    """The most stolen frame models that hold at least ``least`` of the thefts with a known model.
+
+    Counts are exact, so within any stated error.
+    """
+    known = facts.where(F.col("model").isNotNull())
+    counts = known.groupBy("model").agg(F.count(F.lit(1)).alias("est_thefts"))
+    total = known.agg(F.count(F.lit(1)).alias("_total"))
+    counts = counts.join(F.broadcast(total), F.col("est_thefts") >= least * F.col("_total")).drop("_total")
     return counts.orderBy(F.col("est_thefts").desc(), F.col("model")).limit(top)
 
 

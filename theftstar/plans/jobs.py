@@ -83,25 +83,25 @@ def _month_filter(months: list[str] | None, keep_null: bool = False) -> Column |
 # --------------------------------------------------------------------- ingest
 
 def refresh_parsed_feed(spark: SparkSession, feed: DataFrame, wh: Warehouse) -> None:
-    """Parse the records landed since the last refresh into the parsed-feed table.
+    """Parse the records of files not parsed before into the parsed-feed table.
 
-    Files land in name order, so the last parsed file name is a cursor: only
-    rows of later files are read, with a filter Parquet can push down, and
-    each record is parsed once in its life. Rows already in the table (from
-    a refresh stopped before it moved the cursor) are skipped.
+    The names of parsed files are kept, so a file is read once in its life,
+    also if it lands late under an earlier name. The smallest new name is a
+    filter that Parquet can push down. Rows already in the table (from a
+    refresh stopped before it noted its files) are skipped.
     """
     wh.ensure("parsed_feed", "feed_cursor")
-    cursor = wh.read("feed_cursor").agg(F.max("landed_file").alias("c")).first()["c"]
-    fresh = feed if cursor is None else feed.where(F.col("landed_file") > F.lit(cursor))
-    last = fresh.agg(F.max("landed_file").alias("m")).first()["m"]
-    if last is None:
+    names = feed.select("landed_file").distinct().join(wh.read("feed_cursor"), "landed_file", "left_anti")
+    names = wh.materialize(names, "new-files")
+    first = names.agg(F.min("landed_file").alias("m")).first()["m"]
+    if first is None:
         return
+    since = F.col("landed_file") >= F.lit(first)
+    fresh = feed.where(since).join(names, "landed_file", "left_semi")
     parsed = parse_incident_feed(fresh).withColumn("event_month", event_month(F.col("occurred_at")))
-    seen = wh.read("parsed_feed").select(*ROW_KEY)
-    if cursor is not None:
-        seen = seen.where(F.col("landed_file") > F.lit(cursor))
+    seen = wh.read("parsed_feed").where(since).select(*ROW_KEY)
     wh.append("parsed_feed", parsed.join(seen, ROW_KEY, "left_anti"))
-    wh.append("feed_cursor", spark.createDataFrame([(last,)], wh.schema("feed_cursor")))
+    wh.append("feed_cursor", names)
 
 
 def ingest(spark: SparkSession, inputs: Inputs, wh: Warehouse,

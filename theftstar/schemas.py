@@ -78,7 +78,7 @@ PARSED_FEED = _struct(
 # month of its event (null when it has no event time).
 PARSED_FEED_TABLE = StructType(PARSED_FEED.fields + [StructField("event_month", StringType(), True)])
 
-# source.feed_cursor: the last landed file parsed into source.parsed_feed.
+# source.feed_cursor: the landed files parsed into source.parsed_feed.
 FEED_CURSOR = StructType([StructField("landed_file", StringType(), True)])
 
 REPORT_COLUMNS = [

@@ -43,16 +43,24 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
     query.awaitTermination()
 
 
+def batch_reports(wh: Warehouse, batch: DataFrame) -> DataFrame:
+    """Stored reports that came from the rows of a batch, also those of an earlier, stopped run of it."""
+    return wh.read("source_bikes").join(batch.select(*ROW_KEY), ROW_KEY, "left_semi")
+
+
 def load_batch(spark: SparkSession, batch: DataFrame, static: Inputs, wh: Warehouse,
                time_added: dt.datetime | None = None) -> DataFrame:
     """Ingest one micro-batch of feed rows and publish its new reports.
 
     Duplicates are judged against every report stored before, so earlier
     batches count as earlier arrivals. New dimension members are claimed in
-    arrival order. Returns the source rows this batch added.
+    arrival order. A batch that was stopped can run again: all its stored
+    reports are offered to the star, which skips those published before.
+    Returns the batch's source rows.
     """
     inputs = Inputs(batch, static.bike_details, static.manufacturer_catalog, static.postal_codes)
-    added = wh.materialize(jobs.ingest(spark, inputs, wh, time_added=time_added), "stream-added")
+    jobs.ingest(spark, inputs, wh, time_added=time_added)
+    added = wh.materialize(batch_reports(wh, batch), "stream-added")
     low = added.agg(F.min("occurred_at").alias("t")).first()["t"]
     if low is not None:
         jobs.load_star(spark, wh, int(low), None, claim_order=arrival_order(), reports=added)
@@ -154,8 +162,8 @@ def stream_postal_sessions(spark: SparkSession, static: Inputs, landing: str, wh
     def handle(batch: DataFrame, batch_id: int) -> None:
         inputs = Inputs(batch, static.bike_details, static.manufacturer_catalog,
                         static.postal_codes)
-        added = jobs.ingest(spark, inputs, wh)
-        pieces = added.groupBy(F.col("address_postal").alias("postal"),
+        jobs.ingest(spark, inputs, wh)
+        pieces = batch_reports(wh, batch).groupBy(F.col("address_postal").alias("postal"),
                                F.floor(F.col("occurred_at") / gap).alias("day")).agg(
             F.min("occurred_at").alias("first"), F.max("occurred_at").alias("last"),
             F.count(F.lit(1)).alias("n")).withColumn("batch_id", F.lit(batch_id))
