@@ -53,3 +53,12 @@ def test_odd_ids_and_empty(spark):
     rows = {r.doc_id: r for r in without_repeats(spark, docs).collect()}
     assert len(rows) == 2
     assert without_repeats(spark, docs.limit(0)).count() == 0
+
+
+def test_a_line_with_many_surroundings(spark):
+    pick = random.Random(5)
+    line = "".join(pick.choice("abcdefghij") for _ in range(97))
+    word = lambda n, letters: "".join(pick.choice(letters) for _ in range(n))
+    texts = [word(70, "klmnopqrst") + word(2, "uv") + line + word(2, "xy") + word(70, "klmnopqrst") for _ in range(2500)]
+    got = without_repeats(spark, documents(spark, texts).repartition(3)).orderBy("doc_id").collect()
+    assert [tuple(r)[1:] for r in got] == plain(texts)

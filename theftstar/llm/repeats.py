@@ -4,14 +4,16 @@ A string of SPAN bytes counts as repeated if it also starts earlier. Each such w
 an anchor: the smallest hash among its byte GRAM-grams, the same wherever the window stands.
 Consecutive windows with one anchor form a segment. Segments whose anchor is unique hold
 no repeats, and a segment that equals an earlier one is repeated as a whole. What remains,
-mostly the edges of repeated passages, is compared window by window with suffix arrays of blocks
-of segments; the first window of each kind in a block then meets those of other blocks.
+mostly the edges of repeated passages, is put in order of the anchors and compared window by
+window with suffix arrays of blocks of segments. An anchor whose segments fill more than one block
+has the first window of each kind in a block compared with those of the other blocks.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +26,7 @@ from theftstar.llm.textbytes import SpanHasher, text_runs
 from theftstar.session import work_folder
 
 SPAN = 100
-GRAM = 60
+GRAM = 40
 REACH = SPAN - GRAM + 1
 
 #: A segment has at most this many windows; longer ones are cut.
@@ -109,41 +111,87 @@ def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ((start - offsets[row]) << 12) + 2 * count + twice)], ["anchor", "content", "id", "tag", "place"])
 
 
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes of the listed segments of each text."""
+    for batch in batches:
+        for row in batch.to_pylist():
+            own = row["segments"]
+            texts = [row["text"][s["start"]:s["start"] + s["windows"] + SPAN - 1] for s in own]
+            yield pa.record_batch([pa.array([s["anchor"] for s in own], pa.int64()), pa.array([row["id"]] * len(own), pa.int64()),
+                                   pa.array([row["tag"]] * len(own), pa.int64()), pa.array([s["start"] for s in own], pa.int32()),
+                                   pa.array(texts, pa.binary())], ["anchor", *_ROW, "start", "text"])
+
+
+def _candidates(texts: list[bytes], shared: np.ndarray) -> Iterator[tuple[int, int, bytes]]:
+    """Runs (text, start, bytes) of windows whose hash stands twice in the block; all windows of shared texts."""
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    sizes = np.array([len(text) for text in texts])
+    offsets, counts = np.cumsum(sizes) - sizes, sizes - SPAN + 1
+    rows = np.repeat(np.arange(len(texts)), counts)
+    starts = np.arange(counts.sum()) + np.repeat(offsets - np.cumsum(counts) + counts, counts)
+    _, kinds, times = np.unique(SpanHasher(data).spans(starts, starts + SPAN), return_inverse=True, return_counts=True)
+    at = np.flatnonzero((times[kinds] > 1) | shared[rows])
+    if len(at):
+        edges = np.flatnonzero(np.diff(starts[at]) != 1)
+        for first, last in zip(at[np.r_[0, edges + 1]].tolist(), at[np.r_[edges, len(at) - 1]].tolist()):
+            n, start = int(rows[first]), int(starts[first] - offsets[rows[first]])
+            yield n, start, texts[n][start:start + last - first + SPAN]
+
+
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Windows of the listed segments: the first of each kind in its block with its hash, and runs of all others.
+    """Runs of windows that stand earlier in their block of segments, which come in order of their anchors.
 
-    Both have a length; that of a first window is zero, as it may yet be the first of all.
+    Of equal runs of bytes the first goes to the suffix array; the others are repeated as a whole.
+    Equal windows have one anchor, so only the first and last anchor of a block can have more
+    of them in other blocks. For these, the first window of each kind is given too, with its hash and length zero.
     """
-    def compared(pieces: list[tuple[tuple[int, int, int], bytes]]) -> pa.RecordBatch:
-        rows, later = [], []
-        for window, places in equal_windows([text for _, text in pieces], SPAN):
-            at = sorted({(*pieces[n][0][:2], pieces[n][0][2] + i) for n, i in places})
-            digest = xxhash.xxh3_128_digest(window)
-            rows.append((int.from_bytes(digest[:8], "big", signed=True), int.from_bytes(digest[8:], "big", signed=True), *at[0], 0))
+    def compared(held: list[tuple[int, int, int, int, bytes]]) -> pa.RecordBatch:
+        anchors = np.array([row[0] for row in held])
+        shared = (anchors == anchors[0]) | (anchors == anchors[-1])
+        rows, later, runs, firsts = [], [], [], {}
+        for n, start, text in _candidates([row[4] for row in held], shared):
+            if firsts.setdefault(text, (n, start)) != (n, start):
+                runs.append((0, 0, *held[n][1:3], held[n][3] + start, len(text)))
+        pieces = [(n, start, text) for text, (n, start) in firsts.items()]
+        for window, places in equal_windows([text for _, _, text in pieces], SPAN):
+            at = sorted({(*held[pieces[n][0]][1:3], held[pieces[n][0]][3] + pieces[n][1] + i) for n, i in places})
+            if shared[pieces[places[0][0]][0]]:
+                digest = xxhash.xxh3_128_digest(window)
+                rows.append((int.from_bytes(digest[:8], "big", signed=True), int.from_bytes(digest[8:], "big", signed=True), *at[0], 0))
             later += at[1:]
         for at in sorted(later):
-            if rows[-1][5] and at[:2] == rows[-1][2:4] and at[2] == rows[-1][4] + rows[-1][5] - SPAN + 1:
-                rows[-1] = (*rows[-1][:5], rows[-1][5] + 1)
+            if runs and at[:2] == runs[-1][2:4] and at[2] == runs[-1][4] + runs[-1][5] - SPAN + 1:
+                runs[-1] = (*runs[-1][:5], runs[-1][5] + 1)
             else:
-                rows.append((0, 0, *at, SPAN))
+                runs.append((0, 0, *at, SPAN))
         kinds = [pa.int64()] * 4 + [pa.int32()] * 2
-        return pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["high", "low", "id", "tag", "start", "length"])
+        columns = zip(*rows, *runs) if rows or runs else [()] * 6
+        return pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], ["high", "low", "id", "tag", "start", "length"])
 
     held, size = [], 0
     for batch in batches:
-        for row in batch.to_pylist():
-            data = row["text"]
-            for s in row["segments"]:
-                text = data[s["start"]:s["start"] + s["windows"] + SPAN - 1]
-                held.append(((row["id"], row["tag"], s["start"]), text))
-                size += len(text)
-                if size >= BLOCK_BYTES:
-                    yield compared(held)
-                    held, size = [], 0
+        for row in zip(*(column.to_pylist() for column in batch.columns)):
+            held.append(row)
+            size += len(row[4])
+            if size >= BLOCK_BYTES:
+                yield compared(held)
+                held, size = [], 0
     if held:
         yield compared(held)
 
 
+@contextmanager
+def brief_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark remove the shuffle files of each query that ends; what it wrote stays."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, "false")
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def _keep(texts: pa.Array, spans: pa.Array) -> pa.Array:
     """The RESULT struct of each text without the listed (start, length) spans."""
     out = []
@@ -165,7 +213,7 @@ def _keep(texts: pa.Array, spans: pa.Array) -> pa.Array:
 
 
 def repeated_spans(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """Repeated byte ranges (id, tag, start, length) of documents (id, tag, text), which may overlap."""
+    """Repeated byte ranges of documents (id, tag, text) as (id, tag, spans); spans are (start, length) and may overlap."""
     path = work_folder(spark, "repeats")
     anchors = docs.mapInArrow(_anchors, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n")).filter("n > 1")
     segments = docs.mapInArrow(_segments, "anchor long, content long, id long, tag long, place long")
@@ -180,17 +228,22 @@ def repeated_spans(spark: SparkSession, docs: DataFrame) -> DataFrame:
     copies = (segments.join(kinds.filter("n > 1").select("anchor", "content", "first"), ["anchor", "content"])
               .filter(F.struct("id", "tag", "start") > F.struct("first.id", "first.tag", "first.start")))
     several = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).filter("kinds > 1").select("anchor", F.lit(True).alias("several"))
-    unclear = (kinds.join(several, "anchor", "left").filter("several or first.twice").select("first.*")
-               .groupBy(*_ROW).agg(F.collect_list(F.struct("start", "windows")).alias("segments")))
+    unclear = (kinds.join(several, "anchor", "left").filter("several or first.twice").select("anchor", "first.*")
+               .groupBy(*_ROW).agg(F.collect_list(F.struct("anchor", "start", "windows")).alias("segments")))
     (docs.join(unclear, _ROW).select("id", "tag", "text", "segments")
+     .mapInArrow(_cut, "anchor long, id long, tag long, start int, text binary").write.parquet(f"{path}/edges"))
+    order = ["anchor", *_ROW, "start"]
+    (spark.read.parquet(f"{path}/edges").repartitionByRange(*order).sortWithinPartitions(*order)
      .mapInArrow(_compare, "high long, low long, id long, tag long, start int, length int").write.parquet(f"{path}/windows"))
     windows = spark.read.parquet(f"{path}/windows")
     place = F.struct("id", "tag", "start")
     firsts = windows.filter("length = 0").groupBy("high", "low").agg(F.min(place).alias("first"), F.count("*").alias("n")).filter("n > 1")
     later = windows.filter("length = 0").join(firsts.select("high", "low", "first"), ["high", "low"]).filter(place > F.col("first"))
-    return (copies.select(*_ROW, "start", (F.col("windows") + SPAN - 1).alias("length"))
-            .union(later.select(*_ROW, "start", F.lit(SPAN).alias("length")))
-            .union(windows.filter("length > 0").select(*_ROW, "start", "length")))
+    (copies.select(*_ROW, "start", (F.col("windows") + SPAN - 1).alias("length"))
+     .union(later.select(*_ROW, "start", F.lit(SPAN).alias("length")))
+     .union(windows.filter("length > 0").select(*_ROW, "start", "length"))
+     .groupBy(*_ROW).agg(F.collect_list(F.struct("start", "length")).alias("spans")).write.parquet(f"{path}/spans"))
+    return spark.read.parquet(f"{path}/spans")
 
 
 def without_repeats(spark: SparkSession, documents: DataFrame) -> DataFrame:
@@ -202,7 +255,7 @@ def without_repeats(spark: SparkSession, documents: DataFrame) -> DataFrame:
     """
     docs = documents.select("doc_id", F.coalesce("doc_id", F.lit(2 ** 63 - 1)).alias("id"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     docs = docs.withColumn("tag", F.xxhash64("text"))
-    spans = repeated_spans(spark, docs.select("id", "tag", "text")).groupBy(*_ROW).agg(
-        F.collect_list(F.struct("start", "length")).alias("spans"))
+    with brief_shuffles(spark):
+        spans = repeated_spans(spark, docs.select("id", "tag", "text"))
     keep = F.arrow_udf(_keep, RESULT).asNondeterministic()
     return docs.join(spans, _ROW, "left").select("doc_id", keep("text", "spans").alias("r")).select("doc_id", "r.*")
