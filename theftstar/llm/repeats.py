@@ -154,6 +154,8 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 runs.append((0, 0, *held[n][1:3], held[n][3] + start, len(text)))
         pieces = [(n, start, text) for text, (n, start) in firsts.items()]
         for window, places in equal_windows([text for _, _, text in pieces], SPAN):
+            if len(places) == 1 and not shared[pieces[places[0][0]][0]]:
+                continue
             at = sorted({(*held[pieces[n][0]][1:3], held[pieces[n][0]][3] + pieces[n][1] + i) for n, i in places})
             if shared[pieces[places[0][0]][0]]:
                 digest = xxhash.xxh3_128_digest(window)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 
 def next_smaller(text: bytes) -> list[int]:
@@ -26,37 +28,40 @@ def suffix_order(texts: list[bytes]) -> Iterator[tuple[int, int]]:
     the array puts each suffix in place; nothing is renamed or sorted again.
     """
     groups: dict[bytes, int] = {}
-    waiting: list[list[list[tuple[int, bytes]]]] = []
-    for text in texts:
-        followers: list[list[tuple[int, bytes]]] = [[] for _ in range(len(text) + 1)]
-        for i, j in enumerate(next_smaller(text)):
-            word = text[i:j]
-            groups[word] = groups.get(word, 0) + 1
-            followers[j].append((i, word))
-        waiting.append(followers)
-    place, heads = 0, {}
-    for word in sorted(groups, reverse=True):
-        place += groups[word]
-        heads[word] = -place
-    heads = {word: place + head for word, head in heads.items()}
-    order: list[tuple[int, int]] = [(0, 0)] * place
+    own, places, ends = [], [], []
+    last, link = [], []  # of each suffix, the last one that has it as next smaller one, and the one before that
     for n, text in enumerate(texts):
-        for i, word in waiting[n][len(text)]:
-            order[heads[word]] = (n, i)
-            heads[word] += 1
-    for n, j in order:
-        for i, word in waiting[n][j]:
-            order[heads[word]] = (n, i)
-            heads[word] += 1
-        yield n, j
+        base = len(places)
+        last += [-1] * (len(text) + 1)
+        for i, j in enumerate(next_smaller(text)):
+            own.append(groups.setdefault(text[i:j], len(groups)))
+            link.append(last[base + j])
+            last[base + j] = base + i
+        own.append(-1)
+        link.append(-1)
+        places += [(n, i) for i in range(len(text) + 1)]
+        ends.append(len(places) - 1)
+    sizes, heads, size = Counter(own), [0] * len(groups), 0
+    for word in sorted(groups):
+        heads[groups[word]] = size
+        size += sizes[groups[word]]
+    order = [0] * size
+    for at in chain(ends, order):
+        i = last[at]
+        while i >= 0:
+            order[heads[own[i]]] = i
+            heads[own[i]] += 1
+            i = link[i]
+    return map(places.__getitem__, order)
 
 
 def equal_windows(texts: list[bytes], length: int) -> Iterator[tuple[bytes, list[tuple[int, int]]]]:
     """Each distinct string of the given length in the texts, with all places (text, start) where it stands."""
     last, places = None, []
+    final = [len(text) - length for text in texts]
     for n, i in suffix_order(texts):
-        window = texts[n][i:i + length]
-        if len(window) == length:
+        if i <= final[n]:
+            window = texts[n][i:i + length]
             if window != last:
                 if places:
                     yield last, places
