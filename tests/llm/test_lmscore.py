@@ -2,19 +2,21 @@ import math
 import re
 from collections import Counter
 
+import pytest
+
 from rows import documents
+from theftstar.llm import lmscore
 from theftstar.llm.lmscore import SMOOTHING, cross_entropy_difference
 
 TEXTS = [None, "", " \n", "a b a b c!", "The cat, the DOG.", "b b b b", "é é a", "x" * 9 + " y" * 3000, "a b", "a b"]
 
 
-def plain(texts, target, size):
+def plain(texts, target):
     tokens = lambda t: re.findall(r"[0-9a-zA-Z\x80-\U0010ffff]+|[!-/:-@\[-`{-~]+", t or "")
-    every = Counter(w.lower() for t in texts for w in tokens(t))
-    known = {w for w, _ in every.most_common(size)}
+    known = {w.lower() for t in texts for w in tokens(t)}
 
     def pairs(t):
-        own = ["<s>"] + [w.lower() if w.lower() in known else "<?>" for w in tokens(t)]
+        own = ["<s>"] + [w.lower() for w in tokens(t)]
         return list(zip(own, own[1:]))
 
     def model(texts, scale):
@@ -32,18 +34,26 @@ def plain(texts, target, size):
     return [sum(q(*x) - p(*x) for x in pairs(t)) / max(len(pairs(t)), 1) for t in texts]
 
 
-def test_scores_equal_the_plain_models(spark):
+@pytest.mark.parametrize("part_bytes", [lmscore.PART_BYTES, 1000])
+def test_scores_equal_the_plain_models(spark, monkeypatch, part_bytes):
+    monkeypatch.setattr(lmscore, "PART_BYTES", part_bytes)
     docs = documents(spark, TEXTS)
-    for size in (100, 0):
-        score = cross_entropy_difference(spark, docs, docs.filter("doc_id in (3, 8)"), size=size)
-        got = docs.select("doc_id", score("text").alias("s")).orderBy("doc_id").collect()
-        want = plain(TEXTS, [TEXTS[3], TEXTS[8]], size)
-        assert all(abs(r.s.score - w) < 1e-4 for r, w in zip(got, want, strict=True))
+    got = cross_entropy_difference(spark, docs, docs.filter("doc_id in (3, 8)")).orderBy("doc_id").collect()
+    want = plain(TEXTS, [TEXTS[3], TEXTS[8]])
+    assert all(abs(r.score - w) < 1e-4 for r, w in zip(got, want, strict=True))
+
+
+def test_rare_words_count_in_a_large_vocabulary(spark):
+    common = " ".join(f"w{i} w{i}" for i in range(3000))
+    texts = [common, "rare find", "rare find", "odd thing", "odd thing"]
+    docs = documents(spark, texts)
+    got = [r.score for r in cross_entropy_difference(spark, docs, docs.filter("doc_id = 1")).orderBy("doc_id").collect()]
+    assert got[2] < got[4]
+    assert all(abs(s - w) < 1e-4 for s, w in zip(got, plain(texts, texts[1:2]), strict=True))
 
 
 def test_empty_tables(spark):
     docs = documents(spark, TEXTS)
-    score = cross_entropy_difference(spark, docs, docs.limit(0))
-    assert {r.s.score for r in docs.select(score("text").alias("s")).collect()} == {0.0}
-    score = cross_entropy_difference(spark, docs.limit(0), docs.limit(0))
-    assert {r.s.score for r in docs.select(score("text").alias("s")).collect()} == {0.0}
+    found = cross_entropy_difference(spark, docs, docs.limit(0)).collect()
+    assert len(found) == len(TEXTS) and {r.score for r in found} == {0.0}
+    assert cross_entropy_difference(spark, docs.limit(0), docs).count() == 0

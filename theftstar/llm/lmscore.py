@@ -1,25 +1,30 @@
 """Score documents by how much more a target model likes them than a background model.
 
-Both models are bigram models over one vocabulary of the corpus's most frequent
-tokens, with the same smoothing; the background's counts are scaled to the target's
-number of tokens, so that size alone makes no difference. A document's score is the
-mean loss per token under the target model minus that under the background model.
+Both models are bigram models over every token of the corpus, with the same smoothing;
+the background's counts are scaled to the target's number of tokens, so that size alone
+makes no difference. A document's score is the mean loss per token under the target model
+minus that under the background model.
+
+The counts stay in tables that grow with the corpus. Documents are dealt into parts; each part
+sends its distinct tokens and pairs to buckets by their hashes, gets back how often they
+stand in the whole corpus and in the target, and scores its documents with these counts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from theftstar.llm.textbytes import LOWER, SpanHasher, text_runs, word_spans
+from theftstar.llm.repeats import brief_shuffles
+from theftstar.llm.textbytes import LOWER, SpanHasher, ngram_hashes, scramble, text_runs, word_spans
+from theftstar.session import work_folder
 
-#: Frequent tokens that the models tell apart; all others count as one. The
-#: models take this number squared times four bytes.
-VOCABULARY = 2000
+#: Bytes of text in a part, on average; as many buckets as parts share the counts.
+PART_BYTES = 4 << 20
 
 #: Weight of the single-token model, in observations of the token before.
 SMOOTHING = 50.0
@@ -29,8 +34,6 @@ CLASSES = np.full(256, 2, np.uint8)
 CLASSES[48:58] = CLASSES[65:91] = CLASSES[97:123] = CLASSES[128:] = 1
 CLASSES[:33] = CLASSES[127] = 0
 
-RESULT = "n_tokens long, score double"
-
 
 def hashed_tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     data = LOWER[data]
@@ -38,96 +41,136 @@ def hashed_tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     return SpanHasher(data).spans(starts, ends).view(np.int64), rows
 
 
-def bigrams(tokens: np.ndarray, rows: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """Each token as (number of the token before) * width + (its number).
+class Bigrams:
+    """The distinct tokens and pairs of some texts, and where they stand.
 
-    Known tokens have the numbers from 2 in the order of their sorted hashes, others 1, and the start of a text 0.
+    ``keys`` has a hash for each distinct token, then one for each token as the first of a pair
+    (the last of these for the start of a text), then one for each pair. Only keys of single tokens are odd.
     """
-    at = np.searchsorted(known, tokens)
-    at[at == len(known)] = 0
-    own = np.where(known[at] == tokens, at + 2, 1) if len(known) else np.ones(len(tokens), np.int64)
-    before = np.r_[0, own[:-1]] if len(own) else own
-    before[np.r_[True, rows[1:] != rows[:-1]][:len(own)]] = 0
-    return before * (len(known) + 2) + own
-
-
-def _tally(batches: Iterator[pa.RecordBatch], keys_of: Callable) -> Iterator[pa.RecordBatch]:
-    """Counts of the keys of all texts of a task, sent on whenever they grow large."""
-    held, size = [], 0
-
-    def merged() -> tuple[np.ndarray, np.ndarray]:
-        keys, counts = (np.concatenate(x) for x in zip(*held))
-        own, places = np.unique(keys, return_inverse=True)
-        return own, np.bincount(places, counts).astype(np.int64)
-
-    out = lambda keys, counts: pa.record_batch([pa.array(keys), pa.array(counts)], ["key", "n"])
-    for batch in batches:
-        for data, offsets in text_runs(batch.column(0)):
-            held.append(np.unique(keys_of(*hashed_tokens(data, offsets)), return_counts=True))
-            size += len(held[-1][0])
-            if size > 2_000_000:
-                held = [merged()]
-                size = len(held[0][0])
-                if size > 1_000_000:
-                    yield out(*held[0])
-                    held, size = [], 0
-    if held:
-        yield out(*merged())
-
-
-def _counts(docs: DataFrame, text_col: str, keys_of: Callable) -> DataFrame:
-    tallied = docs.select(text_col).mapInArrow(lambda batches: _tally(batches, keys_of), "key long, n long")
-    return tallied.groupBy("key").agg(F.sum("n").alias("n"))
-
-
-def vocabulary(docs: DataFrame, text_col: str = "text", size: int = VOCABULARY) -> np.ndarray:
-    """Sorted hashes of the most frequent tokens of all documents."""
-    top = _counts(docs, text_col, lambda tokens, rows: tokens).orderBy(F.desc("n"), "key").limit(size)
-    return np.sort(np.array([r.key for r in top.select("key").collect()], np.int64))
-
-
-def bigram_counts(docs: DataFrame, known: np.ndarray, text_col: str = "text") -> np.ndarray:
-    """Counts of all pairs of numbered tokens, as a square table of fixed size."""
-    width = len(known) + 2
-    counts = np.zeros(width * width)
-    pairs = _counts(docs, text_col, lambda tokens, rows: bigrams(tokens, rows, known)).toArrow()
-    counts[pairs["key"].to_numpy()] = pairs["n"].to_numpy()
-    return counts.reshape(width, width)
-
-
-def log_probabilities(counts: np.ndarray) -> np.ndarray:
-    """Log of p(token | token before), smoothed towards p(token)."""
-    single = (counts.sum(axis=0) + 1) / (counts.sum() + len(counts))
-    return np.log((counts + SMOOTHING * single) / (counts.sum(axis=1, keepdims=True) + SMOOTHING))
-
-
-def loss_differences(target: np.ndarray, background: np.ndarray) -> np.ndarray:
-    """Loss under the target model minus loss under the background model, for each pair of tokens."""
-    scale = target.sum() / max(background.sum(), 1)
-    return (log_probabilities(background * scale) - log_probabilities(target)).astype(np.float32)
-
-
-def _score(texts: pa.Array, known: np.ndarray, differences: np.ndarray) -> pa.Array:
-    counts, scores = [np.zeros(0, np.int64)], [np.zeros(0)]
-    for data, offsets in text_runs(texts):
-        tokens, rows = hashed_tokens(data, offsets)
-        n = np.bincount(rows, minlength=len(offsets) - 1)
-        total = np.bincount(rows, differences.ravel()[bigrams(tokens, rows, known)], minlength=len(n))
-        counts.append(n)
-        scores.append(total / np.maximum(n, 1))
-    return pa.StructArray.from_arrays([pa.array(np.concatenate(counts)), pa.array(np.concatenate(scores))],
-                                      ["n_tokens", "score"])
-
-
-def cross_entropy_difference(spark: SparkSession, docs: DataFrame, target: DataFrame, text_col: str = "text",
-                             size: int = VOCABULARY):
-    """Fit both models, and return a function of a text column that gives RESULT structs.
-
-    ``docs`` is the background and gives the vocabulary; ``target`` holds texts of the
+
+    def __init__(self, texts: pa.Array):
+        tokens, rows, done = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], 0
+        for data, offsets in text_runs(texts):
+            found, places = hashed_tokens(data, offsets)
+            tokens.append(found)
+            rows.append(places + done)
+            done += len(offsets) - 1
+        self.rows = np.concatenate(rows)
+        distinct, self.own = np.unique(np.concatenate(tokens).view(np.uint64), return_inverse=True)
+        self.size = len(distinct)
+        self.before = np.r_[self.size, self.own[:-1]][:len(self.own)]
+        self.before[np.r_[True, self.rows[1:] != self.rows[:-1]][:len(self.own)]] = self.size
+        pairs, self.pair = np.unique(self.before * (self.size + 1) + self.own, return_inverse=True)
+        self.first, self.second = np.divmod(pairs, self.size + 1)
+        firsts = scramble(np.r_[distinct, np.uint64(1)])  # zero would give the pairs at a start the keys of firsts
+        both = ngram_hashes(np.stack([firsts[self.first], distinct[self.second]], axis=1).ravel(), 2)[::2]
+        one = np.uint64(1)
+        self.keys = np.concatenate([distinct | one, firsts & ~one, both & ~one])
+        self.order = np.argsort(self.keys)
+
+    def counts(self, chosen: np.ndarray) -> np.ndarray:
+        """How often each key occurs in the chosen rows."""
+        at = chosen[self.rows]
+        return np.concatenate([np.bincount(self.own[at], minlength=self.size), np.bincount(self.before[at], minlength=self.size + 1),
+                               np.bincount(self.pair[at], minlength=len(self.first))])
+
+    def scores(self, every: np.ndarray, target: np.ndarray, totals: tuple[int, int, int], rows: int) -> tuple[np.ndarray, np.ndarray]:
+        """Number of tokens and score of each text, from the counts of the keys in all documents and in the target."""
+        n_every, n_target, n_distinct = totals
+
+        def log_probabilities(counts: np.ndarray) -> np.ndarray:
+            single, before, both = np.split(counts, [self.size, 2 * self.size + 1])
+            likely = (single + 1) / (n_target + n_distinct + 2)
+            return np.log((both + SMOOTHING * likely[self.second]) / (before[self.first] + SMOOTHING))
+
+        differences = log_probabilities(every * (n_target / max(n_every, 1))) - log_probabilities(target)
+        n = np.bincount(self.rows, minlength=rows)
+        return n, np.bincount(self.rows, differences[self.pair], minlength=rows) / np.maximum(n, 1)
+
+
+def _pack(numbers: np.ndarray) -> bytes:
+    """64-bit numbers with their first bytes together, then their second bytes and so on, which compresses well."""
+    return numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpack(parts: pa.ChunkedArray, kind: type) -> np.ndarray:
+    numbers = [np.frombuffer(p, np.uint8).reshape(8, -1).T.copy().view(kind).ravel() for p in parts.to_pylist()]
+    return np.concatenate([np.zeros(0, kind), *numbers])
+
+
+def _compressed(texts: pa.Array) -> pa.Array:
+    tool = zstandard.ZstdCompressor()
+    return pa.array([tool.compress(t) if t else None for t in texts.cast(pa.large_binary()).to_pylist()], pa.binary())
+
+
+def _texts(packed: pa.ChunkedArray) -> pa.Array:
+    tool = zstandard.ZstdDecompressor()
+    return pa.array([tool.decompress(t) if t else None for t in packed.to_pylist()], pa.large_binary())
+
+
+_COUNTS = "part long, bucket long, keys binary, every binary, target binary"
+_TOTALS = "part long, bucket long, every binary, target binary, n_every long, n_target long, n_distinct long"
+
+
+def _count(docs: pa.Table, wanted: pa.Table, buckets: int) -> pa.Table:
+    """The keys of a part and their counts, one row for each bucket."""
+    found = Bigrams(_texts(docs["packed"]))
+    chosen = pc.and_(pc.is_valid(docs["doc_id"]), pc.is_in(docs["doc_id"], wanted["doc_id"])).to_numpy()
+    keys = found.keys[found.order]
+    every, target = (found.counts(x)[found.order] for x in (np.ones(len(chosen), bool), chosen))
+    bucket = ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+    cuts = np.searchsorted(bucket, np.arange(buckets + 1))
+    spans = [(b, slice(*cuts[b:b + 2])) for b in range(buckets) if len(docs) and cuts[b] < cuts[b + 1]]
+    return pa.table({"part": pa.array(docs["part"].to_pylist()[:1] * len(spans), pa.int64()), "bucket": pa.array([b for b, _ in spans], pa.int64())}
+                    | {name: pa.array([_pack(x[s]) for _, s in spans], pa.binary())
+                       for name, x in (("keys", keys), ("every", every), ("target", target))})
+
+
+def _total(counts: pa.Table) -> pa.Table:
+    """Each part's keys of one bucket, in their order, with the counts of all parts together."""
+    keys, places = np.unique(_unpack(counts["keys"], np.uint64), return_inverse=True)
+    cuts = np.cumsum([len(k) // 8 for k in counts["keys"].to_pylist()])[:-1]
+    single = keys % np.uint64(2) == 1
+    columns, sums = {}, {"n_distinct": single.sum()}
+    for name in ("every", "target"):
+        total = np.bincount(places, _unpack(counts[name], np.int64)).astype(np.int64)
+        columns[name] = pa.array([_pack(x) for x in np.split(total[places], cuts)], pa.binary())
+        sums[f"n_{name}"] = total[single].sum()
+    once = lambda n: pa.array([int(n)] + [0] * (len(counts) - 1), pa.int64())
+    return pa.table({"part": counts["part"], "bucket": counts["bucket"]} | columns
+                    | {name: once(sums[name]) for name in ("n_every", "n_target", "n_distinct")})
+
+
+def _score(docs: pa.Table, counts: pa.Table, totals: tuple[int, int, int]) -> pa.Table:
+    n, scores = np.zeros(0, np.int64), np.zeros(0)
+    if len(docs):
+        found, counts = Bigrams(_texts(docs["packed"])), counts.sort_by("bucket")
+        every, target = np.zeros((2, len(found.keys)), np.int64)
+        every[found.order], target[found.order] = _unpack(counts["every"], np.int64), _unpack(counts["target"], np.int64)
+        n, scores = found.scores(every, target, totals, len(docs))
+    return pa.table({"doc_id": docs["doc_id"], "n_tokens": pa.array(n, pa.int64()), "score": pa.array(scores, pa.float64())})
+
+
+def cross_entropy_difference(spark: SparkSession, docs: DataFrame, target: DataFrame) -> DataFrame:
+    """Number of tokens and score of each document (doc_id, text): doc_id, n_tokens and score.
+
+    All documents are the background; those whose doc_id stands in ``target`` are of the
     wanted kind. Scores below zero mean closer to the target. A text without tokens (null, empty,
     white space) scores zero, and so does every text if the target is empty.
     """
-    known = vocabulary(docs, text_col, size)
-    background, wanted = bigram_counts(docs, known, text_col), bigram_counts(target, known, text_col)
-    model = spark.sparkContext.broadcast((known, loss_differences(wanted, background)))
-    return F.arrow_udf(lambda texts: _score(texts, *model.value), RESULT).asNondeterministic()
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = size // PART_BYTES + 1
+    pack = F.arrow_udf(_compressed, "binary")
+    part = lambda key: F.pmod(key, F.lit(parts)).alias("part")
+    own = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("doc_id"))
+    packed = docs.select("doc_id", part(own), pack("text").alias("packed"))
+    wanted = target.select(F.col("doc_id").cast(docs.schema["doc_id"].dataType)).select("doc_id", part(F.xxhash64("doc_id")))
+    path = work_folder(spark, "bigrams")
+    with brief_shuffles(spark):
+        counts = (packed.groupBy("part").cogroup(wanted.groupBy("part"))
+                  .applyInArrow(lambda part, ids: _count(part, ids, parts), _COUNTS))
+        counts.groupBy("bucket").applyInArrow(_total, _TOTALS).write.parquet(path)
+    found = spark.read.schema(_TOTALS).parquet(path)
+    totals = tuple(x or 0 for x in found.agg(F.sum("n_every"), F.sum("n_target"), F.sum("n_distinct")).first())
+    return (packed.groupBy("part").cogroup(found.select("part", "bucket", "every", "target").groupBy("part"))
+            .applyInArrow(lambda part, own: _score(part, own, totals), docs.select("doc_id").schema.add("n_tokens", "long").add("score", "double")))

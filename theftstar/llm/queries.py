@@ -74,9 +74,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How much closer each document is to good ones than to the whole corpus, in loss per token."""
     docs = read(spark, folder, "documents").select("doc_id", "text")
-    good = read(spark, folder, "labels").filter("quality = 1 and toxic = 0").select("doc_id").hint("merge")
-    score = lmscore.cross_entropy_difference(spark, docs, docs.join(good, "doc_id", "left_semi"))
-    return docs.select("doc_id", score("text").alias("s")).select("doc_id", "s.n_tokens", "s.score")
+    good = read(spark, folder, "labels").filter("quality = 1 and toxic = 0").select("doc_id")
+    return lmscore.cross_entropy_difference(spark, docs, good)
 
 
 def domains_of_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
