@@ -56,3 +56,15 @@ def test_unreachable_target_keeps_rates_from_falling_below_zero(spark, corpus):
     docs, labels = corpus
     rates = mixing.fit(spark, docs, labels, {"sea": 1.0}).apply(docs).agg(F.min("mixture.rate")).first()[0]
     assert rates == 0
+
+
+def test_domains_with_many_rare_endings_are_found(spark):
+    pick = random.Random(3)
+    ends = {name: [f"{a}{b}{mark}" for a in "abcdefgh" for b in "klmnopqr"] for name, mark in (("calm", "."), ("loud", "!"))}
+    rows = [(i, " ".join("x" + pick.choice(ends[name]) for _ in range(12)), name) for i in range(600) for name in [("calm", "loud")[i % 5 == 0]]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, domain string")
+    model = mixing.Mixture(mixing.learn_domains(docs, docs.filter("doc_id < 300")))
+    held_out = model.memberships(docs.filter("doc_id >= 300"), "m").collect()
+    for d, name in enumerate(model.classifier.domains):
+        own = [r for r in held_out if r.domain == name]
+        assert sum(r.m.p[d] > 0.5 for r in own) > 0.95 * len(own)

@@ -1,7 +1,7 @@
 """Find sampling rates for documents so that domains reach target shares of the tokens.
 
-A document need not belong to one domain. A naive Bayes classifier over word endings,
-learned from labelled documents, gives each document a posterior over the domains. The
+A document need not belong to one domain. A naive Bayes classifier over word endings and
+repeated words, learned from labelled documents, gives each document a posterior over the domains. The
 rates r then solve a least-squares problem under r >= 0: the expected tokens of each
 domain, sum of r * tokens * posterior, should equal the target. Each step of projected
 gradient descent needs only one total per domain from all documents. A document's rate is a
@@ -12,6 +12,7 @@ Everything here is built from DataFrame functions.
 
 from __future__ import annotations
 
+import json
 import math
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -22,8 +23,8 @@ from theftstar.session import work_folder
 #: At most this many labelled documents, chosen by a hash of their id, teach the classifier.
 TRAINING_ROWS = 8000
 
-#: Word endings that the classifier counts for each domain.
-ENDINGS = 6
+#: Word endings are told apart by their hashes, as numbers below this.
+SLOTS = 4096
 
 #: Words repeat what other words say; a document weighs as much as this many independent ones.
 EVIDENCE = 20
@@ -43,21 +44,33 @@ def token_count(text: Column) -> Column:
     return F.when(F.octet_length(text) > 0, occurrences(text, " ") + occurrences(text, "\n") + 1).otherwise(0.0)
 
 
+def words_of(text: Column) -> Column:
+    return F.array_remove(F.split(F.replace(text, F.lit("\n"), F.lit(" ")), " "), "")
+
+
+def word_slots(words: str) -> Column:
+    """The number of each word's ending, its last three characters; SLOTS for a word that repeats the one before.
+
+    ``words`` names a column, so that the words are split only once.
+    """
+    return F.transform(words, lambda word, i: F.when(word == F.get(F.col(words), i - 1), SLOTS).otherwise(
+        F.pmod(F.hash(F.right(word, F.lit(3))), F.lit(SLOTS))))
+
+
 class DomainClassifier:
-    """Log priors of the domains, and log frequencies of each counted ending and of all other words."""
+    """Log priors of the domains, and log frequencies of all word numbers in each."""
 
-    def __init__(self, domains: list[str], endings: list[str], priors: list[float], logs: list[list[float]]):
-        self.domains, self.endings, self.priors, self.logs = domains, endings, priors, logs
+    def __init__(self, domains: list[str], priors: list[float], logs: list[list[float]]):
+        self.domains, self.priors, self.logs = domains, priors, logs
 
-    def posteriors(self, counts: Column, tokens: Column) -> list[Column]:
-        """A column for each domain from an array of ending counts."""
+    def posteriors(self, slots: Column, tokens: Column) -> list[Column]:
+        """The log of each domain's posterior, up to a constant, from an array of word numbers."""
         weight = F.least(F.lit(1.0), EVIDENCE / F.greatest(tokens, F.lit(1.0)))
         odds = []
         for prior, logs in zip(self.priors, self.logs):
-            known = sum((counts[i] * (log - logs[-1]) for i, log in enumerate(logs[:-1])), F.lit(0.0))
-            odds.append(prior + weight * (known + tokens * logs[-1]))
-        top = F.greatest(*odds) if len(odds) > 1 else odds[0]
-        return [F.exp(o - top) for o in odds]
+            table = F.from_json(F.lit(json.dumps(logs)), "array<double>")
+            odds.append(prior + weight * F.aggregate(slots, F.lit(0.0), lambda a, slot: a + F.get(table, slot)))
+        return odds
 
 
 def learn_domains(docs: DataFrame, labelled: DataFrame, rows: int = TRAINING_ROWS) -> DomainClassifier:
@@ -65,24 +78,16 @@ def learn_domains(docs: DataFrame, labelled: DataFrame, rows: int = TRAINING_ROW
     chosen = (labelled.filter("doc_id is not null and domain is not null").groupBy("doc_id").agg(F.min("domain").alias("domain"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
     sample = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
-    words = sample.select("domain", F.explode(F.split("text", r"\s+")).alias("word")).filter("word <> ''")
-    counts = words.groupBy("domain", F.concat(F.right("word", F.lit(3)), F.lit(" ")).alias("ending")).agg(F.count("*").alias("n"))
-    within, across = Window.partitionBy("domain"), Window.partitionBy("ending")
-    share = counts.withColumn("share", F.col("n") / F.sum("n").over(within))
-    gain = share.withColumn("gain", F.col("share") * F.log(F.col("share") / F.sum("share").over(across)) + F.col("share") * 2)
-    best = gain.withColumn("place", F.row_number().over(within.orderBy(F.desc("gain"), "ending"))).filter(F.col("place") <= ENDINGS)
-    endings = sorted({r.ending for r in best.select("ending").collect()})
-    text = F.col("text")
-    totals = sample.groupBy("domain").agg(F.count("*").alias("docs"), F.sum(token_count(text)).alias("tokens"),
-                                          *(F.sum(occurrences(text, e)).alias(f"e{i}") for i, e in enumerate(endings)))
-    priors, logs, domains = [], [], []
-    for row in totals.orderBy("domain").collect():
-        found = [row[f"e{i}"] + 0.5 for i in range(len(endings))]
-        found.append(max(row.tokens - sum(found), 0) + 0.5)
-        domains.append(row.domain)
-        priors.append(math.log(row.docs))
-        logs.append([math.log(x / sum(found)) for x in found])
-    return DomainClassifier(domains, endings, priors, logs)
+    docs_of = {r.domain: r["count"] for r in sample.groupBy("domain").count().collect()}
+    counts = sample.select("domain", words_of(F.col("text")).alias("_words")).select(
+        "domain", F.explode(word_slots("_words")).alias("slot")).groupBy("domain", "slot").count().collect()
+    domains = sorted(docs_of)
+    found = {d: [0.5] * (SLOTS + 1) for d in domains}
+    for row in counts:
+        found[row.domain][row.slot] += row["count"]
+    totals = {d: sum(found[d]) for d in domains}
+    logs = [[math.log(x / totals[d]) for x in found[d]] for d in domains]
+    return DomainClassifier(domains, [math.log(docs_of[d]) for d in domains], logs)
 
 
 class Mixture:
@@ -95,9 +100,10 @@ class Mixture:
         """The rows of docs with a struct added: tokens, and p, the posterior in the classifier's order."""
         kept = F.struct(*(c for c in docs.columns if c != into)).alias("_row")
         text = F.coalesce("text", F.lit(""))
-        endings = [occurrences(text, e) for e in self.classifier.endings]
-        counted = docs.select(kept, token_count(text).alias("_tokens"), F.array(*endings, F.lit(0.0)).alias("_counts"))
-        odds = counted.select("_row", "_tokens", F.array(*self.classifier.posteriors(F.col("_counts"), F.col("_tokens"))).alias("_odds"))
+        counted = docs.select(kept, token_count(text).alias("_tokens"), words_of(text).alias("_words"))
+        counted = counted.select("_row", "_tokens", word_slots("_words").alias("_slots"))
+        logs = counted.select("_row", "_tokens", F.array(*self.classifier.posteriors(F.col("_slots"), F.col("_tokens"))).alias("_logs"))
+        odds = logs.select("_row", "_tokens", F.transform("_logs", lambda x: F.exp(x - F.array_max("_logs"))).alias("_odds"))
         total = F.aggregate("_odds", F.lit(0.0), lambda a, x: a + x)
         return odds.select("_row.*", F.struct(F.col("_tokens").alias("tokens"), F.transform(
             "_odds", lambda x: x / total).alias("p")).alias(into))
@@ -127,7 +133,7 @@ def fit(spark: SparkSession, docs: DataFrame, labelled: DataFrame, targets: dict
     domains = mixture.classifier.domains
     wanted = [targets.get(d, 0.0) for d in domains]
     if not domains or not sum(wanted):
-        mixture.classifier = mixture.classifier if domains else DomainClassifier(["all"], [], [0.0], [[0.0]])
+        mixture.classifier = mixture.classifier if domains else DomainClassifier(["all"], [0.0], [[0.0] * (SLOTS + 1)])
         return mixture
     path = work_folder(spark, "mixture")
     mixture.memberships(docs.select("text"), "m").select("m.*").write.parquet(path)
