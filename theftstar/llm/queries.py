@@ -6,10 +6,12 @@ vector or search result, with digests in place of long lists.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from theftstar.llm import decontaminate, lmscore, mixing, repeats, secrets, topk, toxicity, warc
+from theftstar.llm import decontaminate, divergence, filteraudit, lmscore, mixing, packing, repeats, secrets, topk, toxicity, warc
 from theftstar.llm.neardup import fingerprint_groups
 from theftstar.llm.simhash import fingerprint
 from theftstar.session import work_folder
@@ -99,3 +101,28 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
 def exact_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Size and digest of each document without the 100-byte strings that stand earlier in the corpus."""
     return repeats.without_repeats(spark, read(spark, folder, "documents"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How much the sources of each language differ in their words, and which words set each apart."""
+    return divergence.source_divergence(spark, read(spark, folder, "documents"))
+
+
+#: The id that ends each document.
+END_ID = 2
+
+
+def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Where each piece of each document stands in sequences of 4096 tokens, with a checksum of its ids.
+
+    ``tokenizers`` is the folder of the tokenizer's file, by default the one that TOKENIZER_DIR names.
+    """
+    path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = packing.pack_documents(spark, read(spark, folder, "documents"), path, END_ID)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five quality filters removes from each source, in every order of applying them."""
+    return filteraudit.filter_interactions(spark, read(spark, folder, "documents"), read(spark, folder, "labels"),
+                                           filteraudit.text_failures("text"))
