@@ -31,7 +31,8 @@ def test_ids_equal_those_of_whole_texts(monkeypatch, name):
 
 def packed(spark, texts, size):
     docs = documents(spark, texts).withColumnRenamed("n_chars", "length").repartition(3)
-    return packing.pack_documents(spark, docs, tokenizer_file("word_bpe_49k.json"), 2, size)
+    pieces = packing.tokenized_pieces(spark, docs, tokenizer_file("word_bpe_49k.json"), 2, size)
+    return packing.pack_pieces(spark, pieces, size)
 
 
 @pytest.mark.parametrize("size", [16, 4096])

@@ -76,31 +76,38 @@ def _pieces(batches: Iterator[pa.RecordBatch], path: str, end_id: int, size: int
         yield from table.to_batches()
 
 
-def pack_documents(spark: SparkSession, docs: DataFrame, tokenizer: str, end_id: int, size: int = 4096) -> DataFrame:
-    """One row per piece of each document (doc_id, text): where it starts in the document and in its sequence.
+def tokenized_pieces(spark: SparkSession, docs: DataFrame, tokenizer: str, end_id: int, size: int = 4096) -> DataFrame:
+    """Cut each document (doc_id, text) into pieces of at most ``size`` tokens; one row per piece.
 
     ``tokenizer`` is a tokenizer's file; each document's ids are followed by ``end_id``. ``ids`` holds a piece's
     ids as little-endian 32-bit numbers. Null and empty texts make a piece of one token. Each row
-    of ``docs`` is packed on its own, also those with equal or null ids; other columns are ignored.
+    of ``docs`` stands for itself, also with an equal or null doc_id; other columns are ignored.
     """
     path = work_folder(spark, "pieces")
     schema = StructType(docs.select("doc_id").schema.fields + StructType.fromDDL(_PIECES).fields)
     (docs.select("doc_id", F.col("text").cast("string").alias("text"))
      .mapInArrow(lambda batches: _pieces(batches, tokenizer, end_id, size), schema)
      .write.option("compression", "zstd").parquet(path))
-    pieces = spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(path)
 
+
+def pack_pieces(spark: SparkSession, pieces: DataFrame, size: int = 4096) -> DataFrame:
+    """Give each piece its ``sequence_id`` and its ``offset`` there.
+
+    Needs the columns part, place and length of tokenized_pieces. All others are kept and
+    shuffled along, so leave out the ids where they are not wanted.
+    """
     counts = pieces.groupBy("part", "length").agg(F.count("*").alias("n"))
     earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     firsts = counts.select("part", "length", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("earlier"))
     histogram = {r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     placed = spark.createDataFrame(list(pack_lengths(histogram, size)),
-                                   "length long, first_rank long, n long, sequence long, offset long")
+                                   "length long, first_rank long, n long, sequence long, used long")
     ranked = pieces.join(firsts, ["part", "length"]).withColumn("rank", F.col("earlier") + F.col("place"))
     inside = (ranked["length"] == placed["length"]) & (F.col("rank") >= F.col("first_rank")) & (F.col("rank") < F.col("first_rank") + F.col("n"))
     return ranked.join(placed, inside).select(
-        "doc_id", "start", ranked["length"], "ids", "doc_tokens",
-        (F.col("sequence") + F.col("rank") - F.col("first_rank")).alias("sequence_id"), "offset")
+        *(ranked[c] for c in pieces.columns if c not in ("part", "place")),
+        (F.col("sequence") + F.col("rank") - F.col("first_rank")).alias("sequence_id"), F.col("used").alias("offset"))
 
 
 def sequences(pieces: DataFrame, pad_id: int, size: int = 4096) -> DataFrame:

@@ -118,8 +118,9 @@ def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None =
     ``tokenizers`` is the folder of the tokenizer's file, by default the one that TOKENIZER_DIR names.
     """
     path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = packing.pack_documents(spark, read(spark, folder, "documents"), path, END_ID)
-    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+    pieces = packing.tokenized_pieces(spark, read(spark, folder, "documents"), path, END_ID)
+    return packing.pack_pieces(spark, pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
 def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
