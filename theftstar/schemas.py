@@ -42,6 +42,10 @@ LOAD_LEDGER = _struct(
     ("id", LongType()), ("loaded_until", LongType()), ("loaded_from", LongType()),
     ("success", BooleanType()))
 
+FEED_RESPONSES = _struct(
+    ("response_id", LongType()), ("request_url", StringType()),
+    ("fetched_at", TimestampType()), ("body", StringType()))
+
 INPUT_SCHEMAS = {
     "incident_feed": INCIDENT_FEED,
     "bike_details": BIKE_DETAILS,
@@ -64,6 +68,9 @@ INCIDENT_RECORD = _struct(*[(key, VariantType()) for key in RECORD_KEYS])
 DETAIL_KEYS = ["manufacturer_name", "frame_model", "year", "frame_colors"]
 DETAIL_BODY = _struct(("bikes", VariantType()))
 
+# A response of the incident service.
+RESPONSE_BODY = _struct(("incidents", ArrayType(VariantType())))
+
 # ------------------------------------------------------------ parsed records
 
 PARSED_FEED = _struct(
@@ -78,8 +85,12 @@ PARSED_FEED = _struct(
 # month of its event (null when it has no event time).
 PARSED_FEED_TABLE = StructType(PARSED_FEED.fields + [StructField("event_month", StringType(), True)])
 
-# source.feed_cursor: the landed files parsed into source.parsed_feed.
-FEED_CURSOR = StructType([StructField("landed_file", StringType(), True)])
+# source.feed_cursor: the landed files parsed into source.parsed_feed, and how many rows each had.
+FEED_CURSOR = _struct(("landed_file", StringType()), ("n_rows", LongType()))
+
+# source.responses: every response landed, with what makes it unusable (null: nothing).
+RESPONSE_LOG = _struct(("response_id", LongType()), ("request_url", StringType()),
+                       ("fetched_at", TimestampType()), ("fault", StringType()))
 
 REPORT_COLUMNS = [
     "landed_file", "position", "title", "manufacturer_name", "manufacturer_company_url",
@@ -109,6 +120,15 @@ QUARANTINE = _struct(
     ("landed_file", StringType()), ("position", IntegerType()), ("id", LongType()),
     ("reason", StringType()), ("occurred_at", LongType()), ("event_month", StringType()))
 
+# source.recovered: quarantined rows that a later judgement accepted.
+RECOVERED = _struct(("landed_file", StringType()), ("position", IntegerType()))
+
+# source.skipped_runs: scheduler runs that could not be loaded.
+SKIPPED_RUNS = _struct(("run_id", LongType()), ("run_time", StringType()))
+
+# source.replacements: stored partitions being replaced, from where, and whether that is done.
+REPLACEMENTS = _struct(("table_name", StringType()), ("path", StringType()), ("done", BooleanType()))
+
 TRANSACTIONS = _struct(
     ("id", LongType()), ("loaded_until", LongType()), ("loaded_from", LongType()),
     ("success", BooleanType()))
@@ -140,5 +160,3 @@ FACT_BIKE = _struct(
 
 # Issued id ranges: the next free id of each table, appended by every load.
 SEQUENCES = _struct(("table_name", StringType()), ("next_id", LongType()))
-
-FACT_OUTPUT_COLUMNS = ["title", "occurred_at", "manufacturer_name", "postal", "date_key", "model"]

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from theftstar.schemas import DETAIL_BODY, DETAIL_KEYS
-from theftstar.sources.feed import INTEGER_TYPES, is_json_object, json_string, variant_type
+from theftstar.sources.feed import INTEGER_TYPES, json_object, json_string, variant_type
 
 
 def latest_fetch(details: DataFrame) -> DataFrame:
@@ -26,11 +26,10 @@ def parse_detail_body(frame: DataFrame) -> DataFrame:
     others = [c for c in frame.columns if c != "body"]
     step = frame.select(
         *others, "body",
-        is_json_object(F.col("body")).alias("_object"),
-        F.from_json(F.col("body"), DETAIL_BODY)["bikes"].alias("_bikes"),
+        json_object("body", DETAIL_BODY)["bikes"].alias("_bikes"),
     )
     bikes = F.col("_bikes")
-    ok = F.col("_object") & F.coalesce(variant_type(bikes).startswith("OBJECT"), F.lit(False))
+    ok = F.coalesce(variant_type(bikes).startswith("OBJECT"), F.lit(False))
     values = {key: F.variant_get(bikes, f"$.{key}", "variant") for key in DETAIL_KEYS}
 
     year_v = values["year"]
@@ -62,3 +61,22 @@ def resolve_bike_details(details: DataFrame, keep_body: bool = False) -> DataFra
     """
     parsed = parse_detail_body(latest_fetch(details))
     return parsed if keep_body else parsed.drop("body")
+
+
+def details_known_at(details: DataFrame, wanted: DataFrame) -> DataFrame:
+    """What was known of each bike at given times: one parsed detail per (api_url, known_at) of ``wanted``.
+
+    Times are epoch seconds at which reports are judged, so few; a fetch counts from the first wanted time of
+    its URL that is not before it. Fetches are first reduced to one per URL and such time, which
+    keeps a URL fetched very often small before its times are put in order. Times without any
+    earlier fetch give no row.
+    """
+    times = wanted.where(F.col("api_url").isNotNull()).groupBy("api_url").agg(F.array_sort(F.collect_set("known_at")).alias("times"))
+    later = F.filter("times", lambda t: t * 1_000_000 >= F.unix_micros("fetched_at"))
+    first_known = (details.join(times, "api_url").withColumn("known_at", F.get(later, 0)).where(F.col("known_at").isNotNull())
+                   .groupBy("api_url", "known_at").agg(F.max("fetched_at").alias("fetched_at"), F.max_by("body", "fetched_at").alias("body")))
+    every = times.select("api_url", F.explode("times").alias("known_at")).join(first_known, ["api_url", "known_at"], "left")
+    so_far = Window.partitionBy("api_url").orderBy("known_at")
+    latest = F.max(F.when(F.col("fetched_at").isNotNull(), F.struct("fetched_at", "body"))).over(so_far)
+    known = every.select("api_url", "known_at", latest.alias("latest")).where(F.col("latest").isNotNull())
+    return parse_detail_body(known.select("api_url", "known_at", "latest.fetched_at", "latest.body")).drop("body")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructType
 
 from theftstar.schemas import INCIDENT_RECORD, RECORD_KEYS
 
@@ -26,9 +27,19 @@ def json_string(v) -> Column:
     return F.when(variant_type(v) == "STRING", F.try_variant_get(v, "$", "string"))
 
 
-def is_json_object(text) -> Column:
-    """True when the text is a JSON object (json_object_keys is null otherwise)."""
-    return F.json_object_keys(text).isNotNull()
+def json_object(text, fields: StructType) -> Column:
+    """The fields of a text that is one JSON object and nothing else but white space; null for any other text.
+
+    JSON readers stop at the end of the first value. The text is therefore read as the one element of
+    an array that is followed by the text's own hash, which is only found if nothing else stands before it.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    own = F.xxhash64(text)
+    framed = F.concat(F.lit('{"value":['), text, F.lit('],"end":'), own.cast("string"), F.lit("}"))
+    schema = StructType().add("value", ArrayType(fields)).add("end", LongType())
+    read = F.from_json(framed, schema, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    # A list of one, so that the text is read once however often the result is used.
+    return F.get(F.transform(F.array(read), lambda r: F.when((r["end"] == own) & (F.size(r["value"]) == 1), r["value"][0])), 0)
 
 
 def parse_incident_feed(feed: DataFrame) -> DataFrame:
@@ -41,11 +52,8 @@ def parse_incident_feed(feed: DataFrame) -> DataFrame:
     a fixed order; ``source.api_url`` is listed only when ``source`` is an
     object without it. Unparsed records have null fields and no key list.
     """
-    step = feed.select(
-        "landed_file", "position",
-        is_json_object(F.col("record")).alias("parsed"),
-        F.from_json(F.col("record"), INCIDENT_RECORD).alias("j"),
-    )
+    step = feed.select("landed_file", "position", json_object("record", INCIDENT_RECORD).alias("j"))
+    step = step.withColumn("parsed", F.col("j").isNotNull())
     j = F.col("j")
     source = j["source"]
     source_is_object = F.coalesce(variant_type(source).startswith("OBJECT"), F.lit(False))
