@@ -8,7 +8,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ["incident_feed", "bike_details", "manufacturer_catalog", "postal_codes",
-          "load_runs", "load_ledger"]
+          "load_runs", "load_ledger", "feed_responses"]
 
 
 def duckdb_frame(folder: str, sql: str) -> pd.DataFrame:

@@ -4,9 +4,9 @@ import pytest
 
 from compare import assert_same_rows, duckdb_frame
 from theftstar import sqlcheck
-from theftstar.plans import feed_reports, star_reports, warehouse_jobs
+from theftstar.plans import feed_reports, star_reports, upkeep, warehouse_jobs
 
-MODULES = (feed_reports, star_reports, warehouse_jobs)
+MODULES = (feed_reports, star_reports, upkeep, warehouse_jobs)
 NAMES = [n for n in sqlcheck.STATEMENTS if n not in sqlcheck.BUILDING_BLOCKS
          and any(hasattr(m, n) for m in MODULES)]
 

@@ -12,7 +12,6 @@ import argparse
 from theftstar.plans import jobs
 from theftstar.session import build_session
 from theftstar.sources.inputs import Inputs
-from theftstar.sources.runs import parse_run_times
 from theftstar.sources.warehouse import Warehouse
 
 
@@ -37,7 +36,7 @@ def main() -> None:
         window = jobs.window_of_run(spark, args.run_time, args.days_back, args.time_delta)
         published = jobs.run_scheduled_load(spark, inputs, wh, window)
     else:
-        published = jobs.replay_runs(spark, inputs, wh, parse_run_times(inputs.load_runs))
+        published = jobs.replay_runs(spark, inputs, wh)
     print(f"published {published.count()} facts into {args.warehouse}")
     wh.release()
 

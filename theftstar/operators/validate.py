@@ -25,6 +25,7 @@ from theftstar.functions.text import join_colors, normalise_name, parse_address
 from theftstar.functions.times import event_month
 from theftstar.operators.joins import lookup_join
 from theftstar.sources.catalog import FIELD_WIDTHS
+from theftstar.sources.details import details_known_at
 
 REASONS = ["malformed", "missing_required", "unknown_manufacturer", "missing_postal",
            "too_long", "duplicate"]
@@ -49,18 +50,15 @@ def is_candidate(kind: str = "theft") -> Column:
             | is_kind(F.col("type"), kind))
 
 
-def _left_join_on_present_key(left: DataFrame, right: DataFrame, left_key: str,
-                              right_key: str) -> DataFrame:
-    """Left join where rows with a null key skip the shuffle.
+def _with_details(candidates: DataFrame, details: DataFrame) -> DataFrame:
+    """Left join on the detail URL.
 
-    Null keys never match, and sending them all to one task would make one
-    hot partition; they are passed through with null right-hand columns.
+    Rows without a URL get keys of their own that no URL equals, so that they
+    spread over all tasks instead of meeting in one.
     """
-    matched = left.where(F.col(left_key).isNotNull()).join(
-        right, F.col(left_key) == F.col(right_key), "left")
-    padding = [F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields]
-    unmatched = left.where(F.col(left_key).isNull()).select(*left.columns, *padding)
-    return matched.unionByName(unmatched)
+    nowhere = F.concat(F.lit("\0"), F.col("landed_file"), F.lit(":"), F.col("position"))
+    return (candidates.withColumn("_url", F.coalesce("api_url", nowhere))
+            .join(details, F.col("_url") == F.col("_detail_url"), "left").drop("_url", "_detail_url"))
 
 
 def classify(candidates: DataFrame, details: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -74,7 +72,7 @@ def classify(candidates: DataFrame, details: DataFrame, aliases: DataFrame) -> D
         F.col("api_url").alias("_detail_url"), F.lit(True).alias("has_detail"),
         F.col("ok").alias("detail_ok"), F.col("manufacturer_name").alias("detail_manufacturer"),
         "frame_model", "year", "frame_colors", F.col("absent_keys").alias("detail_absent"))
-    joined = _left_join_on_present_key(candidates, d, "api_url", "_detail_url").drop("_detail_url")
+    joined = _with_details(candidates, d)
 
     entry_columns = ["catalog_id", "name", "company_url", "frame_maker", "description",
                      "short_name", "slug"]
@@ -106,6 +104,20 @@ def classify(candidates: DataFrame, details: DataFrame, aliases: DataFrame) -> D
     return joined.withColumn("reason", reason)
 
 
+def classify_as_of(candidates: DataFrame, judged_at: DataFrame, fetches: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Classify each candidate with the details that were known when it was judged.
+
+    ``judged_at`` gives the time of each row as ``known_at`` in epoch seconds and ``fetches`` is the
+    log of detail responses. The time becomes a part of the detail URL for the join.
+    """
+    at = lambda: F.concat_ws(" ", "known_at", "url")
+    timed = candidates.withColumnRenamed("api_url", "url").join(judged_at, ROW_KEY)
+    wanted = timed.select(F.col("url").alias("api_url"), "known_at")
+    known = details_known_at(fetches, wanted).withColumnRenamed("api_url", "url").withColumn("api_url", at())
+    keyed = timed.withColumn("api_url", F.when(F.col("url").isNotNull(), at()))
+    return classify(keyed, known, aliases).drop("api_url", "known_at").withColumnRenamed("url", "api_url")
+
+
 def settle_duplicates(classified: DataFrame, stored_keys: DataFrame | None = None) -> DataFrame:
     """Mark valid rows that lose the dedupe as ``duplicate``.
 

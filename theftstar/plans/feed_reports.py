@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from theftstar.functions.times import date_key_local, date_key_utc
-from theftstar.operators import audits
+from theftstar.operators import audits, detail_audits
 from theftstar.operators.validate import ROW_KEY
 from theftstar.plans import jobs, shared
 from theftstar.plans.intake import Intake, accepted_report_columns
@@ -155,11 +155,6 @@ def late_arrivals_by_window(spark: SparkSession, folder: str) -> DataFrame:
     return audits.late_arrivals_by_window(intake.inputs.incident_feed, intake.parsed)
 
 
-def late_report_catchup(spark: SparkSession, folder: str) -> DataFrame:
-    """Accepted reports that landed after their window was due."""
-    return audits.late_report_catchup(_accepted(spark, folder))
-
-
 def window_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Every feed row per event window: filtered, rejected by reason, or accepted."""
     return audits.window_reconciliation(_intake(spark, folder).parsed,
@@ -242,3 +237,24 @@ def title_model_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """
     from theftstar.operators import predict
     return predict.holdout_accuracy(_accepted(spark, folder))
+
+
+def stale_detail_fetches(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted reports whose bike detail was fetched before their last update."""
+    return detail_audits.stale_detail_fetches(_accepted(spark, folder), shared.inputs(spark, folder).bike_details)
+
+
+def model_year_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted reports whose title names another model year than the bike detail."""
+    return detail_audits.model_year_mismatch(_accepted(spark, folder))
+
+
+def details_to_fetch(spark: SparkSession, folder: str) -> DataFrame:
+    """The bike details to request next, each with the reason."""
+    intake = _intake(spark, folder)
+    return detail_audits.details_to_fetch(intake.parsed, intake.details)
+
+
+def bike_detail_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each bike's details and when it was valid."""
+    return detail_audits.bike_detail_history(shared.inputs(spark, folder).bike_details)

@@ -12,23 +12,23 @@ import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from theftstar.functions.calendar import (
-    DEFAULT_FIRST_DAY, DEFAULT_LAST_DAY, build_calendar)
+from theftstar.functions.calendar import build_calendar
 from theftstar.functions.times import (
     DAY_SECONDS, WINDOW_ANCHOR, WINDOW_SECONDS, event_month, parse_run_time, utc_date,
     window_start)
 from theftstar.operators import star
 from theftstar.operators.joins import lookup_join
 from theftstar.operators.keys import ID_BUCKETS, assign_ids, next_free_id
-from theftstar.operators.validate import REPORT_KEY, ROW_KEY, accepted_rows, rejected_rows
+from theftstar.operators.validate import REPORT_KEY, ROW_KEY, accepted_rows, classify_as_of, rejected_rows
 from theftstar.plans.intake import Intake, window_filter
 from theftstar.sources.details import resolve_bike_details
 from theftstar.sources.feed import parse_incident_feed
 from theftstar.sources.inputs import Inputs
-from theftstar.sources.runs import watermark_value
+from theftstar.sources.responses import landed_name, read_responses, unwrap
+from theftstar.sources.runs import parse_run_times, watermark_value
 from theftstar.sources.warehouse import Warehouse
 
 # Default schedule: five-day windows from 2018-01-01 until 2022-08-01.
@@ -83,15 +83,16 @@ def _month_filter(months: list[str] | None, keep_null: bool = False) -> Column |
 # --------------------------------------------------------------------- ingest
 
 def refresh_parsed_feed(spark: SparkSession, feed: DataFrame, wh: Warehouse) -> None:
-    """Parse the records of files not parsed before into the parsed-feed table.
+    """Parse the records of new files, and of files that grew, into the parsed-feed table.
 
-    The names of parsed files are kept, so a file is read once in its life,
-    also if it lands late under an earlier name. The smallest new name is a
-    filter that Parquet can push down. Rows already in the table (from a
-    refresh stopped before it noted its files) are skipped.
+    The number of rows parsed of each file is kept, so a whole file is read once in its
+    life, also if it lands late under an earlier name. The smallest new name is a
+    filter that Parquet can push down. Rows already in the table are skipped.
     """
     wh.ensure("parsed_feed", "feed_cursor")
-    names = feed.select("landed_file").distinct().join(wh.read("feed_cursor"), "landed_file", "left_anti")
+    parsed_rows = wh.read("feed_cursor").groupBy("landed_file").agg(F.max("n_rows").alias("before"))
+    names = (feed.groupBy("landed_file").agg(F.count("*").alias("n_rows")).join(parsed_rows, "landed_file", "left")
+             .where(F.col("before").isNull() | (F.col("n_rows") > F.col("before"))).drop("before"))
     names = wh.materialize(names, "new-files")
     first = names.agg(F.min("landed_file").alias("m")).first()["m"]
     if first is None:
@@ -104,10 +105,70 @@ def refresh_parsed_feed(spark: SparkSession, feed: DataFrame, wh: Warehouse) ->
     wh.append("feed_cursor", names)
 
 
+def _details_of(bike_details: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The resolved details of the URLs that some candidates name."""
+    urls = candidates.select("api_url").where(F.col("api_url").isNotNull()).distinct()
+    return resolve_bike_details(bike_details.join(urls, "api_url", "left_semi"))
+
+
+def _judge(wh: Warehouse, intake: Intake) -> DataFrame:
+    """Classify an intake's candidates and settle duplicates, written as a work table."""
+    # Classified rows feed both the dedupe winners and the rows themselves;
+    # writing them once keeps the parse and the detail join from running twice.
+    intake.classified = wh.materialize(intake.classified, "classified")
+    return wh.materialize(intake.settled, "ingest")
+
+
+def _store_accepted(wh: Warehouse, inputs: Inputs, batch: DataFrame, time_added: dt.datetime | None) -> None:
+    """Append the accepted rows of a judged batch to the source table under new ids."""
+    accepted = accepted_rows(batch, inputs.postal_codes)
+    base = wh.next_id("source_bikes")
+    stamp = (F.lit(time_added).cast("timestamp_ntz") if time_added is not None
+             else F.localtimestamp())
+    numbered = assign_ids(accepted, REPORT_KEY, base).withColumn("time_added", stamp)
+    count = batch.where(F.col("reason").isNull()).count()
+    if count:
+        wh.reserve_ids("source_bikes", base + ID_BUCKETS * count)
+        wh.append("source_bikes", numbered)
+
+
+def _ingest_rows(inputs: Inputs, wh: Warehouse, parsed: DataFrame,
+                 row_filter: Column | Callable[[DataFrame], DataFrame] | None,
+                 months: list[str] | None, time_added: dt.datetime | None, kind: str,
+                 judged_at: DataFrame | None = None) -> DataFrame:
+    """Judge parsed rows, store the accepted ones and quarantine the others; see ``ingest``."""
+    stored = wh.read("source_bikes")
+    quarantined = wh.read("quarantine")
+    if months is not None:
+        stored = stored.where(_month_filter(months))
+        quarantined = quarantined.where(_month_filter(months, keep_null=True))
+    done = stored.select(*ROW_KEY).unionByName(quarantined.select(*ROW_KEY))
+
+    intake = Intake(inputs, kind=kind, stored_keys=stored.select(*REPORT_KEY))
+    intake.parsed = parsed.drop("event_month")
+    candidates = intake.candidates
+    if isinstance(row_filter, Column):
+        candidates = candidates.where(row_filter)
+    elif row_filter is not None:
+        candidates = row_filter(candidates)
+    intake.candidates = candidates.join(done, ROW_KEY, "left_anti")
+    if judged_at is not None:
+        intake.classified = classify_as_of(intake.candidates, judged_at, inputs.bike_details, intake.aliases)
+    elif months is not None:
+        intake.details = _details_of(inputs.bike_details, intake.candidates)
+    batch = _judge(wh, intake)
+    _store_accepted(wh, inputs, batch, time_added)
+    wh.append("quarantine", rejected_rows(batch))
+    added = wh.read("source_bikes")
+    if months is not None:
+        added = added.where(_month_filter(months))
+    return added.join(batch.where(F.col("reason").isNull()).select(*ROW_KEY), ROW_KEY, "left_semi")
+
+
 def ingest(spark: SparkSession, inputs: Inputs, wh: Warehouse,
            row_filter: Column | Callable[[DataFrame], DataFrame] | None = None,
            months: list[str] | None = None, time_added: dt.datetime | None = None,
-           kind: str = "theft") -> DataFrame:
+           kind: str = "theft", judged_at: DataFrame | None = None) -> DataFrame:
     """Append the accepted reports among the feed rows to the source table.
 
     The feed is first brought into the parsed-feed table. ``row_filter``
@@ -117,49 +178,124 @@ def ingest(spark: SparkSession, inputs: Inputs, wh: Warehouse,
     from those partitions (and rows without an event time) only, and only
     the detail responses of their URLs are resolved. Rejects go to the
     quarantine with their reason. Rows stored or quarantined before are
-    skipped, and stored report keys count as earlier arrivals. Returns the
-    appended rows.
+    skipped, and stored report keys count as earlier arrivals.
+    ``judged_at`` (landed_file, position, known_at) judges each row with the
+    details fetched until then, as at that time. Returns the appended rows.
     """
     wh.ensure("source_bikes", "quarantine")
     refresh_parsed_feed(spark, inputs.incident_feed, wh)
     parsed = wh.read("parsed_feed")
-    stored = wh.read("source_bikes")
-    quarantined = wh.read("quarantine")
     if months is not None:
         parsed = parsed.where(_month_filter(months, keep_null=True))
-        stored = stored.where(_month_filter(months))
-        quarantined = quarantined.where(_month_filter(months, keep_null=True))
-    done = stored.select(*ROW_KEY).unionByName(quarantined.select(*ROW_KEY))
+    return _ingest_rows(inputs, wh, parsed, row_filter, months, time_added, kind, judged_at)
+
+
+def ingest_batch(inputs: Inputs, wh: Warehouse, rows: DataFrame,
+                 time_added: dt.datetime | None = None, kind: str = "theft") -> DataFrame:
+    """Ingest just these feed rows, which need not be whole files.
 
+    Stored reports, rejects and parsed rows are read only for the event months of the batch,
+    and details only for its URLs. Returns the stored reports of the batch, also those that
+    an earlier, stopped run of it stored.
+    """
+    wh.ensure("source_bikes", "quarantine", "parsed_feed")
+    parsed = wh.materialize(parse_incident_feed(rows).withColumn("event_month", event_month(F.col("occurred_at"))), "batch")
+    months = [r[0] for r in parsed.select("event_month").where("event_month is not null").distinct().collect()]
+    seen = wh.read("parsed_feed").where(_month_filter(months, keep_null=True)).select(*ROW_KEY)
+    wh.append("parsed_feed", parsed.join(seen, ROW_KEY, "left_anti"))
+    _ingest_rows(inputs, wh, parsed, None, months, time_added, kind)
+    stored = wh.read("source_bikes").where(_month_filter(months))
+    return stored.join(parsed.select(*ROW_KEY), ROW_KEY, "left_semi")
+
+
+def open_rejects(wh: Warehouse) -> DataFrame:
+    """Quarantined rows that no later judgement accepted."""
+    return wh.read("quarantine").join(wh.read("recovered"), ROW_KEY, "left_anti")
+
+
+def retry_rejects(spark: SparkSession, inputs: Inputs, wh: Warehouse, time_added: dt.datetime | None = None,
+                  kind: str = "theft") -> DataFrame:
+    """Judge the open rejects again with the details known now; store and publish those that pass.
+
+    A key that is stored stays as it is. Accepted rows leave the quarantine last, so a stopped
+    retry can run again. Returns the recovered source rows.
+    """
+    wh.ensure("recovered")
+    rejects = wh.materialize(open_rejects(wh).where(F.col("reason") != "duplicate").select(*ROW_KEY), "rejects")
+    stored = wh.read("source_bikes")
+    again = rejects.join(stored.select(*ROW_KEY), ROW_KEY, "left_anti")
     intake = Intake(inputs, kind=kind, stored_keys=stored.select(*REPORT_KEY))
-    intake.parsed = parsed.drop("event_month")
-    candidates = intake.candidates
-    if isinstance(row_filter, Column):
-        candidates = candidates.where(row_filter)
-    elif row_filter is not None:
-        candidates = row_filter(candidates)
-    intake.candidates = candidates.join(done, ROW_KEY, "left_anti")
-    if months is not None:
-        urls = intake.candidates.select("api_url").where(F.col("api_url").isNotNull()).distinct()
-        intake.details = resolve_bike_details(
-            inputs.bike_details.join(urls, "api_url", "left_semi"))
-    # Classified rows feed both the dedupe winners and the rows themselves;
-    # writing them once keeps the parse and the detail join from running twice.
-    intake.classified = wh.materialize(intake.classified, "classified")
-    batch = wh.materialize(intake.settled, "ingest")
+    intake.candidates = wh.read("parsed_feed").drop("event_month").join(again, ROW_KEY, "left_semi")
+    intake.details = _details_of(inputs.bike_details, intake.candidates)
+    _store_accepted(wh, inputs, _judge(wh, intake), time_added)
+    publish_missing(spark, wh)
+    recovered = wh.materialize(wh.read("source_bikes").join(rejects, ROW_KEY, "left_semi"), "recovered")
+    wh.append("recovered", recovered)
+    return recovered
+
+
+def refresh_edits(wh: Warehouse) -> DataFrame:
+    """Take over later edits of stored reports: the newest ``updated_at`` and its description.
+
+    The versions of a report are the parsed records with its id, an update time and a description key;
+    of those with the greatest ``updated_at`` the last to arrive counts. Reports without id stay. Only
+    months with a newer version are rewritten; ids, titles and all other values stay.
+    Returns title, occurred_at, id, old_updated_at, updated_at and description of the changed reports.
+    """
+    wh.finish_replacements()
+    parsed = wh.read("parsed_feed").where(F.col("id").isNotNull())
+    versions = parsed.where(F.col("updated_at").isNotNull() & ~F.array_contains("absent_keys", "description"))
+    newest = versions.groupBy("id").agg(F.max(F.struct("updated_at", *ROW_KEY)).alias("newest")).select("id", "newest.*")
+    source = wh.read("source_bikes")
+    reports = source.select(*ROW_KEY, *REPORT_KEY, "event_month", F.col("updated_at").alias("old_updated_at"))
+    stale = (reports.join(parsed.select(*ROW_KEY, F.col("id").alias("report_id")), ROW_KEY)
+             .join(newest.select(F.col("id").alias("report_id"), "updated_at", F.struct(*ROW_KEY).alias("edit")), "report_id")
+             .where(F.col("updated_at") > F.col("old_updated_at")))
+    texts = versions.select(F.struct(*ROW_KEY).alias("edit"), F.col("description").alias("new_description"))
+    changes = wh.materialize(stale.join(texts, "edit").select(
+        *ROW_KEY, *REPORT_KEY, "event_month", "report_id", "old_updated_at", F.col("updated_at").alias("new_updated_at"), "new_description"), "edits")
+    months = [r[0] for r in changes.select("event_month").distinct().collect()]
+    if months:
+        edits = changes.select(*ROW_KEY, "new_updated_at", "new_description")
+        rows = source.where(_month_filter(months)).join(edits, ROW_KEY, "left")
+        edited = F.col("new_updated_at").isNotNull()
+        wh.replace_partitions("source_bikes", rows
+                              .withColumn("description", F.when(edited, F.col("new_description")).otherwise(F.col("description")))
+                              .withColumn("updated_at", F.coalesce("new_updated_at", "updated_at")))
+    return changes.select(*REPORT_KEY, F.col("report_id").alias("id"), "old_updated_at",
+                          F.col("new_updated_at").alias("updated_at"), F.col("new_description").alias("description"))
+
+
+# ------------------------------------------------------------- raw responses
+
+def land_responses(wh: Warehouse, responses: DataFrame) -> DataFrame:
+    """Unwrap responses not landed before into the landed records; returns the rows added.
+
+    Every response is logged, an unusable one with its fault. The log comes last, so a
+    stopped landing runs again without repeating a record.
+    """
+    wh.ensure("landed_records", "responses")
+    fresh = responses.join(wh.read("responses").select("response_id"), "response_id", "left_anti")
+    read = wh.materialize(read_responses(fresh), "responses")
+    rows = unwrap(read).join(wh.read("landed_records").select(*ROW_KEY), ROW_KEY, "left_anti")
+    rows = wh.materialize(rows, "records")
+    wh.append("landed_records", rows)
+    wh.append("responses", read)
+    return rows
 
-    accepted = accepted_rows(batch, inputs.postal_codes)
-    base = wh.next_id("source_bikes")
-    stamp = (F.lit(time_added).cast("timestamp_ntz") if time_added is not None
-             else F.localtimestamp())
-    numbered = assign_ids(accepted, REPORT_KEY, base).withColumn("time_added", stamp)
-    count = batch.where(F.col("reason").isNull()).count()
-    if count:
-        wh.reserve_ids("source_bikes", base + ID_BUCKETS * count)
-    wh.append("source_bikes", numbered)
-    wh.append("quarantine", rejected_rows(batch))
-    return wh.read("source_bikes").join(batch.where(F.col("reason").isNull()).select(*ROW_KEY),
-                                        ROW_KEY, "left_semi")
+
+def load_responses(spark: SparkSession, inputs: Inputs, wh: Warehouse, responses: DataFrame,
+                   time_added: dt.datetime | None = None) -> DataFrame:
+    """Land raw responses, ingest their records and publish the new reports, whatever the watermark.
+
+    Returns the facts with landed_file and position of the record behind each.
+    """
+    land_responses(wh, responses)
+    names = responses.select(landed_name("response_id").alias("landed_file"))
+    added = ingest_batch(inputs, wh, wh.read("landed_records").join(names, "landed_file", "left_semi"), time_added)
+    added = wh.materialize(added, "response-reports")
+    published = publish_missing(spark, wh, added)
+    return published.join(added.select(*REPORT_KEY, *ROW_KEY), REPORT_KEY)
 
 
 def ingest_window(spark: SparkSession, inputs: Inputs, wh: Warehouse, window: LoadWindow,
@@ -209,25 +345,6 @@ def extend_calendar_to(spark: SparkSession, wh: Warehouse, lo: dt.date | None,
     return added
 
 
-def calendar_extension(spark: SparkSession, reports: DataFrame,
-                       first: dt.date = DEFAULT_FIRST_DAY, last: dt.date = DEFAULT_LAST_DAY
-                       ) -> DataFrame:
-    """Days outside [first, last] that reports need, contiguous with it."""
-    span = reports.agg(F.min(utc_date(F.col("occurred_at"))).alias("lo"),
-                       F.max(utc_date(F.col("occurred_at"))).alias("hi")).first()
-    parts = []
-    if span["lo"] is not None and span["lo"] < first:
-        parts.append(build_calendar(spark, span["lo"], first - dt.timedelta(days=1)))
-    if span["hi"] is not None and span["hi"] > last:
-        parts.append(build_calendar(spark, last + dt.timedelta(days=1), span["hi"]))
-    if not parts:
-        return build_calendar(spark, first, first).limit(0)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def _check_stop(stop_after: str | None, step: str) -> None:
     if stop_after == step:
         raise StopRequested(step)
@@ -246,10 +363,9 @@ def load_star(spark: SparkSession, wh: Warehouse, threshold: int,
     for name in ("dim_manufacturer", "dim_location", "staging_fact", "fact_bike",
                  "transactions"):
         wh.ensure(name)
-    months_from = event_month(F.lit(threshold))
     if reports is None:
         source = wh.read("source_bikes")
-        reports = source.where((F.col("event_month") >= months_from)
+        reports = source.where((F.col("event_month") >= event_month(F.lit(threshold)))
                                & (F.col("occurred_at") >= F.lit(threshold)))
     reports = wh.materialize(reports.select(
         *ROW_KEY, "title", "occurred_at", "manufacturer_name", *star.MANUFACTURER_ATTRIBUTES,
@@ -267,8 +383,8 @@ def load_star(spark: SparkSession, wh: Warehouse, threshold: int,
     wh.append("dim_location", new_l)
     _check_stop(stop_after, "dimensions")
 
-    span = reports.agg(F.min(utc_date(F.col("occurred_at"))).alias("lo"),
-                       F.max(utc_date(F.col("occurred_at"))).alias("hi")).first()
+    span = reports.agg(F.min(utc_date(F.col("occurred_at"))).alias("lo"), F.max(utc_date(F.col("occurred_at"))).alias("hi"),
+                       F.collect_set(event_month(F.col("occurred_at"))).alias("months")).first()
     extend_calendar_to(spark, wh, span["lo"], span["hi"])
     _check_stop(stop_after, "calendar")
 
@@ -283,7 +399,7 @@ def load_star(spark: SparkSession, wh: Warehouse, threshold: int,
     if not missing.isEmpty():
         raise LoadFailed("staged facts reference missing dimension members")
 
-    published = wh.read("fact_bike").where(F.col("event_month") >= months_from)
+    published = wh.read("fact_bike").where(_month_filter(span["months"]))
     fresh = staged.join(published.select(*REPORT_KEY), REPORT_KEY, "left_anti")
     numbered = wh.materialize(assign_ids(fresh.drop("id"), REPORT_KEY, wh.next_id("fact_bike")),
                               "new-facts")
@@ -338,6 +454,19 @@ def current_facts(wh: Warehouse) -> DataFrame:
                                    wh.read("dim_location"))
 
 
+def publish_missing(spark: SparkSession, wh: Warehouse, reports: DataFrame | None = None) -> DataFrame:
+    """Publish stored reports that are no facts yet, wherever the watermark stands.
+
+    What is missing is found by key, month by month, not by time. ``reports`` limits the
+    search to some source rows. Returns the new facts with their natural keys.
+    """
+    if reports is None:
+        wh.ensure("fact_bike")
+        key = ["event_month", *REPORT_KEY]
+        reports = wh.read("source_bikes").join(wh.read("fact_bike").select(*key), key, "left_anti")
+    return load_star(spark, wh, 0, claim_order=[F.col("landed_file"), F.col("position")], reports=reports)
+
+
 # ------------------------------------------------------------ scheduled runs
 
 def seed_ledger(wh: Warehouse, ledger: DataFrame | None) -> None:
@@ -369,16 +498,6 @@ def load_windows_one_by_one(spark: SparkSession, inputs: Inputs, wh: Warehouse,
 
 # -------------------------------------------------------- many windows at once
 
-def scheduled_window_list(first_start: int = WINDOW_ANCHOR, end: int = BACKFILL_END,
-                          width: int = WINDOW_SECONDS) -> list[LoadWindow]:
-    """Windows [s, s + width) for every start s in [first_start, end)."""
-    out, s = [], first_start
-    while s < end:
-        out.append(LoadWindow(s, s + width))
-        s += width
-    return out
-
-
 def first_covering_window(reports: DataFrame, windows: DataFrame) -> DataFrame:
     """Tag each report with the first window (by ``rank``) whose range holds it.
 
@@ -447,16 +566,18 @@ def backfill(spark: SparkSession, inputs: Inputs, wh: Warehouse, first_start: in
     return load_windows_in_one_job(spark, inputs, wh, windows, time_added)
 
 
-def replay_runs(spark: SparkSession, inputs: Inputs, wh: Warehouse, parsed_runs: DataFrame,
+def replay_runs(spark: SparkSession, inputs: Inputs, wh: Warehouse,
                 time_added: dt.datetime | None = None) -> DataFrame:
     """Replay the run log in order of run time, then run id, in one job.
 
-    Runs whose time does not parse change nothing. Each parsed run's window
+    Runs whose time does not parse are noted as skipped. Each parsed run's window
     is loaded on the state the earlier runs left; since every load's
     threshold is the lower of the watermark and its window start, this is
     loading the union of the windows with members claimed in run order.
     """
-    from pyspark.sql import Window
+    parsed_runs = parse_run_times(inputs.load_runs)
+    skipped = parsed_runs.where(~F.col("parsed")).join(wh.read("skipped_runs"), "run_id", "left_anti")
+    wh.append("skipped_runs", wh.materialize(skipped.select("run_id").join(inputs.load_runs, "run_id"), "skipped"))
     ordered = parsed_runs.where(F.col("parsed")).withColumn(
         "rank", F.row_number().over(Window.orderBy("run_epoch", "run_id")))
     return load_windows_in_one_job(spark, inputs, wh,

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from theftstar.operators import analytics
+from theftstar.operators import analytics, detail_audits
 from theftstar.operators.validate import REPORT_KEY
 from theftstar.plans import jobs, shared
 from theftstar.plans.intake import Intake
@@ -182,3 +182,8 @@ def monthly_partitioned_export(spark: SparkSession, folder: str) -> DataFrame:
      .partitionBy("month").parquet(target))
     written = spark.read.schema(facts.schema).parquet(target)
     return written.groupBy("month").agg(F.count(F.lit(1)).alias("facts"))
+
+
+def double_counted_thefts(spark: SparkSession, folder: str) -> DataFrame:
+    """Thefts that the loaded facts hold more than once, under different titles."""
+    return detail_audits.double_counted_thefts(_reports(spark, folder))

@@ -15,9 +15,7 @@ from theftstar.operators import star
 from theftstar.operators.validate import REPORT_KEY
 from theftstar.plans import jobs, shared
 from theftstar.plans.intake import accepted_report_columns
-from theftstar.schemas import REPORT_COLUMNS
 from theftstar.session import work_folder
-from theftstar.sources.runs import parse_run_times
 from theftstar.sources.warehouse import Warehouse
 
 
@@ -88,7 +86,7 @@ def replay_scheduled_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Replay the scheduler's run log in order from an empty warehouse; facts published."""
     wh = _fresh(spark, "replay")
     inputs = shared.inputs(spark, folder)
-    jobs.replay_runs(spark, inputs, wh, parse_run_times(inputs.load_runs), shared.BUILD_TIME)
+    jobs.replay_runs(spark, inputs, wh, shared.BUILD_TIME)
     wh.release()
     return jobs.current_facts(wh)
 
@@ -140,8 +138,3 @@ def window_load_history(spark: SparkSession, folder: str,
     return out.select("window_from", "watermark_before",
                       *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
                         for c in ("new_facts", "new_manufacturers", "new_locations")])
-
-
-def accepted_source_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """The source layer after ingesting the whole feed, in stored columns."""
-    return shared.ingested_feed(spark, folder).read("source_bikes").select(*REPORT_COLUMNS)

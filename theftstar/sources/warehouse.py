@@ -9,6 +9,7 @@ schema, and a table that was never written reads as empty.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +21,13 @@ from theftstar import schemas
 TABLES = {
     "parsed_feed": ("source", "parsed_feed", schemas.PARSED_FEED_TABLE, "event_month"),
     "feed_cursor": ("source", "feed_cursor", schemas.FEED_CURSOR, None),
+    "landed_records": ("source", "landed_records", schemas.INCIDENT_FEED, None),
+    "responses": ("source", "responses", schemas.RESPONSE_LOG, None),
     "source_bikes": ("source", "bikes", schemas.SOURCE_BIKES, "event_month"),
     "quarantine": ("source", "quarantine", schemas.QUARANTINE, "event_month"),
+    "recovered": ("source", "recovered", schemas.RECOVERED, None),
+    "skipped_runs": ("source", "skipped_runs", schemas.SKIPPED_RUNS, None),
+    "replacements": ("source", "replacements", schemas.REPLACEMENTS, None),
     "transactions": ("source", "transactions", schemas.TRANSACTIONS, None),
     "dim_manufacturer": ("prod", "dim_manufacturer", schemas.DIM_MANUFACTURER, None),
     "dim_location": ("prod", "dim_location", schemas.DIM_LOCATION, None),
@@ -32,6 +38,11 @@ TABLES = {
 }
 
 
+def path_missing(error: AnalysisException) -> bool:
+    """True when a read failed because nothing was written there yet."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 class Warehouse:
     """The star schema and its source and staging layers under ``root``."""
 
@@ -53,13 +64,16 @@ class Warehouse:
         try:
             return self.spark.read.schema(schema).parquet(self.path(name))
         except AnalysisException as error:
-            if "PATH_NOT_FOUND" not in str(error) and "Path does not exist" not in str(error):
+            if not path_missing(error):
                 raise
             return self.spark.createDataFrame([], schema)
 
     def _writer(self, name: str, frame: DataFrame, mode: str):
         partition = TABLES[name][3]
         frame = frame.select(*[F.col(f.name).cast(f.dataType) for f in self.schema(name).fields])
+        if partition:
+            # Few files a month, yet a large month is split: adaptive execution cuts by size.
+            frame = frame.hint("rebalance", F.col(partition))
         writer = frame.write.mode(mode)
         if partition:
             writer = writer.partitionBy(partition)
@@ -72,6 +86,35 @@ class Warehouse:
         """Replace the table's contents (used for staging only)."""
         self._writer(name, frame, "overwrite").parquet(self.path(name))
 
+    def replace_partitions(self, name: str, frame: DataFrame) -> None:
+        """Replace the partitions that ``frame`` has rows in; all others stay.
+
+        The rows are first written beside the table and noted. A replacement that was
+        stopped half way is finished by ``finish_replacements``.
+        """
+        path = f"{self.root}/_replacements/{name}-{uuid.uuid4().hex[:12]}"
+        self._writer(name, frame, "error").parquet(path)
+        self.append("replacements", self.spark.createDataFrame([(name, path, False)], schemas.REPLACEMENTS))
+        self.finish_replacements()
+
+    def finish_replacements(self) -> None:
+        """Put noted rows in place, oldest first. Doing so twice does no harm."""
+        open_ones = (self.read("replacements").groupBy("table_name", "path").agg(F.max("done").alias("done"))
+                     .where(~F.col("done")).collect())
+        for name, path, _ in open_ones:
+            rows = self.spark.read.schema(self.schema(name)).parquet(path)
+            (self._writer(name, rows, "overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path(name)))
+            self.append("replacements", self.spark.createDataFrame([(name, path, True)], schemas.REPLACEMENTS))
+
+    def start_from(self, other: "Warehouse") -> None:
+        """Copy every table of another warehouse into this new one, several at a time."""
+        def copy(name: str) -> None:
+            if other.exists(name):
+                self.append(name, other.read(name))
+
+        with ThreadPoolExecutor() as pool:
+            list(pool.map(copy, TABLES))
+
     def empty(self, name: str) -> DataFrame:
         return self.spark.createDataFrame([], self.schema(name))
 
@@ -85,7 +128,9 @@ class Warehouse:
         try:
             self.spark.read.schema(self.schema(name)).parquet(self.path(name))
             return True
-        except AnalysisException:
+        except AnalysisException as error:
+            if not path_missing(error):
+                raise
             return False
 
     def is_empty(self, name: str) -> bool:

@@ -108,8 +108,28 @@ STATEMENTS.update({
     "detail_upsert_stream": ("streaming/detail_upsert_stream.sql", {}),
 })
 
+_DETAILS = {"details": "resolve_bike_details"}
+STATEMENTS.update({
+    "feed_requests_to_repeat": ("sources/feed_requests_to_repeat.sql", {}),
+    "landed_records": ("sources/landed_records.sql", {}),
+    # The records of the responses stand in for the feed in what follows them.
+    "load_landed_responses": ("plans/load_landed_responses.sql", {
+        **_ACCEPTED, "incident_feed": "landed_records", "classified": "classified_candidates"}),
+    "refresh_edited_reports": ("plans/refresh_edited_reports.sql", {**_ACCEPTED, **_FEED}),
+    "feed_as_judged": ("sources/feed_as_judged.sql", {}),
+    "details_as_judged": ("sources/details_as_judged.sql", {}),
+    "retry_rejected_reports": ("plans/retry_rejected_reports.sql", {
+        **_ACCEPTED, "bike_details": "details_as_judged", "incident_feed": "feed_as_judged",
+        "first_judged": "classified_candidates"}),
+    "fill_ledger_gaps": ("plans/fill_ledger_gaps.sql", {**_ACCEPTED, "gaps": "ledger_coverage_gaps"}),
+    "stale_detail_fetches": ("operators/stale_detail_fetches.sql", {**_ACCEPTED, **_FEED, **_DETAILS}),
+    "model_year_mismatch": ("operators/model_year_mismatch.sql", {**_ACCEPTED, **_FEED}),
+    "double_counted_thefts": ("operators/double_counted_thefts.sql", {**_FACTS, **_FEED}),
+    "details_to_fetch": ("operators/details_to_fetch.sql", {**_FEED, **_DETAILS}),
+})
+
 # Statements that only build others up, not the result of a query.
-BUILDING_BLOCKS = {"classified_candidates", "loaded_facts"}
+BUILDING_BLOCKS = {"classified_candidates", "loaded_facts", "landed_records", "feed_as_judged", "details_as_judged"}
 
 
 def register(name: str, path: str, uses: dict[str, str] | None = None) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from theftstar.schemas import BIKE_DETAILS
 from theftstar.sources.details import latest_fetch
-from theftstar.sources.warehouse import Warehouse
+from theftstar.sources.warehouse import Warehouse, path_missing
 
 # Hash buckets of the detail table; a batch rewrites only the buckets it touches.
 DETAIL_BUCKETS = 64
@@ -36,7 +36,9 @@ def upsert_details(spark: SparkSession, batch: DataFrame, root: str) -> None:
         touched = fresh.select("bucket").distinct()
         current = current.join(touched, "bucket", "left_semi")
         merged = latest_fetch(current.unionByName(fresh).drop("bucket"))
-    except AnalysisException:
+    except AnalysisException as error:
+        if not path_missing(error):
+            raise
         merged = fresh.drop("bucket")
     merged = wh.materialize(merged.withColumn("bucket", _bucket(F.col("api_url"))), "detail-merge")
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

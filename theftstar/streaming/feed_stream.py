@@ -23,11 +23,7 @@ from theftstar.plans import jobs
 from theftstar.schemas import INCIDENT_FEED
 from theftstar.sources.feed import parse_incident_feed
 from theftstar.sources.inputs import Inputs
-from theftstar.sources.warehouse import Warehouse
-
-def arrival_order() -> list:
-    """Claim order of new dimension members in a stream: arrival order."""
-    return [F.col("landed_file"), F.col("position")]
+from theftstar.sources.warehouse import Warehouse, path_missing
 
 
 def read_landed_feed(spark: SparkSession, landing: str, files_per_batch: int = 64) -> DataFrame:
@@ -43,28 +39,18 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def batch_reports(wh: Warehouse, batch: DataFrame) -> DataFrame:
-    """Stored reports that came from the rows of a batch, also those of an earlier, stopped run of it."""
-    return wh.read("source_bikes").join(batch.select(*ROW_KEY), ROW_KEY, "left_semi")
-
-
 def load_batch(spark: SparkSession, batch: DataFrame, static: Inputs, wh: Warehouse,
-               time_added: dt.datetime | None = None) -> DataFrame:
+               time_added: dt.datetime | None = None) -> None:
     """Ingest one micro-batch of feed rows and publish its new reports.
 
     Duplicates are judged against every report stored before, so earlier
     batches count as earlier arrivals. New dimension members are claimed in
     arrival order. A batch that was stopped can run again: all its stored
     reports are offered to the star, which skips those published before.
-    Returns the batch's source rows.
     """
-    inputs = Inputs(batch, static.bike_details, static.manufacturer_catalog, static.postal_codes)
-    jobs.ingest(spark, inputs, wh, time_added=time_added)
-    added = wh.materialize(batch_reports(wh, batch), "stream-added")
-    low = added.agg(F.min("occurred_at").alias("t")).first()["t"]
-    if low is not None:
-        jobs.load_star(spark, wh, int(low), None, claim_order=arrival_order(), reports=added)
-    return added
+    added = wh.materialize(jobs.ingest_batch(static, wh, batch, time_added), "stream-added")
+    jobs.publish_missing(spark, wh, added)
+    wh.release()
 
 
 def stream_load(spark: SparkSession, static: Inputs, landing: str, wh: Warehouse,
@@ -83,9 +69,8 @@ def stream_quarantine(spark: SparkSession, static: Inputs, landing: str, wh: War
                       time_added: dt.datetime | None = None) -> DataFrame:
     """Validate landed files as they arrive; returns the quarantine table."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        inputs = Inputs(batch, static.bike_details, static.manufacturer_catalog,
-                        static.postal_codes)
-        jobs.ingest(spark, inputs, wh, time_added=time_added)
+        jobs.ingest_batch(static, wh, batch, time_added)
+        wh.release()
 
     _run(read_landed_feed(spark, landing, files_per_batch), handle, checkpoint)
     return wh.read("quarantine").select(*ROW_KEY, "id", "reason")
@@ -137,8 +122,9 @@ def stream_dedupe_records(spark: SparkSession, landing: str, root: str, checkpoi
         try:
             seen = spark.read.schema(schema).parquet(target).select("id")
             first = first.join(seen, "id", "left_anti")
-        except AnalysisException:
-            pass
+        except AnalysisException as error:
+            if not path_missing(error):
+                raise
         work = Warehouse(spark, root)
         work.materialize(first, "passed").write.mode("append").parquet(target)
         work.release()
@@ -160,15 +146,14 @@ def stream_postal_sessions(spark: SparkSession, static: Inputs, landing: str, wh
     pieces_path = f"{wh.root}/reports/postal_day_pieces"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        inputs = Inputs(batch, static.bike_details, static.manufacturer_catalog,
-                        static.postal_codes)
-        jobs.ingest(spark, inputs, wh)
-        pieces = batch_reports(wh, batch).groupBy(F.col("address_postal").alias("postal"),
+        reports = jobs.ingest_batch(static, wh, batch)
+        pieces = reports.groupBy(F.col("address_postal").alias("postal"),
                                F.floor(F.col("occurred_at") / gap).alias("day")).agg(
             F.min("occurred_at").alias("first"), F.max("occurred_at").alias("last"),
             F.count(F.lit(1)).alias("n")).withColumn("batch_id", F.lit(batch_id))
         (pieces.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(pieces_path))
+        wh.release()
 
     _run(read_landed_feed(spark, landing, files_per_batch), handle, checkpoint)
     pieces = spark.read.schema(
