@@ -13,6 +13,7 @@ from fixtures import LANDED, detail_rows, feed_rows, make_inputs, record
 from theftstar import schemas
 from theftstar.operators import detail_audits
 from theftstar.plans import jobs
+from theftstar.plans.star_reports import export_by_month
 from theftstar.session import work_folder
 from theftstar.sources.feed import parse_incident_feed
 from theftstar.sources.responses import read_responses, requests_to_repeat
@@ -150,6 +151,27 @@ def test_rejects_are_judged_again_with_later_details(spark):
     assert wh.read("fact_bike").count() == wh.read("source_bikes").count() == 9
 
 
+def test_unknown_manufacturers_are_found_by_title(spark):
+    extra = [(FILE, 20 + i, LANDED, record(40 + i, title, 1515000000, address)) for i, (title, address) in enumerate([
+        ("Norco Lost", "Toronto, M5V 1A1, CA"), ("Norco Lost", "Toronto, M4C 1A1, CA"), ("2017 all city Nature", "nowhere"), ("Norco Search", "Toronto, M5V 1A1, CA")])]
+    unknown = json.dumps({"bikes": {"manufacturer_name": "Acme", "frame_model": "Lost", "year": 2017, "frame_colors": []}})
+    inputs = make_inputs(spark, feed=feed_rows(extra), details=detail_rows() + [(f"bike/{40 + i}", LANDED, unknown) for i in range(4)])
+    wh = fresh(spark, "by-title")
+    jobs.ingest(spark, inputs, wh, time_added=STAMP)
+    recovered = jobs.retry_rejects(spark, inputs, wh, STAMP, by_title=True)
+    assert rows(recovered, "title", "position", "manufacturer_name", "model") == [("Norco Lost", 20, "Norco", "Lost")]
+    assert jobs.retry_rejects(spark, inputs, wh, STAMP, by_title=True).count() == 0
+    assert rows(jobs.open_rejects(wh).where("id = 40"), "id") == []
+
+
+def test_an_export_replaces_only_its_own_months(spark):
+    target = work_folder(spark, "export")
+    facts = spark.createDataFrame([("a", 1514764800), ("b", 1514764801), ("c", 1517443200)], "title string, occurred_at long")
+    assert rows(export_by_month(facts, target), "month", "facts") == [("2018-01", 2), ("2018-02", 1)]
+    assert rows(export_by_month(facts.where("title = 'b'"), target), "month", "facts") == [("2018-01", 1)]
+    assert rows(spark.read.parquet(target), "title") == [("b",), ("c",)]
+
+
 def test_detail_versions(spark):
     at = lambda day: dt.datetime(2020, 1, day)
     body = lambda year, *colors: json.dumps({"bikes": {"manufacturer_name": "Norco", "frame_model": None, "year": year, "frame_colors": list(colors)}})

@@ -118,6 +118,24 @@ def classify_as_of(candidates: DataFrame, judged_at: DataFrame, fetches: DataFra
     return classify(keyed, known, aliases).drop("api_url", "known_at").withColumnRenamed("url", "api_url")
 
 
+def classify_by_title(candidates: DataFrame, details: DataFrame, aliases: DataFrame, guesses: DataFrame) -> DataFrame:
+    """Classify candidates with the catalogue entry that their title names, whatever their detail says.
+
+    ``guesses`` gives the ``catalog_id`` of each title. The title becomes a part of the detail URL for
+    the join, so each pair of them has a detail that names the entry by its id.
+    """
+    pair = lambda: F.concat_ws("\0", "url", "title")
+    titled = candidates.withColumnRenamed("api_url", "url")
+    named = (titled.where(F.col("url").isNotNull()).select("url", "title").distinct()
+             .join(details.withColumnRenamed("api_url", "url"), "url")
+             .join(guesses.select("title", "catalog_id"), "title", "left")
+             .withColumn("manufacturer_name", F.concat(F.lit("#"), F.coalesce(F.col("catalog_id").cast("string"), F.lit(""))))
+             .withColumn("api_url", pair()))
+    entries = aliases.dropDuplicates(["catalog_id"]).withColumn("alias", F.concat(F.lit("#"), "catalog_id"))
+    keyed = titled.withColumn("api_url", F.when(F.col("url").isNotNull(), pair()))
+    return classify(keyed, named, entries).drop("api_url").withColumnRenamed("url", "api_url")
+
+
 def settle_duplicates(classified: DataFrame, stored_keys: DataFrame | None = None) -> DataFrame:
     """Mark valid rows that lose the dedupe as ``duplicate``.
 

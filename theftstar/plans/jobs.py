@@ -20,9 +20,10 @@ from theftstar.functions.times import (
     DAY_SECONDS, WINDOW_ANCHOR, WINDOW_SECONDS, event_month, parse_run_time, utc_date,
     window_start)
 from theftstar.operators import star
+from theftstar.operators.audits import manufacturer_from_title
 from theftstar.operators.joins import lookup_join
 from theftstar.operators.keys import ID_BUCKETS, assign_ids, next_free_id
-from theftstar.operators.validate import REPORT_KEY, ROW_KEY, accepted_rows, classify_as_of, rejected_rows
+from theftstar.operators.validate import REPORT_KEY, ROW_KEY, accepted_rows, classify_as_of, classify_by_title, rejected_rows
 from theftstar.plans.intake import Intake, window_filter
 from theftstar.sources.details import resolve_bike_details
 from theftstar.sources.feed import parse_incident_feed
@@ -214,19 +215,24 @@ def open_rejects(wh: Warehouse) -> DataFrame:
 
 
 def retry_rejects(spark: SparkSession, inputs: Inputs, wh: Warehouse, time_added: dt.datetime | None = None,
-                  kind: str = "theft") -> DataFrame:
+                  kind: str = "theft", by_title: bool = False) -> DataFrame:
     """Judge the open rejects again with the details known now; store and publish those that pass.
 
-    A key that is stored stays as it is. Accepted rows leave the quarantine last, so a stopped
+    With ``by_title``, only reports of unknown manufacturers are judged, with the manufacturer that their
+    title names. A key that is stored stays as it is. Accepted rows leave the quarantine last, so a stopped
     retry can run again. Returns the recovered source rows.
     """
     wh.ensure("recovered")
-    rejects = wh.materialize(open_rejects(wh).where(F.col("reason") != "duplicate").select(*ROW_KEY), "rejects")
+    retried = F.col("reason") == "unknown_manufacturer" if by_title else F.col("reason") != "duplicate"
+    rejects = wh.materialize(open_rejects(wh).where(retried).select(*ROW_KEY), "rejects")
     stored = wh.read("source_bikes")
     again = rejects.join(stored.select(*ROW_KEY), ROW_KEY, "left_anti")
     intake = Intake(inputs, kind=kind, stored_keys=stored.select(*REPORT_KEY))
     intake.candidates = wh.read("parsed_feed").drop("event_month").join(again, ROW_KEY, "left_semi")
     intake.details = _details_of(inputs.bike_details, intake.candidates)
+    if by_title:
+        guesses = manufacturer_from_title(intake.candidates, intake.aliases)
+        intake.classified = classify_by_title(intake.candidates, intake.details, intake.aliases, guesses)
     _store_accepted(wh, inputs, _judge(wh, intake), time_added)
     publish_missing(spark, wh)
     recovered = wh.materialize(wh.read("source_bikes").join(rejects, ROW_KEY, "left_semi"), "recovered")
@@ -501,23 +507,19 @@ def load_windows_one_by_one(spark: SparkSession, inputs: Inputs, wh: Warehouse,
 def first_covering_window(reports: DataFrame, windows: DataFrame) -> DataFrame:
     """Tag each report with the first window (by ``rank``) whose range holds it.
 
-    ``windows`` has ``rank``, ``loaded_from`` and ``loaded_until``. It is
-    spread over the five-day buckets each window touches, so the match is an
-    equi-join on the bucket followed by the exact range test, not a range
-    join; the window table is small and broadcast after a size check.
+    ``windows`` has ``rank``, ``loaded_from`` and ``loaded_until``. The windows that touch
+    a five-day bucket become one list, so each report meets one row of a small
+    table and picks its window there; reports themselves are not shuffled.
     Reports in no window are dropped.
     """
     bucket_of = lambda t: F.floor((t - F.lit(WINDOW_ANCHOR)) / WINDOW_SECONDS).cast("long")
-    spread = windows.select(
-        "rank", "loaded_from", "loaded_until",
-        F.explode(F.sequence(bucket_of(F.col("loaded_from")),
-                             bucket_of(F.col("loaded_until") - 1))).alias("_bucket"))
-    tagged = lookup_join(reports.withColumn("_bucket", bucket_of(F.col("occurred_at"))),
-                         spread, "_bucket", "inner")
-    inside = tagged.where((F.col("occurred_at") >= F.col("loaded_from"))
-                          & (F.col("occurred_at") < F.col("loaded_until")))
-    first = inside.groupBy(*ROW_KEY).agg(F.min("rank").alias("claim_rank"))
-    return reports.join(first, ROW_KEY, "inner")
+    buckets = F.explode(F.sequence(bucket_of(F.col("loaded_from")), bucket_of(F.col("loaded_until") - 1)))
+    lists = (windows.where("loaded_from < loaded_until").withColumn("_bucket", buckets).groupBy("_bucket")
+             .agg(F.collect_list(F.struct("rank", "loaded_from", "loaded_until")).alias("_windows")))
+    met = lookup_join(reports.withColumn("_bucket", bucket_of(F.col("occurred_at"))), lists, "_bucket", "inner")
+    holding = F.filter("_windows", lambda w: (w["loaded_from"] <= F.col("occurred_at")) & (F.col("occurred_at") < w["loaded_until"]))
+    return (met.withColumn("claim_rank", F.array_min(F.transform(holding, lambda w: w["rank"])))
+            .where(F.col("claim_rank").isNotNull()).drop("_bucket", "_windows"))
 
 
 def load_windows_in_one_job(spark: SparkSession, inputs: Inputs, wh: Warehouse,

@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from theftstar.functions.times import event_month
 from theftstar.operators import analytics, detail_audits
 from theftstar.operators.validate import REPORT_KEY
 from theftstar.plans import jobs, shared
 from theftstar.plans.intake import Intake
+from theftstar.session import work_folder
 
 
 def _facts(spark: SparkSession, folder: str) -> DataFrame:
@@ -172,16 +174,21 @@ def backfill_all_windows(spark: SparkSession, folder: str) -> DataFrame:
     return _facts(spark, folder)
 
 
-def monthly_partitioned_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the loaded facts partitioned by event month; rows per written partition."""
-    from theftstar.session import work_folder
-    target = work_folder(spark, "monthly-export")
-    facts = _facts(spark, folder).withColumn("month", F.date_format(
-        F.date_from_unix_date(F.floor(F.col("occurred_at") / 86400).cast("int")), "yyyy-MM"))
-    (facts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def export_by_month(facts: DataFrame, target: str) -> DataFrame:
+    """Write facts below ``target``, one partition per UTC month; the number of rows in each month written.
+
+    Months that ``facts`` has no rows in stay as earlier exports left them.
+    """
+    dated = facts.withColumn("month", event_month("occurred_at"))
+    (dated.hint("rebalance", F.col("month")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("month").parquet(target))
-    written = spark.read.schema(facts.schema).parquet(target)
-    return written.groupBy("month").agg(F.count(F.lit(1)).alias("facts"))
+    written = facts.sparkSession.read.schema(dated.schema).parquet(target)
+    return written.join(dated.select("month").distinct(), "month", "left_semi").groupBy("month").agg(F.count("*").alias("facts"))
+
+
+def monthly_partitioned_export(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Export the loaded facts by month to ``target``, or to a new folder; rows per written partition."""
+    return export_by_month(_facts(spark, folder), target or work_folder(spark, "monthly-export"))
 
 
 def double_counted_thefts(spark: SparkSession, folder: str) -> DataFrame:

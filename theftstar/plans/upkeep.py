@@ -88,6 +88,18 @@ def retry_rejected_reports(spark: SparkSession, folder: str) -> DataFrame:
     return recovered.join(times, ROW_KEY).select(*REPORT_KEY, "manufacturer_name", *ROW_KEY, F.col("known_at").alias("first_judged_at"))
 
 
+def recover_unknown_manufacturers(spark: SparkSession, folder: str) -> DataFrame:
+    """Load thefts whose detail names no catalogue entry but whose title does; the facts published.
+
+    The warehouse holds the whole feed, with every accepted report as a fact.
+    """
+    wh = _warehouse(spark, "by-title", shared.ingested_feed(spark, folder))
+    jobs.publish_missing(spark, wh)
+    recovered = jobs.retry_rejects(spark, shared.inputs(spark, folder), wh, shared.BUILD_TIME, by_title=True)
+    return jobs.current_facts(wh).join(recovered.select(*REPORT_KEY, *ROW_KEY), REPORT_KEY).select(
+        *ROW_KEY, "title", "occurred_at", "manufacturer_name", "postal", "date_key", "model")
+
+
 def fill_ledger_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Load the scheduled windows that earlier runs skipped; the facts published, with their window.
 

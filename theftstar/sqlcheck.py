@@ -121,6 +121,8 @@ STATEMENTS.update({
     "retry_rejected_reports": ("plans/retry_rejected_reports.sql", {
         **_ACCEPTED, "bike_details": "details_as_judged", "incident_feed": "feed_as_judged",
         "first_judged": "classified_candidates"}),
+    "recover_unknown_manufacturers": ("plans/recover_unknown_manufacturers.sql", {
+        **_ACCEPTED, **_FEED, "aliases": "manufacturer_aliases", "classified": "classified_candidates", "guesses": "manufacturer_from_title"}),
     "fill_ledger_gaps": ("plans/fill_ledger_gaps.sql", {**_ACCEPTED, "gaps": "ledger_coverage_gaps"}),
     "stale_detail_fetches": ("operators/stale_detail_fetches.sql", {**_ACCEPTED, **_FEED, **_DETAILS}),
     "model_year_mismatch": ("operators/model_year_mismatch.sql", {**_ACCEPTED, **_FEED}),
