@@ -12,6 +12,7 @@ TEXTS = [None, "", " \n", "a b a b c!", "The cat, the DOG.", "b b b b", "é é a
 
 
 def plain(texts, target):
+    """Scores by models counted anew for each text, from all others; ``target`` lists places in ``texts``."""
     tokens = lambda t: re.findall(r"[0-9a-zA-Z\x80-\U0010ffff]+|[!-/:-@\[-`{-~]+", t or "")
     known = {w.lower() for t in texts for w in tokens(t)}
 
@@ -29,9 +30,13 @@ def plain(texts, target):
         one = lambda w: (single[w] + 1) / (total + width)
         return lambda a, b: math.log((two[a, b] * scale + SMOOTHING * one(b)) / (before[a] + SMOOTHING))
 
-    count = lambda ts: sum(len(pairs(t)) for t in ts)
-    p, q = model(target, 1), model(texts, count(target) / count(texts))
-    return [sum(q(*x) - p(*x) for x in pairs(t)) / max(len(pairs(t)), 1) for t in texts]
+    def score(i):
+        others, wanted = ([texts[k] for k in ids if k != i] for ids in (range(len(texts)), target))
+        count = lambda ts: sum(len(pairs(t)) for t in ts)
+        p, q = model(wanted, 1), model(others, count(wanted) / max(count(others), 1))
+        return sum(q(*x) - p(*x) for x in pairs(texts[i])) / max(len(pairs(texts[i])), 1)
+
+    return [score(i) for i in range(len(texts))]
 
 
 @pytest.mark.parametrize("part_bytes", [lmscore.PART_BYTES, 1000])
@@ -39,7 +44,7 @@ def test_scores_equal_the_plain_models(spark, monkeypatch, part_bytes):
     monkeypatch.setattr(lmscore, "PART_BYTES", part_bytes)
     docs = documents(spark, TEXTS)
     got = cross_entropy_difference(spark, docs, docs.filter("doc_id in (3, 8)")).orderBy("doc_id").collect()
-    want = plain(TEXTS, [TEXTS[3], TEXTS[8]])
+    want = plain(TEXTS, [3, 8])
     assert all(abs(r.score - w) < 1e-4 for r, w in zip(got, want, strict=True))
 
 
@@ -47,9 +52,9 @@ def test_rare_words_count_in_a_large_vocabulary(spark):
     common = " ".join(f"w{i} w{i}" for i in range(3000))
     texts = [common, "rare find", "rare find", "odd thing", "odd thing"]
     docs = documents(spark, texts)
-    got = [r.score for r in cross_entropy_difference(spark, docs, docs.filter("doc_id = 1")).orderBy("doc_id").collect()]
+    got = [r.score for r in cross_entropy_difference(spark, docs, docs.filter("doc_id in (1, 2)")).orderBy("doc_id").collect()]
     assert got[2] < got[4]
-    assert all(abs(s - w) < 1e-4 for s, w in zip(got, plain(texts, texts[1:2]), strict=True))
+    assert all(abs(s - w) < 1e-4 for s, w in zip(got, plain(texts, [1, 2]), strict=True))
 
 
 def test_empty_tables(spark):

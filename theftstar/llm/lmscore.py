@@ -3,7 +3,8 @@
 Both models are bigram models over every token of the corpus, with the same smoothing;
 the background's counts are scaled to the target's number of tokens, so that size alone
 makes no difference. A document's score is the mean loss per token under the target model
-minus that under the background model.
+minus that under the background model. Its own tokens count in neither model, so that
+documents of the target are judged like all others.
 
 The counts stay in tables that grow with the corpus. Documents are dealt into parts; each part
 sends its distinct tokens and pairs to buckets by their hashes, gets back how often they
@@ -49,18 +50,20 @@ class Bigrams:
     """
 
     def __init__(self, texts: pa.Array):
-        tokens, rows, done = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], 0
+        tokens, rows, done = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)], 0
         for data, offsets in text_runs(texts):
             found, places = hashed_tokens(data, offsets)
             tokens.append(found)
-            rows.append(places + done)
+            rows.append((places + done).astype(np.int32))
             done += len(offsets) - 1
         self.rows = np.concatenate(rows)
-        distinct, self.own = np.unique(np.concatenate(tokens).view(np.uint64), return_inverse=True)
-        self.size = len(distinct)
-        self.before = np.r_[self.size, self.own[:-1]][:len(self.own)]
-        self.before[np.r_[True, self.rows[1:] != self.rows[:-1]][:len(self.own)]] = self.size
-        pairs, self.pair = np.unique(self.before * (self.size + 1) + self.own, return_inverse=True)
+        distinct, own = np.unique(np.concatenate(tokens).view(np.uint64), return_inverse=True)
+        del tokens, rows
+        self.own, self.size = own.astype(np.int32), len(distinct)
+        self.before = np.r_[np.int32(self.size), self.own[:-1]][:len(own)]
+        self.before[np.r_[True, self.rows[1:] != self.rows[:-1]][:len(own)]] = self.size
+        pairs, pair = np.unique(self.before * np.int64(self.size + 1) + self.own, return_inverse=True)
+        self.pair = pair.astype(np.int32)
         self.first, self.second = np.divmod(pairs, self.size + 1)
         firsts = scramble(np.r_[distinct, np.uint64(1)])  # zero would give the pairs at a start the keys of firsts
         both = ngram_hashes(np.stack([firsts[self.first], distinct[self.second]], axis=1).ravel(), 2)[::2]
@@ -74,28 +77,45 @@ class Bigrams:
         return np.concatenate([np.bincount(self.own[at], minlength=self.size), np.bincount(self.before[at], minlength=self.size + 1),
                                np.bincount(self.pair[at], minlength=len(self.first))])
 
-    def scores(self, every: np.ndarray, target: np.ndarray, totals: tuple[int, int, int], rows: int) -> tuple[np.ndarray, np.ndarray]:
-        """Number of tokens and score of each text, from the counts of the keys in all documents and in the target."""
+    def _within_rows(self, ids: np.ndarray) -> np.ndarray:
+        """For each token, how often its id stands in the same row."""
+        _, places, counts = np.unique(self.rows * np.int64(len(self.keys)) + ids, return_inverse=True, return_counts=True)
+        return counts[places]
+
+    def scores(self, every: np.ndarray, target: np.ndarray, totals: tuple[int, int, int],
+               chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Number of tokens and score of each text, from the counts of the keys in all documents and in the target.
+
+        ``chosen`` tells which texts belong to the target. Each text is scored without its own counts.
+        """
         n_every, n_target, n_distinct = totals
+        n = np.bincount(self.rows, minlength=len(chosen))
+        own = [self._within_rows(ids) for ids in (self.own, self.before, self.pair)]
+        places = (self.own, self.before + self.size, self.pair + (2 * self.size + 1))
+        left = n_target - n * chosen
+        scale = left / np.maximum(n_every - n, 1)
 
-        def log_probabilities(counts: np.ndarray) -> np.ndarray:
-            single, before, both = np.split(counts, [self.size, 2 * self.size + 1])
-            likely = (single + 1) / (n_target + n_distinct + 2)
-            return np.log((both + SMOOTHING * likely[self.second]) / (before[self.first] + SMOOTHING))
+        def log_probabilities(counts: np.ndarray, less: np.ndarray, times: np.ndarray) -> np.ndarray:
+            single, before, both = ((counts[at] - less * x) * times for at, x in zip(places, own))
+            likely = (single + 1) / (left[self.rows] + n_distinct + 2)
+            return np.log((both + SMOOTHING * likely) / (before + SMOOTHING))
 
-        differences = log_probabilities(every * (n_target / max(n_every, 1))) - log_probabilities(target)
-        n = np.bincount(self.rows, minlength=rows)
-        return n, np.bincount(self.rows, differences[self.pair], minlength=rows) / np.maximum(n, 1)
+        differences = log_probabilities(every, 1, scale[self.rows]) - log_probabilities(target, chosen[self.rows], 1)
+        return n, np.bincount(self.rows, differences, minlength=len(chosen)) / np.maximum(n, 1)
 
 
 def _pack(numbers: np.ndarray) -> bytes:
-    """64-bit numbers with their first bytes together, then their second bytes and so on, which compresses well."""
-    return numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
+    """64-bit numbers, compressed with their first bytes together, then their second bytes and so on."""
+    return zstandard.compress(numbers.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
 
+def _unpack(parts: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
+    """The numbers of each packed row."""
+    return [np.frombuffer(zstandard.decompress(p.as_py()), np.uint8).reshape(8, -1).T.copy().view(kind).ravel() for p in parts]
 
-def _unpack(parts: pa.ChunkedArray, kind: type) -> np.ndarray:
-    numbers = [np.frombuffer(p, np.uint8).reshape(8, -1).T.copy().view(kind).ravel() for p in parts.to_pylist()]
-    return np.concatenate([np.zeros(0, kind), *numbers])
+
+def _joined(parts: list[np.ndarray], kind: type) -> np.ndarray:
+    return np.concatenate([np.zeros(0, kind), *parts])
 
 
 def _compressed(texts: pa.Array) -> pa.Array:
@@ -112,10 +132,15 @@ _COUNTS = "part long, bucket long, keys binary, every binary, target binary"
 _TOTALS = "part long, bucket long, every binary, target binary, n_every long, n_target long, n_distinct long"
 
 
+def _chosen(docs: pa.Table, wanted: pa.Table) -> np.ndarray:
+    """Which documents belong to the target; those without an id do not."""
+    return pc.and_(pc.is_valid(docs["doc_id"]), pc.is_in(docs["doc_id"], wanted["doc_id"])).to_numpy()
+
+
 def _count(docs: pa.Table, wanted: pa.Table, buckets: int) -> pa.Table:
     """The keys of a part and their counts, one row for each bucket."""
     found = Bigrams(_texts(docs["packed"]))
-    chosen = pc.and_(pc.is_valid(docs["doc_id"]), pc.is_in(docs["doc_id"], wanted["doc_id"])).to_numpy()
+    chosen = _chosen(docs, wanted)
     keys = found.keys[found.order]
     every, target = (found.counts(x)[found.order] for x in (np.ones(len(chosen), bool), chosen))
     bucket = ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
@@ -128,12 +153,13 @@ def _count(docs: pa.Table, wanted: pa.Table, buckets: int) -> pa.Table:
 
 def _total(counts: pa.Table) -> pa.Table:
     """Each part's keys of one bucket, in their order, with the counts of all parts together."""
-    keys, places = np.unique(_unpack(counts["keys"], np.uint64), return_inverse=True)
-    cuts = np.cumsum([len(k) // 8 for k in counts["keys"].to_pylist()])[:-1]
+    parts = _unpack(counts["keys"], np.uint64)
+    cuts = np.cumsum([len(p) for p in parts])[:-1]
+    keys, places = np.unique(_joined(parts, np.uint64), return_inverse=True)
     single = keys % np.uint64(2) == 1
     columns, sums = {}, {"n_distinct": single.sum()}
     for name in ("every", "target"):
-        total = np.bincount(places, _unpack(counts[name], np.int64)).astype(np.int64)
+        total = np.bincount(places, _joined(_unpack(counts[name], np.int64), np.int64)).astype(np.int64)
         columns[name] = pa.array([_pack(x) for x in np.split(total[places], cuts)], pa.binary())
         sums[f"n_{name}"] = total[single].sum()
     once = lambda n: pa.array([int(n)] + [0] * (len(counts) - 1), pa.int64())
@@ -142,12 +168,14 @@ def _total(counts: pa.Table) -> pa.Table:
 
 
 def _score(docs: pa.Table, counts: pa.Table, totals: tuple[int, int, int]) -> pa.Table:
+    """Scores of a part's documents from its keys' counts; rows without a bucket name the documents of the target."""
     n, scores = np.zeros(0, np.int64), np.zeros(0)
     if len(docs):
-        found, counts = Bigrams(_texts(docs["packed"])), counts.sort_by("bucket")
+        chosen = _chosen(docs, counts.filter(pc.is_null(counts["bucket"])))
+        found, counts = Bigrams(_texts(docs["packed"])), counts.filter(pc.is_valid(counts["bucket"])).sort_by("bucket")
         every, target = np.zeros((2, len(found.keys)), np.int64)
-        every[found.order], target[found.order] = _unpack(counts["every"], np.int64), _unpack(counts["target"], np.int64)
-        n, scores = found.scores(every, target, totals, len(docs))
+        every[found.order], target[found.order] = (_joined(_unpack(counts[x], np.int64), np.int64) for x in ("every", "target"))
+        n, scores = found.scores(every, target, totals, chosen)
     return pa.table({"doc_id": docs["doc_id"], "n_tokens": pa.array(n, pa.int64()), "score": pa.array(scores, pa.float64())})
 
 
@@ -156,7 +184,7 @@ def cross_entropy_difference(spark: SparkSession, docs: DataFrame, target: DataF
 
     All documents are the background; those whose doc_id stands in ``target`` are of the
     wanted kind. Scores below zero mean closer to the target. A text without tokens (null, empty,
-    white space) scores zero, and so does every text if the target is empty.
+    white space) scores zero, and so does every text if the target holds no other text.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = size // PART_BYTES + 1
@@ -172,5 +200,6 @@ def cross_entropy_difference(spark: SparkSession, docs: DataFrame, target: DataF
         counts.groupBy("bucket").applyInArrow(_total, _TOTALS).write.parquet(path)
     found = spark.read.schema(_TOTALS).parquet(path)
     totals = tuple(x or 0 for x in found.agg(F.sum("n_every"), F.sum("n_target"), F.sum("n_distinct")).first())
-    return (packed.groupBy("part").cogroup(found.select("part", "bucket", "every", "target").groupBy("part"))
+    known = found.select("part", "bucket", "every", "target").unionByName(wanted, allowMissingColumns=True)
+    return (packed.groupBy("part").cogroup(known.groupBy("part"))
             .applyInArrow(lambda part, own: _score(part, own, totals), docs.select("doc_id").schema.add("n_tokens", "long").add("score", "double")))
