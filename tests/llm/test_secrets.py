@@ -3,8 +3,12 @@
 import base64
 import gzip
 import re
+import time
+import zlib
 from urllib.parse import quote
 
+import pytest
+
 from rows import documents
 from theftstar.llm import secrets
 
@@ -42,6 +46,43 @@ def test_nested_layers_map_to_their_place():
     assert secrets.find_secrets(f"{coded} x")[1] == [("access", 0, len(coded))]
 
 
+B64 = lambda data: base64.b64encode(data).decode()
+FILLER = bytes(range(32, 127)) * 3
+
+
+@pytest.mark.parametrize("coded", [
+    base64.encodebytes(b"x" * 45 + KEY.encode() + FILLER).decode(),
+    "https://example.com/cb/" + B64(b"to " + KEY.encode()),
+    "https://example.com/cb/" + B64(gzip.compress(KEY.encode())),
+    B64(b"\x1b[31m " + KEY.encode() + b" \x00\x01"),
+    B64(f"key {KEY} é".encode("utf-16")),
+    B64(f"key {KEY}".encode("utf-16-be")),
+    B64(gzip.compress(b"first") + gzip.compress(KEY.encode())),
+    quote(gzip.compress(FILLER + KEY.encode())),
+    quote(zlib.compress(FILLER + KEY.encode(), 9)),
+    B64(gzip.compress(bytes(70 << 20) + KEY.encode())),
+], ids=["wrapped", "path", "packed in a path", "control characters", "utf-16", "utf-16-be", "second member",
+        "url bytes", "zlib url bytes", "large"])
+def test_encoded_keys_are_found(coded):
+    for text in (coded, f"ü see {coded}\nthe end"):
+        base, every = secrets.find_secrets(text)
+        assert not base and {kind for kind, _, _ in every} == {"access"}
+        assert all(text.index(coded[:4]) <= a < b <= len(text) for _, a, b in every)
+
+
+def test_clean_texts_stay_clean():
+    for text in ("supercalifragilisticexpialidocious/and/other/long-words", B64(FILLER), "x^2 + y^2 is 50% of it",
+                 "\n".join(["word" * 8] * 50)):
+        assert secrets.find_secrets(text) == ([], [])
+
+
+def test_repeated_encoding_takes_linear_time():
+    for start, again, last in (("%", "25", "41"), ("\\", "u005c", "u0041"), ("&", "#38;", "#65;")):
+        text, began = start + again * 40_000 + last + KEY[1:], time.monotonic()
+        assert ("access", 0, len(text)) in secrets.find_secrets(text)[1]
+        assert time.monotonic() - began < 5
+
+
 def test_odd_layers_end():
     for text in ("%" * 999, "%25" * 500 + "41", "\\u{ffffff}&#9999999;\\ud83d", "%ff%fe" + "A" * 5000):
         secrets.find_secrets(text)

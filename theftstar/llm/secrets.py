@@ -9,16 +9,16 @@ came from, so a credential found inside one is reported at its place in the text
 from __future__ import annotations
 
 import base64
-import binascii
 import bz2
 import lzma
 import re
 import zlib
-from collections import deque
 from collections.abc import Iterator
+from urllib.parse import unquote_to_bytes
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 import zstandard
 from pyspark.sql import functions as F
 
@@ -33,11 +33,28 @@ _HEX = re.compile(r"[0-9a-f]{16,}")
 
 _PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _ESCAPE = re.compile(r"\\u\{([0-9A-Fa-f]{1,6})\}|\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})|&#([0-9]{1,7});|&#[xX]([0-9A-Fa-f]{1,6});")
-#: The shortest credential has 16 characters, which take 22 characters of base64.
-_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{22,}")
+#: Escapes of the sign that starts an escape, as repeated encoding leaves them: %252541, \\u005cu0041, &#38;#65;
+_CHAINS = ((re.compile(r"%(?:25)+(?=[0-9A-Fa-f]{2})"), "%"),
+           (re.compile(r"\\(?:u005[cC]|x5[cC])+(?=[ux])"), "\\"),
+           (re.compile(r"&(?:#38;)+(?=#)"), "&"))
 
-#: A compressed part that unfolds to more than this many bytes is not searched.
-MAX_UNPACKED = 64 << 20
+#: The shortest credential has 16 characters, which take 22 characters of base64. Lines of nothing else go on with it.
+_BASE64 = re.compile(r"""[A-Za-z0-9+/_-]{22,}+(?:\r?\n[\x20\t]*+[A-Za-z0-9+/_-]++(?==*["'<]?[\x20\t]*(?:[\r\n]|\Z)))*""")
+_BREAKS = re.compile(r"[\r\n\x20\t]+")
+_STANDARD = str.maketrans("-_", "+/")
+
+#: Compressed bytes as URLs carry them: escapes beyond ASCII between letters that need none.
+_HIGH_ESCAPE = re.compile(r"%[89A-Fa-f][0-9A-Fa-f]")
+_URL_BYTES = re.compile(r"(?:%[0-9A-Fa-f]{2}|[A-Za-z0-9_.~/+-])++")
+
+#: First bytes of gzip, zlib, bzip2, xz and Zstandard streams.
+_PACKED = re.compile(rb"\x1f\x8b\x08|x[\x01\x5e\x9c\xda]|BZh[1-9]1AY&SY|\xfd7zXZ\x00|\x28\xb5\x2f\xfd")
+_READABLE = re.compile(rb"[\x20-\x7e]{16}")
+
+#: Unpacked content is searched in windows of about this many bytes, each of which repeats the end of the one before.
+WINDOW = 4 << 20
+OVERLAP = 1 << 18
+_FEED = 1 << 16
 
 _SPAN = "array<struct<kind: string, start: int, end: int>>"
 RESULT = f"base {_SPAN}, all {_SPAN}"
@@ -59,8 +76,11 @@ def scan(text: str) -> Iterator[Span]:
 class Layer:
     """A text with the place in the document that each of its characters came from."""
 
-    def __init__(self, text: str, starts: np.ndarray, ends: np.ndarray):
-        self.text, self.starts, self.ends = text, starts, ends
+    def __init__(self, text: str, starts: np.ndarray, ends: np.ndarray, data: bytes = b""):
+        self.text, self.starts, self.ends, self.data = text, starts, ends, data
+
+    def key(self) -> bytes:
+        return xxhash.xxh3_128_digest(self.data or self.text.encode("utf-8", "surrogatepass"))
 
     def spliced(self, parts: list[tuple[int, int, str, list[int]]]) -> Layer:
         """The layer with text[a:b] replaced for each part (a, b, new, cuts).
@@ -77,9 +97,13 @@ class Layer:
         return Layer("".join([*text, self.text[done:]]), np.concatenate([*starts, self.starts[done:]]),
                      np.concatenate([*ends, self.ends[done:]]))
 
-    def inner(self, a: int, b: int, text: str) -> Layer:
-        """A text unpacked from text[a:b], all of which counts as its place."""
-        return Layer(text, np.full(len(text), self.starts[a]), np.full(len(text), self.ends[b - 1]))
+    def inner(self, a: int, b: int, data: bytes) -> Layer:
+        """Bytes unpacked from text[a:b], all of which counts as their place.
+
+        Zero bytes are left out of the text, so that UTF-16 reads like ASCII.
+        """
+        text = data.replace(b"\0", b"").decode("utf-8", "surrogateescape")
+        return Layer(text, np.broadcast_to(self.starts[a], len(text)), np.broadcast_to(self.ends[b - 1], len(text)), data)
 
 
 def _percent_parts(text: str) -> list[tuple[int, int, str, list[int]]]:
@@ -100,54 +124,73 @@ def _escape_parts(text: str) -> list[tuple[int, int, str, list[int]]]:
     return parts
 
 
-def _unpack(data: bytes) -> bytes | None:
-    """The content of compressed bytes, or None if they are not compressed or too large."""
+def _content(data: bytes, at: int) -> Iterator[bytes]:
+    """The content of the compressed stream that starts at a byte, in pieces; a broken stream ends early."""
     try:
-        if data[:2] == b"\x1f\x8b":
-            tool = zlib.decompressobj(31)
-        elif data[:1] == b"\x78" and len(data) > 1 and int.from_bytes(data[:2], "big") % 31 == 0:
-            tool = zlib.decompressobj()
-        elif data[:3] == b"BZh":
-            tool = bz2.BZ2Decompressor()
-        elif data[:6] == b"\xfd7zXZ\x00":
-            tool = lzma.LZMADecompressor()
-        elif data[:4] == b"\x28\xb5\x2f\xfd":
-            with zstandard.ZstdDecompressor().stream_reader(data) as stream:
-                out = stream.read(MAX_UNPACKED + 1)
-            return out if len(out) <= MAX_UNPACKED else None
-        else:
-            return None
-        out = tool.decompress(data, MAX_UNPACKED + 1)
-        return out if len(out) <= MAX_UNPACKED else None
+        if data[at] == 0x28:
+            with zstandard.ZstdDecompressor().stream_reader(memoryview(data)[at:]) as stream:
+                while piece := stream.read(_FEED):
+                    yield piece
+            return
+        tool = {0x42: bz2.BZ2Decompressor, 0xFD: lzma.LZMADecompressor}.get(data[at], lambda: zlib.decompressobj(47))()
+        for first in range(at, len(data), _FEED):
+            rest, piece = data[first:first + _FEED], None
+            while rest or piece is None or len(piece) == _FEED:
+                piece = tool.decompress(rest, _FEED)
+                yield piece
+                if tool.eof:
+                    return
+                rest = getattr(tool, "unconsumed_tail", b"")
     except (zlib.error, OSError, EOFError, ValueError, lzma.LZMAError, zstandard.ZstdError):
-        return None
+        return
 
 
-def _as_text(data: bytes) -> str | None:
-    """Decoded bytes as text, through any compression; packed bytes that hold no text give None."""
-    while (inner := _unpack(data)) is not None and inner != data:
-        data = inner
-    try:
-        text = data.decode("utf-8")
-    except UnicodeDecodeError:
-        return None
-    return text if text.isprintable() or not re.search(r"[\x00-\x08\x0e-\x1f]", text) else None
+def _windows(pieces: Iterator[bytes]) -> Iterator[bytes]:
+    window, fresh = bytearray(), 0
+    for piece in pieces:
+        window += piece
+        fresh += len(piece)
+        if fresh >= WINDOW:
+            yield bytes(window)
+            del window[:-OVERLAP]
+            fresh = 0
+    if fresh:
+        yield bytes(window)
+
+
+def _decoded(coded: str) -> Iterator[bytes]:
+    """What base64 stands for, read from each of its first four characters: it may follow others, as in a path."""
+    coded = _BREAKS.sub("", coded).translate(_STANDARD)
+    for first in range(4):
+        part = coded[first:]
+        part = part[:-1] if len(part) % 4 == 1 else part
+        data = base64.b64decode(part + "=" * (-len(part) % 4))
+        if _PACKED.search(data) or _READABLE.search(data.replace(b"\0", b"")):
+            yield data
 
 
 def inner_layers(layer: Layer) -> Iterator[Layer]:
     """What the encoded parts of a layer stand for."""
-    if "%" in layer.text and (parts := _percent_parts(layer.text)):
-        yield layer.spliced(parts)
-    if ("\\" in layer.text or "&#" in layer.text) and (parts := _escape_parts(layer.text)):
-        yield layer.spliced(parts)
-    for m in _BASE64.finditer(layer.text):
-        coded = m[0].replace("-", "+").replace("_", "/")
-        try:
-            text = _as_text(base64.b64decode(coded + "=" * (-len(coded) % 4)))
-        except binascii.Error:
-            continue
-        if text:
-            yield layer.inner(m.start(), m.end(), text)
+    text = layer.text
+    for m in _PACKED.finditer(layer.data):
+        for window in _windows(_content(layer.data, m.start())):
+            yield layer.inner(0, len(text), window)
+    for chain, sign in _CHAINS:
+        if parts := [(m.start(), m.end(), sign, [0, m.end() - m.start()]) for m in chain.finditer(text)]:
+            yield layer.spliced(parts)
+            break
+    else:
+        if "%" in text and (parts := _percent_parts(text)):
+            yield layer.spliced(parts)
+        if ("\\" in text or "&#" in text) and (parts := _escape_parts(text)):
+            yield layer.spliced(parts)
+    if _HIGH_ESCAPE.search(text):
+        for m in _URL_BYTES.finditer(text):
+            if "%" in m[0] and _PACKED.search(data := unquote_to_bytes(m[0].replace("+", " "))):
+                yield layer.inner(m.start(), m.end(), data)
+    for m in _BASE64.finditer(text):
+        for data in _decoded(m[0]):
+            yield layer.inner(m.start(), m.end(), data)
 
 
 def find_secrets(text: str | None) -> tuple[list[Span], list[Span]]:
@@ -155,7 +198,7 @@ def find_secrets(text: str | None) -> tuple[list[Span], list[Span]]:
 
     Spans are (kind, start, end) in characters, sorted by start, kind and end. A
     null text has none. A layer seen before is not searched again, so parts that
-    decode to each other end.
+    decode to each other end. Compressed content of any size is searched, in windows.
     """
     order = lambda span: (span[1], KINDS.index(span[0]), span[2])
     text = text or ""
@@ -163,13 +206,16 @@ def find_secrets(text: str | None) -> tuple[list[Span], list[Span]]:
     if not ("%" in text or "\\" in text or "&#" in text or _BASE64.search(text)):
         return base, base
     places = np.arange(len(text) + 1)
-    work, seen, found = deque([Layer(text, places[:-1], places[1:])]), {text}, set(base)
+    whole = Layer(text, places[:-1], places[1:])
+    work, seen, found = [inner_layers(whole)], {whole.key()}, set(base)
     while work:
-        for layer in inner_layers(work.popleft()):
-            if layer.text not in seen:
-                seen.add(layer.text)
-                found |= {(kind, int(layer.starts[a]), int(layer.ends[b - 1])) for kind, a, b in scan(layer.text)}
-                work.append(layer)
+        layer = next(work[-1], None)
+        if layer is None:
+            work.pop()
+        elif (key := layer.key()) not in seen:
+            seen.add(key)
+            found |= {(kind, int(layer.starts[a]), int(layer.ends[b - 1])) for kind, a, b in scan(layer.text)}
+            work.append(inner_layers(layer))
     return base, sorted(found, key=order)
 
 
