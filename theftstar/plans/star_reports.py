@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from theftstar.functions.times import event_month
-from theftstar.operators import analytics, detail_audits
+from theftstar.operators import analytics, detail_audits, outlook
 from theftstar.operators.validate import REPORT_KEY
 from theftstar.plans import jobs, shared
 from theftstar.plans.intake import Intake
@@ -194,3 +194,15 @@ def monthly_partitioned_export(spark: SparkSession, folder: str, target: str | N
 def double_counted_thefts(spark: SparkSession, folder: str) -> DataFrame:
     """Thefts that the loaded facts hold more than once, under different titles."""
     return detail_audits.double_counted_thefts(_reports(spark, folder))
+
+
+def forecast_area_thefts(spark: SparkSession, folder: str, first_month: str = "2021-08", months: int = 12) -> DataFrame:
+    """Expected thefts per postal area and month from the history before, beside what then happened."""
+    return outlook.forecast_area_thefts(_facts(spark, folder), first_month, months)
+
+
+def near_repeat_thefts(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of thefts by distance and days apart, beside the number that chance would give."""
+    path = work_folder(spark, "thefts-by-day")
+    outlook.thefts_by_place_and_day(_reports(spark, folder)).write.parquet(path)
+    return outlook.near_repeat_thefts(spark.read.parquet(path))

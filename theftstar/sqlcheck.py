@@ -127,6 +127,7 @@ STATEMENTS.update({
     "stale_detail_fetches": ("operators/stale_detail_fetches.sql", {**_ACCEPTED, **_FEED, **_DETAILS}),
     "model_year_mismatch": ("operators/model_year_mismatch.sql", {**_ACCEPTED, **_FEED}),
     "double_counted_thefts": ("operators/double_counted_thefts.sql", {**_FACTS, **_FEED}),
+    "near_repeat_thefts": ("operators/near_repeat_thefts.sql", {**_FACTS, **_FEED}),
     "details_to_fetch": ("operators/details_to_fetch.sql", {**_FEED, **_DETAILS}),
 })
 
