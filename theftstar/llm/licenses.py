@@ -1,8 +1,10 @@
 """Tell under which licence files stand, from their notices and their folders' licence files.
 
-Lines are compared with licence templates by the cosine of their TF-IDF vectors. Few
-lines come near any template: a line that reaches the threshold must hold one of the heavy
-terms without which the template's remaining terms are too light, so only such lines are compared.
+Notices are compared with licence templates by the cosine of their TF-IDF vectors, as
+whole runs of words: line ends and comment signs do not count. Few runs come near any
+template: one that reaches the threshold must hold one of the heavy terms without which
+the template's remaining terms are too light. So a template is compared with all runs
+of as many words as it has, but only around its heavy terms.
 A file without a notice of its own takes the licence of the nearest folder above it that
 has a licence file.
 
@@ -18,16 +20,21 @@ from pyspark.sql import functions as F
 
 from theftstar.session import work_folder
 
-#: Short notices and first sentences of common licences.
+#: Usual notices, file headers and titles of common licences.
 TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License."),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "You can redistribute it and/or modify it under the terms of the GNU General Public License, either version 3 of the License, or any later version."),
+    ("GPL-3.0", "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("GPL-3.0", "GNU General Public License Version 3, 29 June 2007"),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("GPL-2.0", "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."),
+    ("GPL-2.0", "GNU General Public License Version 2, June 1991"),
     ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    ("LGPL-3.0", "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
@@ -45,8 +52,8 @@ _SPLIT = "[^a-z0-9]+"
 
 
 def terms_of(text: Column) -> Column:
-    """Lower-case words of a line; an empty one may stand at either end."""
-    return F.split(F.lower(text), _SPLIT)
+    """Lower-case words of a text."""
+    return F.array_remove(F.split(F.lower(text), _SPLIT), "")
 
 
 def document_counts(files: DataFrame, terms: list[str]) -> tuple[int, dict[str, int]]:
@@ -57,45 +64,74 @@ def document_counts(files: DataFrame, terms: list[str]) -> tuple[int, dict[str,
     return counts.pop("", 0), counts
 
 
+class Template:
+    """A licence template: its terms by number, from one, and the heavy ones among them."""
+
+    def __init__(self, licence: str, words: list[int], weights: list[float], threshold: float):
+        self.licence, self.size = licence, len(words)
+        length = math.sqrt(sum((words.count(t) * weights[t]) ** 2 for t in set(words)))
+        share = {t: words.count(t) * weights[t] / length for t in set(words)}
+        #: What one word of each term adds to the product with this template.
+        self.gains = [share.get(t, 0.0) * weights[t] for t in range(len(weights))]
+        self.heavy, rest = [], 1.0
+        for t in sorted(share, key=lambda t: (-share[t], t)):
+            if rest < threshold ** 2:
+                break
+            self.heavy.append(t)
+            rest -= share[t] ** 2
+
+
 class LicenceMatcher:
-    """TF-IDF vectors of templates, with term weights from a corpus of files."""
+    """TF-IDF vectors of templates, with term weights from a corpus of files.
+
+    Words that stand in no template have the number zero and weigh one each.
+    """
 
     def __init__(self, files: DataFrame, templates: list[tuple[str, str]], threshold: float = THRESHOLD):
-        split = lambda text: [t for t in "".join(c if c.isascii() and c.isalnum() else " " for c in text.lower()).split()]
+        split = lambda text: "".join(c if c.isascii() and c.isalnum() else " " for c in text.lower()).split()
         self.threshold = threshold
         self.terms = sorted({t for _, text in templates for t in split(text)})
         total, counts = document_counts(files, self.terms)
-        self.weights = [1 + math.log((total + 1) / (counts.get(t, 0) + 1)) for t in self.terms]
-        self.vectors, heavy = [], set()
-        for name, text in templates:
-            own = split(text)
-            vector = [own.count(t) * w for t, w in zip(self.terms, self.weights)]
-            size = math.hypot(*vector)
-            self.vectors.append((name, [x / size for x in vector]))
-            rest = 1.0
-            for x, t in sorted(zip(self.vectors[-1][1], self.terms), reverse=True):
-                if rest < threshold ** 2:
-                    break
-                heavy.add(t)
-                rest -= x * x
-        self.heavy = rf"(?i)(?<![a-z0-9])({'|'.join(sorted(heavy))})(?![a-z0-9])"
-
-    def _score(self, words: Column) -> Column:
-        """The best template of a line's words as (score, licence); words of no template weigh one each."""
-        counts = F.transform(F.array(*map(F.lit, self.terms)), lambda t: F.size(words) - F.size(F.array_remove(words, t)))
-        add = lambda a, x: a + x
-        vector = F.zip_with(counts, F.array(*map(F.lit, self.weights)), lambda n, w: n * w)
-        known = F.aggregate(counts, F.lit(0), add)
-        length = F.sqrt(F.aggregate(vector, F.lit(0.0), lambda a, x: a + x * x) + F.size(F.array_remove(words, "")) - known)
-        found = [F.struct((F.aggregate(F.zip_with(vector, F.array(*map(F.lit, own)), lambda x, y: x * y), F.lit(0.0), add) / length)
-                          .alias("score"), F.lit(name).alias("licence")) for name, own in self.vectors]
-        return F.array_max(F.array(*found))
-
-    def best(self, text: Column) -> Column:
-        """The best (score, licence) among a text's lines, or null if none reaches the threshold."""
-        lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(self.heavy))
-        found = F.array_max(F.transform(F.transform(lines, terms_of), self._score))
-        return F.when(text.rlike(self.heavy), F.when(found["score"] >= self.threshold, found))
+        self.weights = [1.0] + [1 + math.log((total + 1) / (counts.get(t, 0) + 1)) for t in self.terms]
+        number = {t: n for n, t in enumerate(self.terms, 1)}
+        self.templates = [Template(name, [number[t] for t in split(text)], self.weights, threshold) for name, text in templates]
+        self.heavy = sorted({t for template in self.templates for t in template.heavy})
+        self.pattern = rf"(?i)(?<![a-z0-9])({'|'.join(self.terms[t - 1] for t in self.heavy)})(?![a-z0-9])"
+
+    def numbers(self, text: Column) -> Column:
+        """The term numbers of a text's words; null where no heavy term stands in it."""
+        known = F.array(*map(F.lit, self.terms))
+        return F.when(text.rlike(self.pattern), F.transform(terms_of(text), lambda w: F.array_position(known, w).cast("int")))
+
+    def places(self, numbers: Column) -> Column:
+        """Where the heavy terms stand, from one."""
+        at = F.transform(numbers, lambda t, i: F.struct((i + 1).alias("at"), t.alias("term")))
+        return F.filter(at, lambda p: p["term"].isin(self.heavy))
+
+    def _score(self, template: Template, numbers: Column, start: Column) -> Column:
+        """The cosine of a template and the words from a start on; null if it is below the threshold."""
+        words = F.slice(numbers, start, F.lit(template.size))
+        values = lambda numbers: F.array(*map(F.lit, numbers))
+        total = lambda value: F.aggregate(words, F.lit(0.0), lambda a, t: a + value(t))
+        squares = values([w * w for w in self.weights])
+        product = total(lambda t: values(template.gains)[t])
+        repeats = lambda t: F.when(t == 0, 1).otherwise(F.size(words) - F.size(F.array_remove(words, t)))
+        # Repeated terms only lengthen a vector, so most words are ruled out without counting them.
+        near = product * product >= self.threshold ** 2 * (1 - 1e-9) * total(lambda t: squares[t])
+        cosine = F.round(product / F.sqrt(total(lambda t: squares[t] * repeats(t))), 9)
+        return F.when(near, F.when(cosine >= self.threshold, cosine))
+
+    def best(self, numbers: Column, places: Column) -> Column:
+        """The best (score, licence) of a text, or null if no template reaches the threshold."""
+        found = []
+        for t in self.templates:
+            own = F.filter(places, lambda p: p["term"].isin(t.heavy))
+            last = F.greatest(F.size(numbers) - t.size + 1, F.lit(1))
+            around = lambda p: F.sequence(F.greatest(p["at"] - t.size + 1, F.lit(1)), F.least(p["at"], last))
+            starts = F.array_distinct(F.flatten(F.transform(own, around)))
+            score = F.array_max(F.transform(starts, lambda s: self._score(t, numbers, s)))
+            found.append(F.struct(score.alias("score"), F.lit(t.licence).alias("licence")))
+        return F.array_max(F.filter(F.array(*found), lambda f: f["score"].isNotNull()))
 
 
 def scan_licences(spark: SparkSession, files: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
@@ -110,7 +146,9 @@ def scan_licences(spark: SparkSession, files: DataFrame, templates: list[tuple[s
     path = work_folder(spark, "licences")
     matcher = LicenceMatcher(files, templates, threshold)
     folder = F.when(F.col("path").contains("/"), F.regexp_replace("path", "/[^/]*$", "")).when(F.col("path").isNotNull(), "")
-    files.select("path", folder.alias("folder"), matcher.best(F.col("text")).alias("own")).write.parquet(path)
+    numbered = files.select("path", folder.alias("folder"), matcher.numbers(F.col("text")).alias("numbers"))
+    placed = numbered.withColumn("places", matcher.places(F.col("numbers")))
+    placed.select("path", "folder", matcher.best(F.col("numbers"), F.col("places")).alias("own")).write.parquet(path)
     found = spark.read.schema("path string, folder string, own struct<score: double, licence: string>").parquet(path)
     declared = (found.filter(F.regexp_extract("path", "[^/]*$", 0).rlike(LICENCE_FILE) & F.col("own").isNotNull())
                 .groupBy(F.col("folder").alias("above")).agg(F.min(F.struct((-F.col("own.score")).alias("loss"), "own.licence")).alias("rule")))
