@@ -47,19 +47,24 @@ def cases():
 def test_hits_equal_every_window_looked_up(spark):
     texts, items = cases()
     bench = spark.createDataFrame(items, "item_id long, text string")
-    docs = documents(spark, texts).withColumn("n_hit", F.lit("clash"))
-    for block in (1 << 20, 60):
-        hits = decontaminate.benchmark_hits(spark, "text", bench, block_chars=block)
-        got = docs.select("doc_id", hits.alias("h")).orderBy("doc_id").collect()
-        for row, text in zip(got, texts, strict=True):
-            h = row.h
-            assert (h.n_words, h.n_hit, h["items"]) == expected(text, items)
-            assert sum(s["last"] - s["first"] for s in h.spans) == h.n_hit
+    docs = documents(spark, texts).withColumn("n_hit", F.lit("clash")).withColumn("hits", F.lit("clash"))
+    got = decontaminate.benchmark_hits(spark, docs, bench).orderBy("row.doc_id").collect()
+    for (row, h), text in zip(got, texts, strict=True):
+        assert (row.text, row.hits) == (text, "clash")
+        assert (h.n_words, h.n_hit, h["items"]) == expected(text, items)
+        assert sum(s["last"] - s["first"] for s in h.spans) == h.n_hit
+
+
+def test_one_word_repeated_on_both_sides(spark):
+    bench = spark.createDataFrame([(1, "rain " * 400), (2, "rain " * 13 + "sun")], "item_id long, text string")
+    docs = documents(spark, ["rain " * 200_000, "rain " * 12, "x " + "rain " * 13 + "y"])
+    got = decontaminate.benchmark_hits(spark, docs, bench, ["doc_id"]).orderBy("row.doc_id").collect()
+    assert [(h.n_hit, h["items"]) for _, h in got] == [(200_000, ["1", "2"]), (0, []), (13, ["1", "2"])]
+    assert [tuple(s) for s in got[2].hits.spans] == [(1, 14)]
 
 
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "item_id long, text string")
-    hits = decontaminate.benchmark_hits(spark, "text", none)
-    row = documents(spark, ["a b c"]).select(hits.alias("h")).first().h
-    assert (row.n_words, row.n_hit, row["items"], row.spans) == (3, 0, [], [])
-    assert documents(spark, []).select(hits.alias("h")).count() == 0
+    h = decontaminate.benchmark_hits(spark, documents(spark, ["a b c"]), none).first().hits
+    assert (h.n_words, h.n_hit, h["items"], h.spans) == (3, 0, [], [])
+    assert decontaminate.benchmark_hits(spark, documents(spark, []), none).count() == 0

@@ -1,37 +1,43 @@
 """Find benchmark passages in training documents by winnowed fingerprints.
 
 Both sides keep the smallest hash of every ``SPAN - GRAM + 1`` consecutive word
-GRAM-grams. Two texts that share a run of SPAN words therefore keep at least
-one common hash inside it. Each common hash is extended word by word, and only
-shared runs of SPAN words or more count as hits. Benchmark items with fewer words
-are looked up whole.
+GRAM-grams, together with the words around it. Two texts that share a run of SPAN words
+therefore keep at least one common hash inside it. Documents and benchmark are joined by
+these hashes, each common hash is extended word by word, and only shared runs of SPAN
+words or more count as hits. Benchmark items with fewer words are looked up whole.
+
+Most fingerprints of documents stand in no benchmark: a bitmap of fixed size, sent to all
+tasks, keeps them out of the join.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from theftstar.llm.textbytes import LOWER, SpanHasher, ngram_hashes, text_runs, word_spans
+from theftstar.llm.textbytes import LOWER, SpanHasher, ngram_hashes, scramble, text_runs, word_spans
+from theftstar.session import work_folder
 
 SPAN = 13
 GRAM = 5
 REACH = SPAN - GRAM
 
-#: One broadcast holds at most this many benchmark characters; a larger benchmark is
-#: looked up in several blocks, one after another on each document.
-BLOCK_CHARS = 32_000_000
+#: Words kept with a fingerprint: its own and those within reach on both sides.
+AROUND = np.arange(-REACH, GRAM + REACH)
+
+#: The bitmap has 64 bits for each of these slots: 8 MB.
+SLOT_BITS = 20
 
 #: Words are runs of ASCII letters and digits and of all characters beyond ASCII.
 IS_WORD = np.zeros(256, bool)
 IS_WORD[48:58] = IS_WORD[97:123] = IS_WORD[128:] = True
 
-RESULT = ("n_words long, n_hit long, items array<string>, "
-          "spans array<struct<first: int, last: int>>")
+PRINTS = "array<struct<hash: long, size: int, near: binary, at: array<int>>>"
+SPANS = "array<struct<first: int, last: int>>"
 
 
 def hashed_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -58,130 +64,149 @@ def winnow(words: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return at, grams[at]
 
 
-class BenchmarkIndex:
-    """Fingerprints of a block of benchmark items, sorted for look-up."""
-
-    def __init__(self, items: list[tuple[str, str]]):
-        self.names = np.array([name for name, _ in items], dtype=object)
-        words, rows, base = [], [], 0
-        for data, offsets in text_runs(pa.array([text for _, text in items], pa.string())):
-            w, r = hashed_words(data, offsets)
-            words.append(w)
-            rows.append(r + base)
-            base += len(offsets) - 1
-        self.words = np.concatenate([*words, np.zeros(0, np.uint64)])
-        self.rows = np.concatenate([*rows, np.zeros(0, np.int64)])
-        at, hashes = winnow(self.words, self.rows)
-        order = np.argsort(hashes, kind="stable")
-        self.at, self.hashes = at[order], hashes[order]
-        self.short: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-        counts = np.bincount(self.rows, minlength=len(items))
-        firsts = np.cumsum(counts) - counts
-        for n in np.unique(counts[(counts > 0) & (counts < SPAN)]):
-            own = np.flatnonzero(counts == n)
-            hashes = ngram_hashes(self.words, int(n))[firsts[own]]
-            order = np.argsort(hashes, kind="stable")
-            self.short[int(n)] = (hashes[order], own[order])
-
-    def hits(self, words: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """First words, ends and item numbers of all shared runs in hashed texts."""
-        at, hashes = winnow(words, rows)
-        p, q = _pairs(hashes, self.hashes)
-        p, q = at[p], self.at[q]
-        left, right = np.zeros(len(p), np.int64), np.full(len(p), GRAM)
-        for reach, step in ((left, -1), (right, 1)):
-            alive = np.ones(len(p), bool)
-            for k in range(REACH):
-                a, b = (p - k - 1, q - k - 1) if step < 0 else (p + GRAM + k, q + GRAM + k)
-                inside = (a >= 0) & (b >= 0) & (a < len(words)) & (b < len(self.words))
-                a, b = np.where(inside, a, 0), np.where(inside, b, 0)
-                alive &= inside & (words[a] == self.words[b]) & (rows[a] == rows[p]) & (self.rows[b] == self.rows[q])
-                reach += alive
-        full = left + right >= SPAN
-        found = [(p[full] - left[full], p[full] + right[full], self.rows[q[full]])]
-        for n, (hashes, items) in self.short.items():
-            grams = ngram_hashes(words, n)
-            near = np.flatnonzero(np.isin(grams, hashes))
-            near = near[rows[near] == rows[near + n - 1]]
-            p, q = _pairs(grams[near], hashes)
-            found.append((near[p], near[p] + n, items[q]))
-        return tuple(np.concatenate(part) for part in zip(*found))
-
-
-def _pairs(keys: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All (i, j) with keys[i] == table[j]; the table is sorted."""
-    low, high = np.searchsorted(table, keys, "left"), np.searchsorted(table, keys, "right")
-    counts = high - low
-    i = np.repeat(np.arange(len(keys)), counts)
-    return i, np.arange(len(i)) - np.repeat(np.cumsum(counts) - counts, counts) + np.repeat(low, counts)
-
-
-def _scan(texts: pa.Array, indexes: list) -> pa.Array:
-    """The RESULT struct of every text, from the items of all broadcast blocks."""
-    n_words, n_hit, items, spans = [], [], [], []
+def short_hashes(words: np.ndarray, n: int) -> np.ndarray:
+    """Hashes of runs of n words that no other length shares."""
+    return scramble(ngram_hashes(words, n) + np.uint64(n))
+
+
+def surroundings(words: np.ndarray, rows: np.ndarray, at: np.ndarray, outside: int) -> np.ndarray:
+    """The words around each position, with a number in place of those beyond the text."""
+    places = at[:, None] + AROUND
+    inside = (places >= 0) & (places < len(words))
+    places = np.where(inside, places, 0)
+    return np.where(inside & (rows[places] == rows[at][:, None]), words[places], np.uint64(outside))
+
+
+def _as_prints(size: int, rows: np.ndarray, at: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, near: np.ndarray) -> pa.Array:
+    """The PRINTS of each text; equal fingerprints with equal words around them become one with all their places."""
+    if not len(rows):
+        return pa.array([[]] * size, _PRINTS)
+    whole = np.ascontiguousarray(np.c_[rows.astype(">u8"), hashes.astype(">u8"), near.astype(">u8")])
+    keys = whole.view(f"V{whole.shape[1] * 8}").ravel()
+    _, first, group = np.unique(keys, return_index=True, return_inverse=True)
+    order = np.argsort(group, kind="stable")
+    ends = np.cumsum(np.bincount(group))
+    places = pa.ListArray.from_arrays(pa.array(np.r_[0, ends], pa.int32()), pa.array(at[order], pa.int32()))
+    blocks = pa.array([x.tobytes() for x in near[first]], pa.binary())
+    prints = pa.StructArray.from_arrays(
+        [pa.array(hashes[first].view(np.int64)), pa.array(sizes[first], pa.int32()), blocks, places], fields=list(_PRINTS.value_type))
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(rows[first], np.arange(size + 1)), pa.int32()), prints)
+
+
+_PRINTS = pa.list_(pa.struct([("hash", pa.int64()), ("size", pa.int32()), ("near", pa.binary()), ("at", pa.list_(pa.int32()))]))
+
+
+def _fingerprints(texts: pa.Array, sizes: list[int], known: Callable[[np.ndarray], np.ndarray], whole: bool) -> pa.Array:
+    """The number of words and the fingerprints of each text.
+
+    Runs of ``sizes`` words are looked up too, or only whole texts of such a size.
+    """
+    n_words, prints = [pa.array([], pa.int64())], [pa.array([], _PRINTS)]
     for data, offsets in text_runs(texts):
         words, rows = hashed_words(data, offsets)
-        size = len(offsets) - 1
-        counts = np.bincount(rows, minlength=size)
+        counts = np.bincount(rows, minlength=len(offsets) - 1)
         firsts = np.cumsum(counts) - counts
-        change = np.zeros(len(words) + 1, np.int64)
-        names: list[set[str]] = [set() for _ in range(size)]
-        for index in indexes:
-            first, last, item = index.value.hits(words, rows)
-            np.add.at(change, first, 1)
-            np.add.at(change, last, -1)
-            if len(first):
-                pairs = np.unique(np.stack([rows[first], item]), axis=1)
-                for row, name in zip(pairs[0], index.value.names[pairs[1]]):
-                    names[row].add(name)
-        hit = np.cumsum(change)[:-1] > 0
-        where = np.flatnonzero(hit)
-        begins = where[(where == 0) | ~hit[where - 1] | (rows[where] != rows[where - 1])]
-        ends = where[(where == len(hit) - 1) | ~np.r_[hit, False][where + 1]
-                     | (rows[where] != np.r_[rows, -1][where + 1])] + 1
-        own = rows[begins]
-        runs: list[list[dict]] = [[] for _ in range(size)]
-        for row, a, b in zip(own, begins - firsts[own], ends - firsts[own]):
-            runs[row].append({"first": int(a), "last": int(b)})
-        n_words.extend(counts.tolist())
-        n_hit.extend(np.bincount(rows[where], minlength=size).tolist())
-        items.extend(sorted(x) for x in names)
-        spans.extend(runs)
-    fields = [pa.array(n_words, pa.int64()), pa.array(n_hit, pa.int64()), pa.array(items, pa.list_(pa.string())),
-              pa.array(spans, pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())])))]
-    return pa.StructArray.from_arrays(fields, ["n_words", "n_hit", "items", "spans"])
-
-
-def benchmark_blocks(benchmark: DataFrame, item_col: str, text_col: str,
-                     block_chars: int = BLOCK_CHARS) -> Iterator[list[tuple[str, str]]]:
-    """The items in lists of bounded size; rows without an id or text name no item."""
-    block, size = [], 0
-    rows = benchmark.select(F.col(item_col).cast("string"), F.col(text_col)).na.drop()
-    for name, text in rows.toLocalIterator():
-        if block and size + len(text) > block_chars:
-            yield block
-            block, size = [], 0
-        block.append((name, text))
-        size += len(text)
-    if block:
-        yield block
-
-
-def benchmark_hits(spark: SparkSession, text: Column | str, benchmark: DataFrame,
-                   item_col: str = "item_id", text_col: str = "text",
-                   block_chars: int = BLOCK_CHARS) -> Column:
-    """A struct column telling how much of a text stands in the benchmark.
-
-    ``n_words`` counts its words and ``n_hit`` those inside any occurrence of 13
-    consecutive words of an item, or of a whole shorter item. ``items`` lists the
-    items found, sorted as text, and ``spans`` the word ranges hit, the end
-    exclusive. Case of A-Z is ignored. A null or empty text has no words and no
-    hits; an empty benchmark hits nothing; repeated items count once.
+        at, hashes = winnow(words, rows)
+        kept = known(hashes)
+        at, hashes = at[kept], hashes[kept]
+        found = [(rows[at], at, hashes, np.zeros(len(at), int), surroundings(words, rows, at, int(whole)))]
+        for n in sizes:
+            hashes = short_hashes(words, n)
+            at = firsts[counts == n] if whole else np.flatnonzero(known(hashes))
+            at = at[rows[at] == rows[at + n - 1]]
+            found.append((rows[at], at, hashes[at], np.full(len(at), n), np.zeros((len(at), len(AROUND)), np.uint64)))
+        own, at, *rest = (np.concatenate(part) for part in zip(*found))
+        n_words.append(pa.array(counts, pa.int64()))
+        prints.append(_as_prints(len(counts), own, at - firsts[own], *rest))
+    return pa.StructArray.from_arrays([pa.concat_arrays(n_words), pa.concat_arrays(prints)], ["n_words", "prints"])
+
+
+def _reach(left: pa.Array, right: pa.Array) -> pa.Array:
+    """How many words before and from the start of a common hash are equal too."""
+    words = [np.frombuffer(b"".join(x.to_pylist()), np.uint64).reshape(-1, len(AROUND)) for x in (left, right)]
+    same = words[0] == words[1]
+    before = np.logical_and.accumulate(same[:, :REACH][:, ::-1], axis=1).sum(axis=1)
+    after = np.logical_and.accumulate(same[:, REACH:], axis=1).sum(axis=1)
+    return pa.StructArray.from_arrays([pa.array(before, pa.int32()), pa.array(after, pa.int32())], ["before", "after"])
+
+
+def _merge(found: pa.Array) -> pa.Array:
+    """The union of each row's shared runs as word ranges, in order, and the words inside; none for a null."""
+    n_hit, spans = [], []
+    for runs in found:
+        if runs.values is None:
+            n_hit.append(0)
+            spans.append([])
+            continue
+        at, before, after = (runs.values.field(k) for k in range(3))
+        own = np.repeat(np.arange(len(at)), at.value_lengths().to_numpy())
+        at = at.flatten().to_numpy()
+        first, last = at - before.to_numpy()[own], at + after.to_numpy()[own]
+        order = np.argsort(first, kind="stable")
+        first, last = first[order], np.maximum.accumulate(last[order])
+        new = np.r_[True, first[1:] > last[:-1]]
+        first, last = first[new], last[np.r_[new[1:], True]]
+        n_hit.append(int((last - first).sum()))
+        spans.append([{"first": a, "last": b} for a, b in zip(first.tolist(), last.tolist())])
+    return pa.StructArray.from_arrays([pa.array(n_hit, pa.int64()), pa.array(
+        spans, pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())])))], ["n_hit", "spans"])
+
+
+def benchmark_prints(spark: SparkSession, benchmark: DataFrame, item_col: str, text_col: str) -> DataFrame:
+    """The fingerprints of all items, stored: hash, size (of a short item, else zero), near, item."""
+    path = work_folder(spark, "benchmark")
+    everything = lambda hashes: np.ones(len(hashes), bool)
+    scan = F.arrow_udf(lambda texts: _fingerprints(texts, list(range(1, SPAN)), everything, True), f"n_words long, prints {PRINTS}")
+    items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(text_col).alias("text")).na.drop()
+    (items.select("item", F.explode(scan("text")["prints"]).alias("p"))
+     .select("p.hash", "p.size", "p.near", "item").distinct().write.parquet(path))
+    return spark.read.schema("hash long, size int, near binary, item string").parquet(path)
+
+
+def bitmap(prints: DataFrame) -> np.ndarray:
+    """A bit for each hash: its first SLOT_BITS bits choose the slot, its last six the bit."""
+    slot = F.shiftrightunsigned("hash", 64 - SLOT_BITS)
+    bit = F.expr("shiftleft(1L, cast(hash & 63 as int))")
+    slots = prints.groupBy(slot.alias("slot")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    bits = np.zeros(1 << SLOT_BITS, np.uint64)
+    bits[slots["slot"].to_numpy()] = slots["bits"].to_numpy().view(np.uint64)
+    return bits
+
+
+def benchmark_hits(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, keep: list[str] | None = None,
+                   item_col: str = "item_id", text_col: str = "text") -> DataFrame:
+    """How much of each document's ``text`` stands in the benchmark: (row, hits).
+
+    ``row`` holds the document's columns, or those to ``keep``. In ``hits``, ``n_words``
+    counts its words and ``n_hit`` those inside any occurrence of 13 consecutive words of
+    an item, or of a whole shorter item. ``items`` lists the items found, sorted as text,
+    and ``spans`` the word ranges hit, the end exclusive. Case of A-Z is ignored. A null or
+    empty text has no words and no hits; an empty benchmark hits nothing; items without an
+    id or text are left out, and repeated items count once. Repeated documents each get a row.
     """
-    indexes = [spark.sparkContext.broadcast(BenchmarkIndex(block))
-               for block in benchmark_blocks(benchmark, item_col, text_col, block_chars)]
-    scan = F.arrow_udf(lambda texts: _scan(texts, indexes), RESULT).asNondeterministic()
-    return scan(text)
+    prints = benchmark_prints(spark, benchmark, item_col, text_col)
+    sizes = [r["size"] for r in prints.filter("size > 0").select("size").distinct().collect()]
+    bits = spark.sparkContext.broadcast(bitmap(prints))
+    known = lambda h: (bits.value[h >> np.uint64(64 - SLOT_BITS)] >> (h & np.uint64(63))) & np.uint64(1) > 0
+    scan = F.arrow_udf(lambda texts: _fingerprints(texts, sizes, known, False), f"n_words long, prints {PRINTS}").asNondeterministic()
+
+    path = work_folder(spark, "scanned")
+    rows = docs.select(F.struct(*(keep or docs.columns)).alias("row"), scan("text").alias("found"))
+    rows.select("row", "found", F.monotonically_increasing_id().alias("id")).write.parquet(path)
+    scanned = spark.read.schema(rows.schema.add("id", "long")).parquet(path)
+
+    reach = F.arrow_udf(_reach, "before int, after int")
+    pairs = (scanned.select("id", F.explode("found.prints").alias("p")).select("id", "p.hash", F.col("p.near").alias("own"), "p.at")
+             .join(prints, "hash").withColumn("reach", reach("own", "near")))
+    whole = F.col("size") > 0
+    before, after = F.when(whole, 0).otherwise(F.col("reach.before")), F.when(whole, F.col("size")).otherwise(F.col("reach.after"))
+    shared = pairs.filter(whole | (F.col("reach.before") + F.col("reach.after") >= SPAN))
+    found = shared.groupBy("id").agg(F.sort_array(F.collect_set("item")).alias("items"),
+                                     F.collect_set(F.struct("at", before.alias("before"), after.alias("after"))).alias("runs"))
+    merged = F.arrow_udf(_merge, f"n_hit long, spans {SPANS}")
+    joined = scanned.select("id", "row", "found.n_words").join(found, "id", "left").withColumn("merged", merged("runs"))
+    items = F.coalesce("items", F.array().cast("array<string>")).alias("items")
+    return joined.select("row", F.struct("n_words", "merged.n_hit", items, "merged.spans").alias("hits"))
 
 
 def is_contaminated(hits: Column) -> Column:

@@ -23,11 +23,9 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document stand in benchmark items, and in which items."""
-    docs = read(spark, folder, "documents").select("doc_id", "text")
-    hits = decontaminate.benchmark_hits(spark, "text", read(spark, folder, "benchmark"))
-    found = docs.select("doc_id", hits.alias("hits"))
+    found = decontaminate.benchmark_hits(spark, read(spark, folder, "documents"), read(spark, folder, "benchmark"), ["doc_id"])
     return found.select(
-        "doc_id", "hits.n_words", "hits.n_hit", F.size("hits.items").cast("long").alias("n_items"),
+        "row.doc_id", "hits.n_words", "hits.n_hit", F.size("hits.items").cast("long").alias("n_items"),
         F.sha2(F.array_join("hits.items", ","), 256).alias("items_sha256"),
         decontaminate.is_contaminated(F.col("hits")).alias("contaminated"))
 
