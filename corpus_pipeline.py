@@ -42,9 +42,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents of which less than a twentieth stands in the benchmark."""
-    hits = decontaminate.benchmark_hits(spark, "text", read(spark, folder, "benchmark"))
-    return docs.withColumn("_hits", hits).filter(~decontaminate.is_contaminated(F.col("_hits"))).drop("_hits")
+    """Documents of which less than a twentieth stands in the benchmark; null and empty texts stay."""
+    found = decontaminate.benchmark_hits(spark, docs, read(spark, folder, "benchmark"))
+    return found.filter(~decontaminate.is_contaminated(F.col("hits"))).select("row.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
