@@ -19,15 +19,13 @@ def test_model_matches_brute_force(spark):
         words = title.split(" ")
         if words and words[0].isdigit() and words[0].isascii():
             words = words[1:]
-        prefixes = {" ".join(words[:n]).strip().lower() for n in range(1, min(len(words), 3) + 1)}
+        prefixes = {" ".join(words[:n]).strip().lower() for n in range(1, len(words) + 1)}
         for prefix in prefixes - {""}:
             brute.setdefault(prefix, Counter())[maker] += 1
     expected = {}
     for prefix, counts in brute.items():
-        total = sum(counts.values())
-        if total >= 2:
-            top = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[0][0]
-            expected[prefix] = (top, total)
+        top = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[0][0]
+        expected[prefix] = (top, sum(counts.values()))
     assert model == expected
 
     unknown = spark.createDataFrame([("a", 0, "Norco Storm Deluxe"), ("b", 1, "Zed 1")],

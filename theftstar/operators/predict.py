@@ -1,9 +1,10 @@
 """Predicting a report's manufacturer from its title.
 
 The model is learned from accepted reports, whose manufacturer is known: for
-every title prefix of one to ``depth`` words (a leading model year dropped,
+every title prefix of whole words (a leading model year dropped,
 normalised like catalogue names), the manufacturer most often behind it.
-A title is predicted from its longest prefix the model knows. Learning is a
+A title is predicted from its longest prefix the model knows; support and
+confidence tell weak predictions from strong ones. Learning is a
 grouped count, combined inside each task before the shuffle; prediction is
 an equi-join on the prefix.
 """
@@ -16,12 +17,10 @@ from pyspark.sql import functions as F
 from theftstar.functions.text import normalise_name, title_tokens
 from theftstar.operators.joins import lookup_join
 
-DEPTH = 3
 
-
-def _prefixes(frame: DataFrame, depth: int) -> DataFrame:
+def _prefixes(frame: DataFrame) -> DataFrame:
     tokens = title_tokens(F.col("title"))["tokens"]
-    prefixes = F.transform(F.sequence(F.lit(1), F.least(F.size(tokens), F.lit(depth))),
+    prefixes = F.transform(F.sequence(F.lit(1), F.greatest(F.size(tokens), F.lit(1))),
                            lambda n: F.struct(n.alias("n"), normalise_name(
                                F.array_join(F.slice(tokens, 1, n), " ")).alias("prefix")))
     usable = F.filter(prefixes, lambda p: (F.size(tokens) > 0) & (p["prefix"] != ""))
@@ -29,7 +28,7 @@ def _prefixes(frame: DataFrame, depth: int) -> DataFrame:
         "*", F.col("_p.n").alias("prefix_tokens"), F.col("_p.prefix").alias("prefix")).drop("_p")
 
 
-def learn_title_model(reports: DataFrame, depth: int = DEPTH, min_support: int = 2) -> DataFrame:
+def learn_title_model(reports: DataFrame) -> DataFrame:
     """Per title prefix: the most frequent manufacturer, its support and confidence.
 
     Each report counts once per distinct prefix text (padding can make two
@@ -37,7 +36,7 @@ def learn_title_model(reports: DataFrame, depth: int = DEPTH, min_support: int =
     """
     tokens = title_tokens(F.col("title"))["tokens"]
     prefix_texts = F.array_distinct(F.filter(F.transform(
-        F.sequence(F.lit(1), F.least(F.size(tokens), F.lit(depth))),
+        F.sequence(F.lit(1), F.greatest(F.size(tokens), F.lit(1))),
         lambda n: normalise_name(F.array_join(F.slice(tokens, 1, n), " "))),
         lambda p: (F.size(tokens) > 0) & (p != "")))
     counted = (reports.select("manufacturer_name", F.explode(prefix_texts).alias("prefix"))
@@ -46,15 +45,14 @@ def learn_title_model(reports: DataFrame, depth: int = DEPTH, min_support: int =
     best = counted.groupBy("prefix").agg(
         F.min(F.struct((-F.col("n")).alias("neg"), "manufacturer_name")).alias("b"),
         F.sum("n").alias("support"))
-    return best.where(F.col("support") >= min_support).select(
+    return best.select(
         "prefix", F.col("b.manufacturer_name").alias("predicted_manufacturer"),
         "support", (-F.col("b.neg") / F.col("support")).alias("confidence"))
 
 
-def predict_manufacturer(rows: DataFrame, model: DataFrame, key: list[str],
-                         depth: int = DEPTH) -> DataFrame:
+def predict_manufacturer(rows: DataFrame, model: DataFrame, key: list[str]) -> DataFrame:
     """For each row (by ``key``), the prediction of its longest known title prefix."""
-    tried = _prefixes(rows.select(*key, "title"), depth)
+    tried = _prefixes(rows.select(*key, "title"))
     matched = lookup_join(tried, model, "prefix", "inner")
     best = matched.groupBy(*key).agg(F.max(F.struct(
         "prefix_tokens", "predicted_manufacturer", "prefix", "support", "confidence")).alias("b"))
@@ -70,11 +68,11 @@ def holdout_split(reports: DataFrame, folds: int = 5, seed: int = 7):
     return reports.where(fold != 0), reports.where(fold == 0)
 
 
-def holdout_accuracy(reports: DataFrame, depth: int = DEPTH) -> DataFrame:
+def holdout_accuracy(reports: DataFrame) -> DataFrame:
     """One row: held-out reports, how many got a prediction, and how many were right."""
     train, test = holdout_split(reports)
     predicted = predict_manufacturer(test.select("title", "occurred_at", "manufacturer_name"),
-                                     learn_title_model(train, depth), ["title", "occurred_at"])
+                                     learn_title_model(train), ["title", "occurred_at"])
     scored = predicted.join(test.select("title", "occurred_at", "manufacturer_name"),
                             ["title", "occurred_at"])
     return scored.agg(
