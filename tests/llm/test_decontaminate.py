@@ -34,7 +34,7 @@ def cases():
     items = [(i, text(pick.choice([1, 3, 12, 13, 14, 30, 60]))) for i in range(12)]
     items += [(3, items[3][1]), (40, None), (41, ""), (42, "..."), (43, "a " * 40)]
     texts = [None, "", " . ", "ab", "a " * 5000]
-    for _ in range(120):
+    for _ in range(1500):
         parts = [text(pick.choice([0, 2, 9, 40]))]
         for _ in range(pick.choice([0, 1, 2])):
             item = pick.choice(items)[1] or ""

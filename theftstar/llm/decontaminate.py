@@ -81,7 +81,8 @@ def _as_prints(size: int, rows: np.ndarray, at: np.ndarray, hashes: np.ndarray,
     """The PRINTS of each text; equal fingerprints with equal words around them become one with all their places."""
     if not len(rows):
         return pa.array([[]] * size, _PRINTS)
-    whole = np.ascontiguousarray(np.c_[rows.astype(">u8"), hashes.astype(">u8"), near.astype(">u8")])
+    # Big-endian bytes sort like the numbers, so the rows stay in order.
+    whole = np.ascontiguousarray(np.c_[rows.astype(np.uint64), hashes, near].astype(">u8"))
     keys = whole.view(f"V{whole.shape[1] * 8}").ravel()
     _, first, group = np.unique(keys, return_index=True, return_inverse=True)
     order = np.argsort(group, kind="stable")
