@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fixtures import make_inputs
 from theftstar.operators import analytics, audits
+from theftstar.operators.joins import HASHED_ROWS_PER_TASK, hashed
 from theftstar.plans import jobs
 from theftstar.plans.intake import Intake
 from theftstar.session import work_folder
@@ -38,6 +39,17 @@ def test_validation_plan_is_native(spark):
     assert_clean(audits.manufacturer_from_title(intake.parsed, intake.aliases))
 
 
+def test_classified_rows_carry_no_catalogue_texts_and_are_not_sorted(spark):
+    inputs = make_inputs(spark)
+    intake = Intake(inputs)
+    intake.details = hashed(intake.details, 200_000)
+    assert not {"entry", "manufacturer_description"} & set(intake.classified.columns)
+    assert "ShuffledHashJoin" in plan_of(intake.classified)
+    too_many = HASHED_ROWS_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions")) + 1
+    ids = spark.range(9)
+    assert "ShuffledHashJoin" not in plan_of(ids.join(hashed(spark.range(9), too_many), "id"))
+
+
 def test_star_plans_are_native_and_pushed(spark):
     inputs = make_inputs(spark)
     wh = Warehouse(spark, work_folder(spark, "plans"))

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from theftstar.functions.text import join_colors, normalise_name, parse_address
 from theftstar.functions.times import event_month
 from theftstar.operators.joins import lookup_join
-from theftstar.sources.catalog import FIELD_WIDTHS
+from theftstar.sources.catalog import ENTRY_FIELDS, FIELD_WIDTHS
 from theftstar.sources.details import details_known_at
 
 REASONS = ["malformed", "missing_required", "unknown_manufacturer", "missing_postal",
@@ -66,7 +66,8 @@ def classify(candidates: DataFrame, details: DataFrame, aliases: DataFrame) -> D
 
     ``details`` is the per-URL resolved detail table and ``aliases`` the
     catalogue lookup. The detail join shuffles both sides on the URL; the
-    alias lookup is small and broadcast after a size check.
+    alias lookup is small and broadcast after a size check. Of the catalogue
+    entry only its ``alias`` is kept, as its long texts would go through every later step.
     """
     d = details.select(
         F.col("api_url").alias("_detail_url"), F.lit(True).alias("has_detail"),
@@ -79,7 +80,7 @@ def classify(candidates: DataFrame, details: DataFrame, aliases: DataFrame) -> D
     a = aliases.select(F.col("alias").alias("_alias"),
                        F.struct(*entry_columns).alias("entry"))
     joined = joined.withColumn("_alias", normalise_name(F.col("detail_manufacturer")))
-    joined = lookup_join(joined, a, "_alias", "left").drop("_alias")
+    joined = lookup_join(joined, a, "_alias", "left").withColumnRenamed("_alias", "alias")
     joined = joined.withColumn("addr", parse_address(F.col("address")))
 
     entry, addr = F.col("entry"), F.col("addr")
@@ -101,7 +102,7 @@ def classify(candidates: DataFrame, details: DataFrame, aliases: DataFrame) -> D
               .when(unknown, F.lit("unknown_manufacturer"))
               .when(missing_postal, F.lit("missing_postal"))
               .when(too_long, F.lit("too_long")))
-    return joined.withColumn("reason", reason)
+    return joined.withColumn("reason", reason).drop("entry")
 
 
 def classify_as_of(candidates: DataFrame, judged_at: DataFrame, fetches: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -118,10 +119,15 @@ def classify_as_of(candidates: DataFrame, judged_at: DataFrame, fetches: DataFra
     return classify(keyed, known, aliases).drop("api_url", "known_at").withColumnRenamed("url", "api_url")
 
 
-def classify_by_title(candidates: DataFrame, details: DataFrame, aliases: DataFrame, guesses: DataFrame) -> DataFrame:
+def aliases_by_id(aliases: DataFrame) -> DataFrame:
+    """The catalogue lookup with each entry once, under its id as the alias."""
+    return aliases.dropDuplicates(["catalog_id"]).withColumn("alias", F.concat(F.lit("#"), "catalog_id"))
+
+
+def classify_by_title(candidates: DataFrame, details: DataFrame, entries: DataFrame, guesses: DataFrame) -> DataFrame:
     """Classify candidates with the catalogue entry that their title names, whatever their detail says.
 
-    ``guesses`` gives the ``catalog_id`` of each title. The title becomes a part of the detail URL for
+    ``entries`` are the ``aliases_by_id`` and ``guesses`` gives the ``catalog_id`` of each title. The title becomes a part of the detail URL for
     the join, so each pair of them has a detail that names the entry by its id.
     """
     pair = lambda: F.concat_ws("\0", "url", "title")
@@ -131,51 +137,53 @@ def classify_by_title(candidates: DataFrame, details: DataFrame, aliases: DataFr
              .join(guesses.select("title", "catalog_id"), "title", "left")
              .withColumn("manufacturer_name", F.concat(F.lit("#"), F.coalesce(F.col("catalog_id").cast("string"), F.lit(""))))
              .withColumn("api_url", pair()))
-    entries = aliases.dropDuplicates(["catalog_id"]).withColumn("alias", F.concat(F.lit("#"), "catalog_id"))
     keyed = titled.withColumn("api_url", F.when(F.col("url").isNotNull(), pair()))
     return classify(keyed, named, entries).drop("api_url").withColumnRenamed("url", "api_url")
 
 
-def settle_duplicates(classified: DataFrame, stored_keys: DataFrame | None = None) -> DataFrame:
-    """Mark valid rows that lose the dedupe as ``duplicate``.
+def first_valid(classified: DataFrame, stored_keys: DataFrame | None = None) -> DataFrame:
+    """The row and report key of each report to accept: its valid row first in arrival order.
 
-    The winner of a key is its valid row first in arrival order, unless the
-    key is already stored. Winners are found with a grouped minimum, which
-    combines rows inside each task before the shuffle, so a key sent many
-    times does not pile up in one task; the flag is then joined back on the
-    unique row key ``(landed_file, position)``.
+    Keys already stored have none. A grouped minimum combines rows inside each task
+    before the shuffle, so a key sent many times does not pile up in one task.
     """
     valid = classified.where(F.col("reason").isNull()).select(*ROW_KEY, *REPORT_KEY)
     if stored_keys is not None:
         valid = valid.join(stored_keys.select(*REPORT_KEY), REPORT_KEY, "left_anti")
-    winners = (valid.groupBy(*REPORT_KEY)
-               .agg(F.min(F.struct(*ROW_KEY)).alias("w"))
-               .select(F.col("w.landed_file").alias("landed_file"),
-                       F.col("w.position").alias("position"), F.lit(True).alias("_winner")))
-    settled = classified.join(winners, ROW_KEY, "left")
+    return (valid.groupBy(*REPORT_KEY).agg(F.min(F.struct(*ROW_KEY)).alias("w"))
+            .select("w.landed_file", "w.position", *REPORT_KEY))
+
+
+def mark_duplicates(classified: DataFrame, winners: DataFrame) -> DataFrame:
+    """Give valid rows that are not among the ``first_valid`` ones the reason ``duplicate``."""
+    settled = classified.join(winners.select(*ROW_KEY, F.lit(True).alias("_winner")), ROW_KEY, "left")
     return (settled.withColumn("reason", F.when(F.col("reason").isNull()
                                                 & F.col("_winner").isNull(), F.lit("duplicate"))
                                .otherwise(F.col("reason")))
             .drop("_winner"))
 
 
+def settle_duplicates(classified: DataFrame, stored_keys: DataFrame | None = None) -> DataFrame:
+    """Mark valid rows that lose the dedupe as ``duplicate``."""
+    return mark_duplicates(classified, first_valid(classified, stored_keys))
+
+
 def rejected_rows(settled: DataFrame) -> DataFrame:
     """Quarantine rows: where a rejected candidate arrived, its id and reason."""
     return settled.where(F.col("reason").isNotNull()).select(
         *ROW_KEY, "id", "reason", "occurred_at", event_month(F.col("occurred_at")).alias("event_month"))
 
 
-def accepted_rows(settled: DataFrame, gazetteer: DataFrame) -> DataFrame:
-    """The stored form of each accepted report, with coordinates of its postal prefix."""
-    e, addr = F.col("entry"), F.col("addr")
-    kept = settled.where(F.col("reason").isNull()).select(
-        *ROW_KEY, "api_url", "title",
-        e["name"].alias("manufacturer_name"),
-        e["company_url"].alias("manufacturer_company_url"),
-        e["frame_maker"].alias("manufacturer_frame_maker"),
-        e["description"].alias("manufacturer_description"),
-        e["short_name"].alias("manufacturer_short_name"),
-        e["slug"].alias("manufacturer_slug"),
+def accepted_rows(settled: DataFrame, gazetteer: DataFrame, aliases: DataFrame) -> DataFrame:
+    """The stored form of each accepted report, with its catalogue entry and the coordinates of its postal prefix.
+
+    ``aliases`` is the catalogue lookup the rows were classified with.
+    """
+    addr = F.col("addr")
+    entries = aliases.select("alias", *[F.col(c).alias(f"manufacturer_{c}") for c in ENTRY_FIELDS])
+    kept = lookup_join(settled.where(F.col("reason").isNull()), entries, "alias", "left").select(
+        *ROW_KEY, *[c for c in settled.columns if c == "report_id"], "api_url", "title",
+        *[f"manufacturer_{c}" for c in ENTRY_FIELDS],
         F.col("frame_model").alias("model"), F.col("year").alias("model_year"),
         join_colors(F.col("frame_colors")).alias("model_color"),
         "description",

@@ -21,9 +21,11 @@ from theftstar.functions.times import (
     window_start)
 from theftstar.operators import star
 from theftstar.operators.audits import manufacturer_from_title
-from theftstar.operators.joins import lookup_join
+from theftstar.operators.joins import hashed, lookup_join
 from theftstar.operators.keys import ID_BUCKETS, assign_ids, next_free_id
-from theftstar.operators.validate import REPORT_KEY, ROW_KEY, accepted_rows, classify_as_of, classify_by_title, rejected_rows
+from theftstar.operators.validate import (
+    REPORT_KEY, ROW_KEY, accepted_rows, aliases_by_id, classify_as_of, classify_by_title, first_valid, mark_duplicates,
+    rejected_rows)
 from theftstar.plans.intake import Intake, window_filter
 from theftstar.sources.details import resolve_bike_details
 from theftstar.sources.feed import parse_incident_feed
@@ -109,28 +111,29 @@ def refresh_parsed_feed(spark: SparkSession, feed: DataFrame, wh: Warehouse) ->
 def _details_of(bike_details: DataFrame, candidates: DataFrame) -> DataFrame:
     """The resolved details of the URLs that some candidates name."""
     urls = candidates.select("api_url").where(F.col("api_url").isNotNull()).distinct()
-    return resolve_bike_details(bike_details.join(urls, "api_url", "left_semi"))
+    return hashed(resolve_bike_details(bike_details.join(urls, "api_url", "left_semi")), bike_details.count())
 
 
-def _judge(wh: Warehouse, intake: Intake) -> DataFrame:
-    """Classify an intake's candidates and settle duplicates, written as a work table."""
+def _store_accepted(wh: Warehouse, inputs: Inputs, intake: Intake, time_added: dt.datetime | None) -> DataFrame:
+    """Judge an intake's candidates and append the accepted ones to the source table under new ids.
+
+    Duplicates are settled and ids given on keys alone, so whole reports are moved once, and
+    never sorted. Returns the row keys of the accepted rows.
+    """
     # Classified rows feed both the dedupe winners and the rows themselves;
     # writing them once keeps the parse and the detail join from running twice.
     intake.classified = wh.materialize(intake.classified, "classified")
-    return wh.materialize(intake.settled, "ingest")
-
-
-def _store_accepted(wh: Warehouse, inputs: Inputs, batch: DataFrame, time_added: dt.datetime | None) -> None:
-    """Append the accepted rows of a judged batch to the source table under new ids."""
-    accepted = accepted_rows(batch, inputs.postal_codes)
     base = wh.next_id("source_bikes")
-    stamp = (F.lit(time_added).cast("timestamp_ntz") if time_added is not None
-             else F.localtimestamp())
-    numbered = assign_ids(accepted, REPORT_KEY, base).withColumn("time_added", stamp)
-    count = batch.where(F.col("reason").isNull()).count()
+    winners = wh.materialize(assign_ids(first_valid(intake.classified, intake.stored_keys), REPORT_KEY, base, "report_id")
+                             .select(*ROW_KEY, "report_id"), "accepted")
+    count = winners.count()
     if count:
+        accepted = accepted_rows(intake.classified.join(hashed(winners, count), ROW_KEY), inputs.postal_codes, intake.aliases)
+        stamp = (F.lit(time_added).cast("timestamp_ntz") if time_added is not None
+                 else F.localtimestamp())
         wh.reserve_ids("source_bikes", base + ID_BUCKETS * count)
-        wh.append("source_bikes", numbered)
+        wh.append("source_bikes", accepted.withColumnRenamed("report_id", "id").withColumn("time_added", stamp))
+    return winners
 
 
 def _ingest_rows(inputs: Inputs, wh: Warehouse, parsed: DataFrame,
@@ -157,13 +160,15 @@ def _ingest_rows(inputs: Inputs, wh: Warehouse, parsed: DataFrame,
         intake.classified = classify_as_of(intake.candidates, judged_at, inputs.bike_details, intake.aliases)
     elif months is not None:
         intake.details = _details_of(inputs.bike_details, intake.candidates)
-    batch = _judge(wh, intake)
-    _store_accepted(wh, inputs, batch, time_added)
-    wh.append("quarantine", rejected_rows(batch))
+    else:
+        intake.details = hashed(intake.details, inputs.bike_details.count())
+    winners = _store_accepted(wh, inputs, intake, time_added)
+    judged = intake.classified.select(*ROW_KEY, "id", "reason", "occurred_at")
+    wh.append("quarantine", rejected_rows(mark_duplicates(judged, winners)))
     added = wh.read("source_bikes")
     if months is not None:
         added = added.where(_month_filter(months))
-    return added.join(batch.where(F.col("reason").isNull()).select(*ROW_KEY), ROW_KEY, "left_semi")
+    return added.join(winners, ROW_KEY, "left_semi")
 
 
 def ingest(spark: SparkSession, inputs: Inputs, wh: Warehouse,
@@ -232,8 +237,9 @@ def retry_rejects(spark: SparkSession, inputs: Inputs, wh: Warehouse, time_added
     intake.details = _details_of(inputs.bike_details, intake.candidates)
     if by_title:
         guesses = manufacturer_from_title(intake.candidates, intake.aliases)
+        intake.aliases = aliases_by_id(intake.aliases)
         intake.classified = classify_by_title(intake.candidates, intake.details, intake.aliases, guesses)
-    _store_accepted(wh, inputs, _judge(wh, intake), time_added)
+    _store_accepted(wh, inputs, intake, time_added)
     publish_missing(spark, wh)
     recovered = wh.materialize(wh.read("source_bikes").join(rejects, ROW_KEY, "left_semi"), "recovered")
     wh.append("recovered", recovered)
@@ -469,7 +475,8 @@ def publish_missing(spark: SparkSession, wh: Warehouse, reports: DataFrame | Non
     if reports is None:
         wh.ensure("fact_bike")
         key = ["event_month", *REPORT_KEY]
-        reports = wh.read("source_bikes").join(wh.read("fact_bike").select(*key), key, "left_anti")
+        facts = wh.read("fact_bike").select(*key)
+        reports = wh.read("source_bikes").join(hashed(facts, facts.count()), key, "left_anti")
     return load_star(spark, wh, 0, claim_order=[F.col("landed_file"), F.col("position")], reports=reports)
 
 
