@@ -49,3 +49,10 @@ def test_near_repeats(spark, data_dir):
     for scale in ("sf0.001", "odd"):
         expected = duckdb_frame(f"{data_dir}/{scale}", sqlcheck.statement("near_repeat_thefts"))
         assert_same_rows(star_reports.near_repeat_thefts(spark, f"{data_dir}/{scale}"), expected, list(expected.columns))
+
+
+def test_many_places_around_one_give_it_one_row_per_band_and_day(spark):
+    near = spark.createDataFrame([("a", "a", 0), *(("a", f"b{i}", 1) for i in range(50))], "place string, other string, km_to int")
+    by_day = spark.createDataFrame([("a", 7, 2), *((f"b{i}", 7, 3) for i in range(50))], "place string, day long, n long")
+    rows = outlook._thefts_around(near, by_day).collect()
+    assert sorted(map(tuple, rows)) == [("a", 0, True, 7, 2), ("a", 1, False, 7, 150)]

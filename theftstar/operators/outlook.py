@@ -91,6 +91,16 @@ def _days_within(left: DataFrame, right: DataFrame, keys: list[str], days: int)
             .withColumn("apart", F.abs(F.col("day") - F.col("other_day"))).where(F.col("apart") <= days))
 
 
+def _thefts_around(near: DataFrame, by_day: DataFrame) -> DataFrame:
+    """Thefts (other_n) per place, distance band and ``other_day``, the place's own apart (``same``).
+
+    However many places lie around one, they give it one row per band and day.
+    """
+    others = by_day.select(F.col("place").alias("other"), F.col("day").alias("other_day"), F.col("n").alias("other_n"))
+    return (near.select("place", "other", "km_to").join(others, "other")
+            .groupBy("place", "km_to", F.expr("place = other").alias("same"), "other_day").agg(F.sum("other_n").alias("other_n")))
+
+
 def _band(value: str, bounds: Sequence[int]) -> Column:
     return F.coalesce(*(F.when(F.col(value) <= b, b) for b in sorted(bounds))).cast("int")
 
@@ -115,10 +125,9 @@ def near_repeat_thefts(by_day: DataFrame, km_bounds: Sequence[int] = (0, 1, 2, 5
     close = _days_within(days, later, [], max(day_bounds)).where("day <= other_day")
     by_days = close.groupBy(_band("apart", day_bounds).alias("days_to")).agg(total(F.when(F.expr("apart = 0"), within).otherwise(across)))
 
-    others = by_day.select(F.col("place").alias("other"), F.col("day").alias("other_day"), F.col("n").alias("other_n"))
-    both = _days_within(near.select("place", "other", "km_to").join(by_day, "place"), others, ["other"], max(day_bounds))
-    both = (both.where("place < other or day <= other_day").groupBy("km_to", _band("apart", day_bounds).alias("days_to"))
-            .agg(total(F.when(F.expr("place = other and apart = 0"), within).otherwise(across))))
+    both = _days_within(by_day, _thefts_around(near, by_day), ["place"], max(day_bounds))
+    both = (both.where("not same or day <= other_day").groupBy("km_to", _band("apart", day_bounds).alias("days_to"))
+            .agg(total(F.when(F.expr("same and apart = 0"), within).otherwise(across))))
 
     bands = (by_day.agg(F.sum("n").alias("n")).select(within.alias("all"), F.explode(F.lit(list(km_bounds))).alias("km_to"))
              .select("*", F.explode(F.lit(list(day_bounds))).alias("days_to")))
