@@ -81,3 +81,18 @@ def test_release_removes_only_own_work_tables(spark):
     left = os.listdir(os.path.join(local, "_work"))
     assert [name for name in left if name.startswith("kept")] == []
     assert theirs.count() == 2 and wh.read("transactions").count() == 1
+
+
+def test_a_warehouse_started_from_another_reads_it_in_place(spark):
+    first = Warehouse(spark, work_folder(spark, "first"))
+    row = lambda n, month: (f"file-{n}", n, n, "malformed", None, month)
+    add = lambda wh, *rows: wh.append("quarantine", spark.createDataFrame(rows, wh.schema("quarantine")))
+    add(first, row(1, "2018-01"), row(2, "2018-02"))
+    second = Warehouse(spark, work_folder(spark, "second"))
+    second.start_from(first)
+    ids = lambda wh: sorted(r["id"] for r in wh.read("quarantine").select("id").collect())
+    assert ids(second) == [1, 2] and second._stored("quarantine") is None
+    add(second, row(3, "2018-02"))
+    assert ids(second) == [1, 2, 3] and ids(first) == [1, 2]
+    second.replace_partitions("quarantine", spark.createDataFrame([row(4, "2018-02")], first.schema("quarantine")))
+    assert ids(second) == [1, 4] and ids(first) == [1, 2]

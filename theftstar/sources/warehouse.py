@@ -9,7 +9,9 @@ schema, and a table that was never written reads as empty.
 from __future__ import annotations
 
 import uuid
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +45,21 @@ def path_missing(error: AnalysisException) -> bool:
     return error.getCondition() == "PATH_NOT_FOUND"
 
 
+@contextmanager
+def open_files(spark: SparkSession, count: int = 32) -> Iterator[None]:
+    """Let a task write that many partitions at once instead of sorting its rows by partition first.
+
+    Rows to write are wide, and sorting them spills them to disk.
+    """
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(count))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 class Warehouse:
     """The star schema and its source and staging layers under ``root``."""
 
@@ -50,6 +67,8 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._work: list[str] = []
+        # Tables of another warehouse that are read in place, beside the rows written here.
+        self._shared: dict[str, Warehouse] = {}
 
     def path(self, name: str) -> str:
         layer, folder, _, _ = TABLES[name]
@@ -60,31 +79,40 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """The table with its declared schema; empty if never written."""
-        schema = self.schema(name)
+        parts = [self._stored(name)]
+        if name in self._shared:
+            parts.append(self._shared[name].read(name))
+        parts = [part for part in parts if part is not None]
+        return reduce(DataFrame.unionByName, parts) if parts else self.empty(name)
+
+    def _stored(self, name: str) -> DataFrame | None:
+        """The rows written under this warehouse's own root; None if there never were any."""
         try:
-            return self.spark.read.schema(schema).parquet(self.path(name))
+            return self.spark.read.schema(self.schema(name)).parquet(self.path(name))
         except AnalysisException as error:
             if not path_missing(error):
                 raise
-            return self.spark.createDataFrame([], schema)
+            return None
 
-    def _writer(self, name: str, frame: DataFrame, mode: str):
+    def _write(self, name: str, frame: DataFrame, mode: str, path: str, **options: str) -> None:
         partition = TABLES[name][3]
         frame = frame.select(*[F.col(f.name).cast(f.dataType) for f in self.schema(name).fields])
         if partition:
             # Few files a month, yet a large month is split: adaptive execution cuts by size.
             frame = frame.hint("rebalance", F.col(partition))
-        writer = frame.write.mode(mode)
+        writer = frame.write.mode(mode).options(**options)
         if partition:
             writer = writer.partitionBy(partition)
-        return writer
+        with open_files(frame.sparkSession):
+            writer.parquet(path)
 
     def append(self, name: str, frame: DataFrame) -> None:
-        self._writer(name, frame, "append").parquet(self.path(name))
+        self._write(name, frame, "append", self.path(name))
 
     def overwrite(self, name: str, frame: DataFrame) -> None:
         """Replace the table's contents (used for staging only)."""
-        self._writer(name, frame, "overwrite").parquet(self.path(name))
+        self._write(name, frame, "overwrite", self.path(name))
+        self._shared.pop(name, None)
 
     def replace_partitions(self, name: str, frame: DataFrame) -> None:
         """Replace the partitions that ``frame`` has rows in; all others stay.
@@ -93,7 +121,9 @@ class Warehouse:
         stopped half way is finished by ``finish_replacements``.
         """
         path = f"{self.root}/_replacements/{name}-{uuid.uuid4().hex[:12]}"
-        self._writer(name, frame, "error").parquet(path)
+        self._write(name, frame, "error", path)
+        if name in self._shared:
+            self.append(name, self._shared.pop(name).read(name))
         self.append("replacements", self.spark.createDataFrame([(name, path, False)], schemas.REPLACEMENTS))
         self.finish_replacements()
 
@@ -103,17 +133,16 @@ class Warehouse:
                      .where(~F.col("done")).collect())
         for name, path, _ in open_ones:
             rows = self.spark.read.schema(self.schema(name)).parquet(path)
-            (self._writer(name, rows, "overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path(name)))
+            self._write(name, rows, "overwrite", self.path(name), partitionOverwriteMode="dynamic")
             self.append("replacements", self.spark.createDataFrame([(name, path, True)], schemas.REPLACEMENTS))
 
     def start_from(self, other: "Warehouse") -> None:
-        """Copy every table of another warehouse into this new one, several at a time."""
-        def copy(name: str) -> None:
-            if other.exists(name):
-                self.append(name, other.read(name))
+        """Begin this new warehouse with every table of another one, which must stay and not change.
 
-        with ThreadPoolExecutor() as pool:
-            list(pool.map(copy, TABLES))
+        Its rows are read where they are, through this object only; what is added is written here. A table is
+        copied once some of its partitions are replaced.
+        """
+        self._shared = {name: other for name in TABLES if other.exists(name)}
 
     def empty(self, name: str) -> DataFrame:
         return self.spark.createDataFrame([], self.schema(name))
@@ -125,13 +154,7 @@ class Warehouse:
                 self.append(name, self.empty(name))
 
     def exists(self, name: str) -> bool:
-        try:
-            self.spark.read.schema(self.schema(name)).parquet(self.path(name))
-            return True
-        except AnalysisException as error:
-            if not path_missing(error):
-                raise
-            return False
+        return name in self._shared or self._stored(name) is not None
 
     def is_empty(self, name: str) -> bool:
         return self.read(name).isEmpty()
