@@ -6,12 +6,12 @@ import io
 from pyspark.sql import functions as F
 
 from fixtures import make_inputs
-from theftstar.operators import analytics, audits
+from theftstar.operators import analytics, audits, validate
 from theftstar.operators.joins import HASHED_ROWS_PER_TASK, hashed
 from theftstar.plans import jobs
 from theftstar.plans.intake import Intake
 from theftstar.session import work_folder
-from theftstar.sources.warehouse import Warehouse
+from theftstar.sources.warehouse import Warehouse, small_tasks
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin",
              "FlatMapGroupsInPandas", "MapInPandas"]
@@ -96,3 +96,14 @@ def test_a_warehouse_started_from_another_reads_it_in_place(spark):
     assert ids(second) == [1, 2, 3] and ids(first) == [1, 2]
     second.replace_partitions("quarantine", spark.createDataFrame([row(4, "2018-02")], first.schema("quarantine")))
     assert ids(second) == [1, 4] and ids(first) == [1, 2]
+
+
+def test_writes_run_in_small_tasks(spark):
+    counts = lambda: plan_of(spark.range(9).groupBy((F.col("id") % 3).alias("k")).count())
+    with small_tasks(spark):
+        assert ", 200)" in counts()
+        assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "8m"
+    assert ", 8)" in counts()
+    inputs = make_inputs(spark)
+    rows = validate.accepted_rows(Intake(inputs).settled)
+    assert not [c for c in rows.columns if c.startswith("manufacturer_")]

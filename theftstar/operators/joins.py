@@ -36,12 +36,13 @@ def lookup_join(left: DataFrame, lookup: DataFrame, on, how: str = "left",
     return left.join(side, on, how)
 
 
-def hashed(frame: DataFrame, rows: int) -> DataFrame:
+def hashed(frame: DataFrame, rows: int, tasks: int | None = None) -> DataFrame:
     """``frame`` as a join side that is hashed, so that the other, wide side need not be sorted.
 
     Sorting wide rows spills them to disk. ``rows`` is the most rows ``frame`` can have, and its keys must
     be (nearly) unique. Where a task would have to hold too many, Spark sorts both sides as usual.
+    ``tasks`` is how many the join is dealt out to, if not as many as the session says.
     """
-    tasks = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = tasks or int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     fits = HASHED_ROWS_FROM < rows <= HASHED_ROWS_PER_TASK * tasks
     return frame.hint("shuffle_hash") if fits else frame

@@ -174,24 +174,26 @@ def rejected_rows(settled: DataFrame) -> DataFrame:
         *ROW_KEY, "id", "reason", "occurred_at", event_month(F.col("occurred_at")).alias("event_month"))
 
 
-def accepted_rows(settled: DataFrame, gazetteer: DataFrame, aliases: DataFrame) -> DataFrame:
-    """The stored form of each accepted report, with its catalogue entry and the coordinates of its postal prefix.
-
-    ``aliases`` is the catalogue lookup the rows were classified with.
-    """
+def accepted_rows(settled: DataFrame) -> DataFrame:
+    """The stored form of each accepted report, still without the columns that ``with_lookups`` adds."""
     addr = F.col("addr")
-    entries = aliases.select("alias", *[F.col(c).alias(f"manufacturer_{c}") for c in ENTRY_FIELDS])
-    kept = lookup_join(settled.where(F.col("reason").isNull()), entries, "alias", "left").select(
-        *ROW_KEY, *[c for c in settled.columns if c == "report_id"], "api_url", "title",
-        *[f"manufacturer_{c}" for c in ENTRY_FIELDS],
+    return settled.where(F.col("reason").isNull()).select(
+        *ROW_KEY, *[c for c in settled.columns if c == "report_id"], "api_url", "title", "alias",
         F.col("frame_model").alias("model"), F.col("year").alias("model_year"),
         join_colors(F.col("frame_colors")).alias("model_color"),
         "description",
         addr["city"].alias("address_city"), addr["postal"].alias("address_postal"),
         addr["country"].alias("address_country"),
-        "occurred_at", "updated_at")
+        "occurred_at", "updated_at", event_month(F.col("occurred_at")).alias("event_month"))
+
+
+def with_lookups(accepted: DataFrame, gazetteer: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Give ``accepted_rows`` their catalogue entry and the coordinates of their postal prefix.
+
+    ``aliases`` is the catalogue lookup the rows were classified with.
+    """
+    entries = aliases.select("alias", *[F.col(c).alias(f"manufacturer_{c}") for c in ENTRY_FIELDS])
     coordinates = gazetteer.select(F.col("postal").alias("address_postal"),
                                    F.col("latitude").alias("address_lat"),
                                    F.col("longitude").alias("address_lon"))
-    return (lookup_join(kept, coordinates, "address_postal", "left")
-            .withColumn("event_month", event_month(F.col("occurred_at"))))
+    return lookup_join(lookup_join(accepted, entries, "alias", "left").drop("alias"), coordinates, "address_postal", "left")

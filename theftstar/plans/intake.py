@@ -56,7 +56,7 @@ class Intake:
 
     @cached_property
     def accepted(self) -> DataFrame:
-        return validate.accepted_rows(self.settled, self.inputs.postal_codes, self.aliases)
+        return validate.with_lookups(validate.accepted_rows(self.settled), self.inputs.postal_codes, self.aliases)
 
     @cached_property
     def rejected(self) -> DataFrame:

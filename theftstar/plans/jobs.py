@@ -25,14 +25,14 @@ from theftstar.operators.joins import hashed, lookup_join
 from theftstar.operators.keys import ID_BUCKETS, assign_ids, next_free_id
 from theftstar.operators.validate import (
     REPORT_KEY, ROW_KEY, accepted_rows, aliases_by_id, classify_as_of, classify_by_title, first_valid, mark_duplicates,
-    rejected_rows)
+    rejected_rows, with_lookups)
 from theftstar.plans.intake import Intake, window_filter
 from theftstar.sources.details import resolve_bike_details
 from theftstar.sources.feed import parse_incident_feed
 from theftstar.sources.inputs import Inputs
 from theftstar.sources.responses import landed_name, read_responses, unwrap
 from theftstar.sources.runs import parse_run_times, watermark_value
-from theftstar.sources.warehouse import Warehouse
+from theftstar.sources.warehouse import Warehouse, write_partitions
 
 # Default schedule: five-day windows from 2018-01-01 until 2022-08-01.
 BACKFILL_END = 1_659_312_000
@@ -111,7 +111,8 @@ def refresh_parsed_feed(spark: SparkSession, feed: DataFrame, wh: Warehouse) ->
 def _details_of(bike_details: DataFrame, candidates: DataFrame) -> DataFrame:
     """The resolved details of the URLs that some candidates name."""
     urls = candidates.select("api_url").where(F.col("api_url").isNotNull()).distinct()
-    return hashed(resolve_bike_details(bike_details.join(urls, "api_url", "left_semi")), bike_details.count())
+    details = resolve_bike_details(bike_details.join(urls, "api_url", "left_semi"))
+    return hashed(details, bike_details.count(), write_partitions(bike_details.sparkSession))
 
 
 def _store_accepted(wh: Warehouse, inputs: Inputs, intake: Intake, time_added: dt.datetime | None) -> DataFrame:
@@ -128,11 +129,12 @@ def _store_accepted(wh: Warehouse, inputs: Inputs, intake: Intake, time_added: d
                              .select(*ROW_KEY, "report_id"), "accepted")
     count = winners.count()
     if count:
-        accepted = accepted_rows(intake.classified.join(hashed(winners, count), ROW_KEY), inputs.postal_codes, intake.aliases)
+        accepted = accepted_rows(intake.classified.join(hashed(winners, count, write_partitions(wh.spark)), ROW_KEY))
         stamp = (F.lit(time_added).cast("timestamp_ntz") if time_added is not None
                  else F.localtimestamp())
         wh.reserve_ids("source_bikes", base + ID_BUCKETS * count)
-        wh.append("source_bikes", accepted.withColumnRenamed("report_id", "id").withColumn("time_added", stamp))
+        wh.append("source_bikes", accepted.withColumnRenamed("report_id", "id").withColumn("time_added", stamp),
+                  lambda rows: with_lookups(rows, inputs.postal_codes, intake.aliases))
     return winners
 
 
@@ -161,7 +163,7 @@ def _ingest_rows(inputs: Inputs, wh: Warehouse, parsed: DataFrame,
     elif months is not None:
         intake.details = _details_of(inputs.bike_details, intake.candidates)
     else:
-        intake.details = hashed(intake.details, inputs.bike_details.count())
+        intake.details = hashed(intake.details, inputs.bike_details.count(), write_partitions(wh.spark))
     winners = _store_accepted(wh, inputs, intake, time_added)
     judged = intake.classified.select(*ROW_KEY, "id", "reason", "occurred_at")
     wh.append("quarantine", rejected_rows(mark_duplicates(judged, winners)))
@@ -476,7 +478,7 @@ def publish_missing(spark: SparkSession, wh: Warehouse, reports: DataFrame | Non
         wh.ensure("fact_bike")
         key = ["event_month", *REPORT_KEY]
         facts = wh.read("fact_bike").select(*key)
-        reports = wh.read("source_bikes").join(hashed(facts, facts.count()), key, "left_anti")
+        reports = wh.read("source_bikes").join(hashed(facts, facts.count(), write_partitions(spark)), key, "left_anti")
     return load_star(spark, wh, 0, claim_order=[F.col("landed_file"), F.col("position")], reports=reports)
 
 

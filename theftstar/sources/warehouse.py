@@ -9,7 +9,7 @@ schema, and a table that was never written reads as empty.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import reduce
 
@@ -45,19 +45,37 @@ def path_missing(error: AnalysisException) -> bool:
     return error.getCondition() == "PATH_NOT_FOUND"
 
 
+# Bytes of compressed rows that a task reads. Sorted for a join or an aggregate, they take some three times as much memory.
+TASK_BYTES = "8m"
+# Spark's default; beyond it, shuffles sort the rows they write. Adaptive execution merges small partitions.
+LEAST_PARTITIONS = 200
+
+
+def write_partitions(spark: SparkSession) -> int:
+    """How many partitions the joins and aggregates of a write are dealt out to."""
+    return max(LEAST_PARTITIONS, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 @contextmanager
-def open_files(spark: SparkSession, count: int = 32) -> Iterator[None]:
-    """Let a task write that many partitions at once instead of sorting its rows by partition first.
+def small_tasks(spark: SparkSession) -> Iterator[None]:
+    """Run writes in tasks that hold their rows in memory, so that nothing spills to disk however large the tables are.
 
-    Rows to write are wide, and sorting them spills them to disk.
+    A task also writes up to 32 table partitions at once instead of sorting its rows by partition first.
     """
-    key = "spark.sql.maxConcurrentOutputFileWriters"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(count))
+    wanted = {
+        "spark.sql.shuffle.partitions": str(write_partitions(spark)),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": TASK_BYTES,
+        "spark.sql.files.maxPartitionBytes": TASK_BYTES,
+        "spark.sql.maxConcurrentOutputFileWriters": "32",
+    }
+    before = {key: spark.conf.get(key) for key in wanted}
+    for key, value in wanted.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 class Warehouse:
@@ -94,20 +112,28 @@ class Warehouse:
                 raise
             return None
 
-    def _write(self, name: str, frame: DataFrame, mode: str, path: str, **options: str) -> None:
+    def _write(self, name: str, frame: DataFrame, mode: str, path: str,
+               complete: Callable[[DataFrame], DataFrame] | None = None, **options: str) -> None:
         partition = TABLES[name][3]
-        frame = frame.select(*[F.col(f.name).cast(f.dataType) for f in self.schema(name).fields])
         if partition:
             # Few files a month, yet a large month is split: adaptive execution cuts by size.
             frame = frame.hint("rebalance", F.col(partition))
+        if complete is not None:
+            frame = complete(frame)
+        frame = frame.select(*[F.col(f.name).cast(f.dataType) for f in self.schema(name).fields])
         writer = frame.write.mode(mode).options(**options)
         if partition:
             writer = writer.partitionBy(partition)
-        with open_files(frame.sparkSession):
+        with small_tasks(frame.sparkSession):
             writer.parquet(path)
 
-    def append(self, name: str, frame: DataFrame) -> None:
-        self._write(name, frame, "append", self.path(name))
+    def append(self, name: str, frame: DataFrame, complete: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Add rows to the table.
+
+        ``complete`` adds columns from small lookup tables once the rows are dealt out by month, so
+        that those columns are not moved with them.
+        """
+        self._write(name, frame, "append", self.path(name), complete)
 
     def overwrite(self, name: str, frame: DataFrame) -> None:
         """Replace the table's contents (used for staging only)."""
@@ -182,7 +208,8 @@ class Warehouse:
         instead of recomputing the whole plan.
         """
         path = f"{self.root}/_work/{label}-{uuid.uuid4().hex[:12]}"
-        frame.write.mode("error").parquet(path)
+        with small_tasks(frame.sparkSession):
+            frame.write.mode("error").parquet(path)
         self._work.append(path)
         return self.spark.read.schema(frame.schema).parquet(path)
 
