@@ -107,3 +107,12 @@ def test_writes_run_in_small_tasks(spark):
     inputs = make_inputs(spark)
     rows = validate.accepted_rows(Intake(inputs).settled)
     assert not [c for c in rows.columns if c.startswith("manufacturer_")]
+
+
+def test_titles_are_matched_without_sorting(spark):
+    titles = spark.createDataFrame([("2017 All City Nature",), ("Acme",), ("2017",), (None,)], "title string")
+    aliases = spark.createDataFrame([("all city", 2, "All City")], "alias string, catalog_id long, name string")
+    found = audits.manufacturer_from_title(titles, aliases)
+    assert sorted(map(tuple, found.collect())) == [
+        ("2017", None, None, None), ("2017 All City Nature", 2, "All City", 2), ("Acme", None, None, None)]
+    assert "SortAggregate" not in plan_of(found)

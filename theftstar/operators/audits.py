@@ -80,22 +80,22 @@ def manufacturer_from_title(parsed: DataFrame, aliases: DataFrame) -> DataFrame:
     Titles are made distinct first. Every prefix up to the longest alias's
     length is tried at once: prefixes are exploded and matched by an
     equi-join against the (broadcast) alias table, and the smallest matching
-    prefix wins per title. Titles with no match get nulls.
+    prefix wins per title. Only its length goes through the aggregate, which
+    therefore needs no sort; the entry is looked up again afterwards. Titles
+    with no match get nulls.
     """
     longest = aliases.agg(F.max(F.length("alias")).alias("m")).first()["m"] or 0
     titles = parsed.where(F.col("title").isNotNull()).select("title").distinct()
     tokens = title_tokens(F.col("title"))["tokens"]
-    tried = titles.select("title", F.explode(title_prefixes(tokens, longest)).alias("p")).select(
+    tried = titles.select("title", F.explode_outer(title_prefixes(tokens, longest)).alias("p")).select(
         "title", F.col("p.n").alias("n"), F.col("p.text").alias("_alias"))
     a = aliases.select(F.col("alias").alias("_alias"), "catalog_id",
                        F.col("name").alias("manufacturer_name"))
-    matched = lookup_join(tried, a, "_alias", "inner")
-    best = matched.groupBy("title").agg(
-        F.min(F.struct("n", "catalog_id", "manufacturer_name")).alias("b"))
-    return titles.join(best, "title", "left").select(
-        "title", F.col("b.catalog_id").alias("catalog_id"),
-        F.col("b.manufacturer_name").alias("manufacturer_name"),
-        F.col("b.n").cast("int").alias("prefix_tokens"))
+    matched = lookup_join(tried, a.select("_alias", F.lit(True).alias("known")), "_alias", "left")
+    best = matched.groupBy("title").agg(F.min(F.when(F.col("known"), F.col("n"))).alias("n"))
+    named = best.withColumn("_alias", normalise_name(F.array_join(F.slice(tokens, 1, F.col("n")), " ")))
+    return lookup_join(named, a, "_alias", "left").select(
+        "title", "catalog_id", "manufacturer_name", F.col("n").cast("int").alias("prefix_tokens"))
 
 
 def detail_fetch_conflicts(details: DataFrame) -> DataFrame:
