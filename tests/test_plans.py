@@ -1,7 +1,9 @@
 """Physical plans: no Python UDFs, no cartesian products, filters pushed to the scan."""
 
 import contextlib
+import datetime as dt
 import io
+import json
 
 from pyspark.sql import functions as F
 
@@ -10,7 +12,9 @@ from theftstar.operators import analytics, audits, validate
 from theftstar.operators.joins import HASHED_ROWS_PER_TASK, hashed
 from theftstar.plans import jobs
 from theftstar.plans.intake import Intake
+from theftstar.schemas import BIKE_DETAILS
 from theftstar.session import work_folder
+from theftstar.sources.details import details_known_at
 from theftstar.sources.warehouse import Warehouse, small_tasks
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin",
@@ -116,3 +120,16 @@ def test_titles_are_matched_without_sorting(spark):
     assert sorted(map(tuple, found.collect())) == [
         ("2017", None, None, None), ("2017 All City Nature", 2, "All City", 2), ("Acme", None, None, None)]
     assert "SortAggregate" not in plan_of(found)
+
+
+def test_details_known_at_a_time_move_the_bodies_once(spark):
+    hour = lambda h: dt.datetime(2018, 1, 1, h, tzinfo=dt.timezone.utc)
+    second = lambda h: int(hour(h).timestamp())
+    body = lambda maker: json.dumps({"bikes": {"manufacturer_name": maker}})
+    fetches = spark.createDataFrame([("bike/1", hour(1), body("A")), ("bike/1", hour(2), body("B")), ("bike/1", hour(5), body("C")),
+                                     ("bike/2", hour(9), body("D"))], BIKE_DETAILS)
+    wanted = spark.createDataFrame([("bike/1", second(h)) for h in (0, 3, 4, 6)] + [("bike/2", second(8))], "api_url string, known_at long")
+    known = details_known_at(fetches, wanted)
+    tree = plan_of(known).split("\n\n")[0]
+    assert tree.count(" Exchange (") == 2
+    assert sorted((r["known_at"], r["manufacturer_name"]) for r in known.collect()) == [(second(3), "B"), (second(4), "B"), (second(6), "C")]

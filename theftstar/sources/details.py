@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from theftstar.schemas import DETAIL_BODY, DETAIL_KEYS
@@ -68,15 +68,15 @@ def details_known_at(details: DataFrame, wanted: DataFrame) -> DataFrame:
 
     Times are epoch seconds at which reports are judged, so few; a fetch counts from the first wanted time of
     its URL that is not before it. Fetches are first reduced to one per URL and such time, which
-    keeps a URL fetched very often small before its times are put in order. Times without any
-    earlier fetch give no row.
+    keeps a URL fetched very often small before they are gathered. All steps after the join need the rows
+    of a URL together, so the bodies are moved once. Times without any earlier fetch give no row.
     """
     times = wanted.where(F.col("api_url").isNotNull()).groupBy("api_url").agg(F.array_sort(F.collect_set("known_at")).alias("times"))
     later = F.filter("times", lambda t: t * 1_000_000 >= F.unix_micros("fetched_at"))
     first_known = (details.join(times, "api_url").withColumn("known_at", F.get(later, 0)).where(F.col("known_at").isNotNull())
-                   .groupBy("api_url", "known_at").agg(F.max("fetched_at").alias("fetched_at"), F.max_by("body", "fetched_at").alias("body")))
-    every = times.select("api_url", F.explode("times").alias("known_at")).join(first_known, ["api_url", "known_at"], "left")
-    so_far = Window.partitionBy("api_url").orderBy("known_at")
-    latest = F.max(F.when(F.col("fetched_at").isNotNull(), F.struct("fetched_at", "body"))).over(so_far)
+                   .groupBy("api_url", "times", "known_at").agg(F.max("fetched_at").alias("fetched_at"), F.max_by("body", "fetched_at").alias("body")))
+    gathered = first_known.groupBy("api_url", "times").agg(F.collect_list(F.struct("fetched_at", "body", "known_at")).alias("fetches"))
+    every = gathered.select("api_url", "fetches", F.explode("times").alias("known_at"))
+    latest = F.array_max(F.filter("fetches", lambda f: f["known_at"] <= F.col("known_at")))
     known = every.select("api_url", "known_at", latest.alias("latest")).where(F.col("latest").isNotNull())
     return parse_detail_body(known.select("api_url", "known_at", "latest.fetched_at", "latest.body")).drop("body")
