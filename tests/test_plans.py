@@ -104,7 +104,9 @@ def test_a_warehouse_started_from_another_reads_it_in_place(spark):
 
 def test_writes_run_in_small_tasks(spark):
     counts = lambda: plan_of(spark.range(9).groupBy((F.col("id") % 3).alias("k")).count())
-    with small_tasks(spark):
+    with small_tasks(spark, 1_000):
+        assert ", 8)" in counts()
+    with small_tasks(spark, 31_000_000):
         assert ", 200)" in counts()
         assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "8m"
     assert ", 8)" in counts()

@@ -32,7 +32,7 @@ from theftstar.sources.feed import parse_incident_feed
 from theftstar.sources.inputs import Inputs
 from theftstar.sources.responses import landed_name, read_responses, unwrap
 from theftstar.sources.runs import parse_run_times, watermark_value
-from theftstar.sources.warehouse import Warehouse, write_partitions
+from theftstar.sources.warehouse import Warehouse
 
 # Default schedule: five-day windows from 2018-01-01 until 2022-08-01.
 BACKFILL_END = 1_659_312_000
@@ -93,6 +93,7 @@ def refresh_parsed_feed(spark: SparkSession, feed: DataFrame, wh: Warehouse) ->
     filter that Parquet can push down. Rows already in the table are skipped.
     """
     wh.ensure("parsed_feed", "feed_cursor")
+    wh.expect(feed.count())
     parsed_rows = wh.read("feed_cursor").groupBy("landed_file").agg(F.max("n_rows").alias("before"))
     names = (feed.groupBy("landed_file").agg(F.count("*").alias("n_rows")).join(parsed_rows, "landed_file", "left")
              .where(F.col("before").isNull() | (F.col("n_rows") > F.col("before"))).drop("before"))
@@ -108,11 +109,12 @@ def refresh_parsed_feed(spark: SparkSession, feed: DataFrame, wh: Warehouse) ->
     wh.append("feed_cursor", names)
 
 
-def _details_of(bike_details: DataFrame, candidates: DataFrame) -> DataFrame:
+def _details_of(wh: Warehouse, bike_details: DataFrame, candidates: DataFrame) -> DataFrame:
     """The resolved details of the URLs that some candidates name."""
     urls = candidates.select("api_url").where(F.col("api_url").isNotNull()).distinct()
     details = resolve_bike_details(bike_details.join(urls, "api_url", "left_semi"))
-    return hashed(details, bike_details.count(), write_partitions(bike_details.sparkSession))
+    count = bike_details.count()
+    return hashed(details, count, wh.expect(count))
 
 
 def _store_accepted(wh: Warehouse, inputs: Inputs, intake: Intake, time_added: dt.datetime | None) -> DataFrame:
@@ -129,7 +131,7 @@ def _store_accepted(wh: Warehouse, inputs: Inputs, intake: Intake, time_added: d
                              .select(*ROW_KEY, "report_id"), "accepted")
     count = winners.count()
     if count:
-        accepted = accepted_rows(intake.classified.join(hashed(winners, count, write_partitions(wh.spark)), ROW_KEY))
+        accepted = accepted_rows(intake.classified.join(hashed(winners, count, wh.expect(count)), ROW_KEY))
         stamp = (F.lit(time_added).cast("timestamp_ntz") if time_added is not None
                  else F.localtimestamp())
         wh.reserve_ids("source_bikes", base + ID_BUCKETS * count)
@@ -161,9 +163,10 @@ def _ingest_rows(inputs: Inputs, wh: Warehouse, parsed: DataFrame,
     if judged_at is not None:
         intake.classified = classify_as_of(intake.candidates, judged_at, inputs.bike_details, intake.aliases)
     elif months is not None:
-        intake.details = _details_of(inputs.bike_details, intake.candidates)
+        intake.details = _details_of(wh, inputs.bike_details, intake.candidates)
     else:
-        intake.details = hashed(intake.details, inputs.bike_details.count(), write_partitions(wh.spark))
+        count = inputs.bike_details.count()
+        intake.details = hashed(intake.details, count, wh.expect(count))
     winners = _store_accepted(wh, inputs, intake, time_added)
     judged = intake.classified.select(*ROW_KEY, "id", "reason", "occurred_at")
     wh.append("quarantine", rejected_rows(mark_duplicates(judged, winners)))
@@ -208,6 +211,7 @@ def ingest_batch(inputs: Inputs, wh: Warehouse, rows: DataFrame,
     """
     wh.ensure("source_bikes", "quarantine", "parsed_feed")
     parsed = wh.materialize(parse_incident_feed(rows).withColumn("event_month", event_month(F.col("occurred_at"))), "batch")
+    wh.expect(parsed.count())
     months = [r[0] for r in parsed.select("event_month").where("event_month is not null").distinct().collect()]
     seen = wh.read("parsed_feed").where(_month_filter(months, keep_null=True)).select(*ROW_KEY)
     wh.append("parsed_feed", parsed.join(seen, ROW_KEY, "left_anti"))
@@ -236,7 +240,7 @@ def retry_rejects(spark: SparkSession, inputs: Inputs, wh: Warehouse, time_added
     again = rejects.join(stored.select(*ROW_KEY), ROW_KEY, "left_anti")
     intake = Intake(inputs, kind=kind, stored_keys=stored.select(*REPORT_KEY))
     intake.candidates = wh.read("parsed_feed").drop("event_month").join(again, ROW_KEY, "left_semi")
-    intake.details = _details_of(inputs.bike_details, intake.candidates)
+    intake.details = _details_of(wh, inputs.bike_details, intake.candidates)
     if by_title:
         guesses = manufacturer_from_title(intake.candidates, intake.aliases)
         intake.aliases = aliases_by_id(intake.aliases)
@@ -478,7 +482,8 @@ def publish_missing(spark: SparkSession, wh: Warehouse, reports: DataFrame | Non
         wh.ensure("fact_bike")
         key = ["event_month", *REPORT_KEY]
         facts = wh.read("fact_bike").select(*key)
-        reports = wh.read("source_bikes").join(hashed(facts, facts.count(), write_partitions(spark)), key, "left_anti")
+        count = facts.count()
+        reports = wh.read("source_bikes").join(hashed(facts, count, wh.expect(count)), key, "left_anti")
     return load_star(spark, wh, 0, claim_order=[F.col("landed_file"), F.col("position")], reports=reports)
 
 

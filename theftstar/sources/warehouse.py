@@ -47,25 +47,28 @@ def path_missing(error: AnalysisException) -> bool:
 
 # Bytes of compressed rows that a task reads. Sorted for a join or an aggregate, they take some three times as much memory.
 TASK_BYTES = "8m"
-# Spark's default; beyond it, shuffles sort the rows they write. Adaptive execution merges small partitions.
-LEAST_PARTITIONS = 200
+# Bytes of a file that a task reads; files are compressed better than shuffled rows.
+SCAN_BYTES = "4m"
+# Rows for which a write gets one more partition, up to Spark's default number: beyond it, shuffles sort the rows they write.
+PARTITION_ROWS = 25_000
+MOST_PARTITIONS = 200
 
 
-def write_partitions(spark: SparkSession) -> int:
-    """How many partitions the joins and aggregates of a write are dealt out to."""
-    return max(LEAST_PARTITIONS, int(spark.conf.get("spark.sql.shuffle.partitions")))
+def write_partitions(spark: SparkSession, rows: int) -> int:
+    """How many partitions the joins and aggregates of a write are dealt out to: what the session says, or more for many rows."""
+    return max(min(MOST_PARTITIONS, rows // PARTITION_ROWS), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 @contextmanager
-def small_tasks(spark: SparkSession) -> Iterator[None]:
+def small_tasks(spark: SparkSession, rows: int) -> Iterator[None]:
     """Run writes in tasks that hold their rows in memory, so that nothing spills to disk however large the tables are.
 
     A task also writes up to 32 table partitions at once instead of sorting its rows by partition first.
     """
     wanted = {
-        "spark.sql.shuffle.partitions": str(write_partitions(spark)),
+        "spark.sql.shuffle.partitions": str(write_partitions(spark, rows)),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": TASK_BYTES,
-        "spark.sql.files.maxPartitionBytes": TASK_BYTES,
+        "spark.sql.files.maxPartitionBytes": SCAN_BYTES,
         "spark.sql.maxConcurrentOutputFileWriters": "32",
     }
     before = {key: spark.conf.get(key) for key in wanted}
@@ -85,9 +88,16 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._work: list[str] = []
+        # The most rows that an input of this run has.
+        self._rows = 0
         # Tables of another warehouse that are read in place, beside the rows written here.
         self._shared: dict[str, Warehouse] = {}
 
+    def expect(self, rows: int) -> int:
+        """Deal later writes out for an input of so many rows; returns the number of partitions."""
+        self._rows = max(self._rows, rows)
+        return write_partitions(self.spark, self._rows)
+
     def path(self, name: str) -> str:
         layer, folder, _, _ = TABLES[name]
         return f"{self.root}/{layer}/{folder}"
@@ -124,7 +134,7 @@ class Warehouse:
         writer = frame.write.mode(mode).options(**options)
         if partition:
             writer = writer.partitionBy(partition)
-        with small_tasks(frame.sparkSession):
+        with small_tasks(frame.sparkSession, self._rows):
             writer.parquet(path)
 
     def append(self, name: str, frame: DataFrame, complete: Callable[[DataFrame], DataFrame] | None = None) -> None:
@@ -169,6 +179,7 @@ class Warehouse:
         copied once some of its partitions are replaced.
         """
         self._shared = {name: other for name in TABLES if other.exists(name)}
+        self._rows = other._rows
 
     def empty(self, name: str) -> DataFrame:
         return self.spark.createDataFrame([], self.schema(name))
@@ -208,7 +219,7 @@ class Warehouse:
         instead of recomputing the whole plan.
         """
         path = f"{self.root}/_work/{label}-{uuid.uuid4().hex[:12]}"
-        with small_tasks(frame.sparkSession):
+        with small_tasks(frame.sparkSession, self._rows):
             frame.write.mode("error").parquet(path)
         self._work.append(path)
         return self.spark.read.schema(frame.schema).parquet(path)
