@@ -195,3 +195,21 @@ def test_records_pass_once_by_id(spark):
         passed = feed_stream.stream_dedupe_records(spark, f"{root}/landing", f"{root}/out", f"{root}/checkpoint")
     assert rows(passed.where("id = 3"), "landed_file", "position") == [(FILE, 2)]
     assert passed.count() == 13
+
+
+def test_a_batch_gives_its_stored_reports_without_their_long_texts(spark):
+    inputs, wh = make_inputs(spark), fresh(spark, "batches")
+    first, second = inputs.incident_feed.where("position < 6"), inputs.incident_feed.where("position >= 6")
+    jobs.ingest_batch(inputs, wh, first, STAMP)
+    for _ in range(2):  # a batch that runs again finds what it stored before
+        added = jobs.ingest_batch(inputs, wh, second, STAMP)
+        assert sorted(added.columns) == sorted(jobs.STAR_COLUMNS)
+        assert rows(added, "position") == rows(wh.read("source_bikes").where("position >= 6"), "position") != []
+
+
+def test_a_new_manufacturer_gets_its_texts_from_the_report_that_names_it_first(spark):
+    inputs, wh = make_inputs(spark), fresh(spark, "claims")
+    jobs.ingest(spark, inputs, wh, time_added=STAMP)
+    jobs.publish_missing(spark, wh, wh.read("source_bikes").select(*jobs.STAR_COLUMNS))
+    assert rows(wh.read("dim_manufacturer"), "manufacturer_name", "manufacturer_description", "manufacturer_slug") == [
+        ("All City", "steel", "all-city"), ("Norco", None, "norco"), ("Rocky Mountain", None, "rocky-mountain")]

@@ -33,6 +33,12 @@ def first_by(frame: DataFrame, key: str, order: list[Column], values: list[Colum
     return best.select(key, *[F.col("_best")[n].alias(n) for n in names])
 
 
+def manufacturer_claims(reports: DataFrame, existing: DataFrame, order: list[Column]) -> DataFrame:
+    """Where the reports arrived that each add a manufacturer the dimension lacks, as the first to name it."""
+    first = first_by(reports, "manufacturer_name", order, [F.col("landed_file"), F.col("position")])
+    return first.join(existing.select("manufacturer_name"), "manufacturer_name", "left_anti").select("landed_file", "position")
+
+
 def new_manufacturers(reports: DataFrame, existing: DataFrame, base: int,
                       order: list[Column] | None = None) -> DataFrame:
     """Manufacturers the dimension lacks, with attributes and new ids."""

@@ -21,7 +21,7 @@ from theftstar.functions.times import (
     window_start)
 from theftstar.operators import star
 from theftstar.operators.audits import manufacturer_from_title
-from theftstar.operators.joins import hashed, lookup_join
+from theftstar.operators.joins import HASHED_ROWS_FROM, hashed, lookup_join
 from theftstar.operators.keys import ID_BUCKETS, assign_ids, next_free_id
 from theftstar.operators.validate import (
     REPORT_KEY, ROW_KEY, accepted_rows, aliases_by_id, classify_as_of, classify_by_title, first_valid, mark_duplicates,
@@ -38,6 +38,11 @@ from theftstar.sources.warehouse import Warehouse
 BACKFILL_END = 1_659_312_000
 DEFAULT_RUN_TIME = "2020-06-09T00:00:00+00:00"
 
+# Columns of a stored report that facts and locations are made of. The long texts of its manufacturer are
+# left out: they are looked up only for the reports that add a manufacturer.
+STAR_COLUMNS = [*ROW_KEY, *REPORT_KEY, "manufacturer_name", "model", "address_postal", "address_city",
+                "address_country", "address_lat", "address_lon"]
+
 WRITE_STEPS = ["dimensions", "calendar", "staging", "facts", "staging_emptied", "ledger"]
 
 
@@ -117,6 +122,11 @@ def _details_of(wh: Warehouse, bike_details: DataFrame, candidates: DataFrame) -
     return hashed(details, count, wh.expect(count))
 
 
+def _without(rows: DataFrame, done: DataFrame) -> DataFrame:
+    """The rows whose row key is not among those of ``done``, mostly few or none; then ``rows`` stay where they are."""
+    return lookup_join(rows, done, ROW_KEY, "left_anti", HASHED_ROWS_FROM)
+
+
 def _store_accepted(wh: Warehouse, inputs: Inputs, intake: Intake, time_added: dt.datetime | None) -> DataFrame:
     """Judge an intake's candidates and append the accepted ones to the source table under new ids.
 
@@ -143,14 +153,19 @@ def _store_accepted(wh: Warehouse, inputs: Inputs, intake: Intake, time_added: d
 def _ingest_rows(inputs: Inputs, wh: Warehouse, parsed: DataFrame,
                  row_filter: Column | Callable[[DataFrame], DataFrame] | None,
                  months: list[str] | None, time_added: dt.datetime | None, kind: str,
-                 judged_at: DataFrame | None = None) -> DataFrame:
-    """Judge parsed rows, store the accepted ones and quarantine the others; see ``ingest``."""
+                 judged_at: DataFrame | None = None, files: Column | None = None) -> DataFrame:
+    """Judge parsed rows, store the accepted ones and quarantine the others; see ``ingest``.
+
+    ``files`` is a condition on ``landed_file`` that all the rows meet, so only such rows can have been judged before.
+    """
     stored = wh.read("source_bikes")
     quarantined = wh.read("quarantine")
     if months is not None:
         stored = stored.where(_month_filter(months))
         quarantined = quarantined.where(_month_filter(months, keep_null=True))
     done = stored.select(*ROW_KEY).unionByName(quarantined.select(*ROW_KEY))
+    if files is not None:
+        done = done.where(files)
 
     intake = Intake(inputs, kind=kind, stored_keys=stored.select(*REPORT_KEY))
     intake.parsed = parsed.drop("event_month")
@@ -159,7 +174,7 @@ def _ingest_rows(inputs: Inputs, wh: Warehouse, parsed: DataFrame,
         candidates = candidates.where(row_filter)
     elif row_filter is not None:
         candidates = row_filter(candidates)
-    intake.candidates = candidates.join(done, ROW_KEY, "left_anti")
+    intake.candidates = _without(candidates, done)
     if judged_at is not None:
         intake.classified = classify_as_of(intake.candidates, judged_at, inputs.bike_details, intake.aliases)
     elif months is not None:
@@ -206,17 +221,19 @@ def ingest_batch(inputs: Inputs, wh: Warehouse, rows: DataFrame,
     """Ingest just these feed rows, which need not be whole files.
 
     Stored reports, rejects and parsed rows are read only for the event months of the batch,
-    and details only for its URLs. Returns the stored reports of the batch, also those that
-    an earlier, stopped run of it stored.
+    and details only for its URLs. Returns the ``STAR_COLUMNS`` of the batch's stored reports, also of
+    those that an earlier, stopped run of it stored. They are looked for among the files of the batch only.
     """
     wh.ensure("source_bikes", "quarantine", "parsed_feed")
     parsed = wh.materialize(parse_incident_feed(rows).withColumn("event_month", event_month(F.col("occurred_at"))), "batch")
     wh.expect(parsed.count())
-    months = [r[0] for r in parsed.select("event_month").where("event_month is not null").distinct().collect()]
-    seen = wh.read("parsed_feed").where(_month_filter(months, keep_null=True)).select(*ROW_KEY)
-    wh.append("parsed_feed", parsed.join(seen, ROW_KEY, "left_anti"))
-    _ingest_rows(inputs, wh, parsed, None, months, time_added, kind)
-    stored = wh.read("source_bikes").where(_month_filter(months))
+    span = parsed.agg(F.min("landed_file").alias("first"), F.max("landed_file").alias("last"),
+                      F.collect_set("event_month").alias("months")).first()
+    months, files = span["months"], F.col("landed_file").between(span["first"], span["last"])
+    seen = wh.read("parsed_feed").where(_month_filter(months, keep_null=True) & files).select(*ROW_KEY)
+    wh.append("parsed_feed", _without(parsed, seen))
+    _ingest_rows(inputs, wh, parsed, None, months, time_added, kind, files=files)
+    stored = wh.read("source_bikes").where(_month_filter(months) & files).select(*STAR_COLUMNS)
     return stored.join(parsed.select(*ROW_KEY), ROW_KEY, "left_semi")
 
 
@@ -310,7 +327,7 @@ def load_responses(spark: SparkSession, inputs: Inputs, wh: Warehouse, responses
     """
     land_responses(wh, responses)
     names = responses.select(landed_name("response_id").alias("landed_file"))
-    added = ingest_batch(inputs, wh, wh.read("landed_records").join(names, "landed_file", "left_semi"), time_added)
+    added = ingest_batch(inputs, wh, lookup_join(wh.read("landed_records"), names, "landed_file", "left_semi"), time_added)
     added = wh.materialize(added, "response-reports")
     published = publish_missing(spark, wh, added)
     return published.join(added.select(*REPORT_KEY, *ROW_KEY), REPORT_KEY)
@@ -375,7 +392,8 @@ def load_star(spark: SparkSession, wh: Warehouse, threshold: int,
 
     Order of writes: new dimension members, calendar days, the staging table,
     the key check, new facts, the emptied staging table, then the ledger row
-    for ``window`` (if given). Returns the facts this load published, with
+    for ``window`` (if given). ``reports`` are rows of the source table, to load instead
+    of those at or above ``threshold``; their ``STAR_COLUMNS`` are enough. Returns the facts this load published, with
     their natural keys.
     """
     for name in ("dim_manufacturer", "dim_location", "staging_fact", "fact_bike",
@@ -385,16 +403,15 @@ def load_star(spark: SparkSession, wh: Warehouse, threshold: int,
         source = wh.read("source_bikes")
         reports = source.where((F.col("event_month") >= event_month(F.lit(threshold)))
                                & (F.col("occurred_at") >= F.lit(threshold)))
-    reports = wh.materialize(reports.select(
-        *ROW_KEY, "title", "occurred_at", "manufacturer_name", *star.MANUFACTURER_ATTRIBUTES,
-        "model", "address_postal", "address_city", "address_country", "address_lat",
-        "address_lon", *([c for c in reports.columns if c.startswith("claim_")])), "slice")
+    reports = wh.materialize(reports.select(*STAR_COLUMNS, *[c for c in reports.columns if c.startswith("claim_")]), "slice")
     order = claim_order or star.default_claim_order()
 
     manufacturers = wh.read("dim_manufacturer")
     locations = wh.read("dim_location")
+    claims = wh.materialize(star.manufacturer_claims(reports, manufacturers, order), "claims")
+    claiming = lookup_join(wh.read("source_bikes"), claims, ROW_KEY, "left_semi")
     new_m = wh.materialize(star.new_manufacturers(
-        reports, manufacturers, next_free_id(manufacturers), order), "new-manufacturers")
+        claiming, manufacturers, next_free_id(manufacturers)), "new-manufacturers")
     new_l = wh.materialize(star.new_locations(
         reports, locations, next_free_id(locations), order), "new-locations")
     wh.append("dim_manufacturer", new_m)
