@@ -48,8 +48,7 @@ def load_batch(spark: SparkSession, batch: DataFrame, static: Inputs, wh: Wareho
     arrival order. A batch that was stopped can run again: all its stored
     reports are offered to the star, which skips those published before.
     """
-    added = wh.materialize(jobs.ingest_batch(static, wh, batch, time_added), "stream-added")
-    jobs.publish_missing(spark, wh, added)
+    jobs.publish_missing(spark, wh, jobs.ingest_batch(static, wh, batch, time_added))
     wh.release()
 
 
